@@ -123,3 +123,67 @@ def parse_end_date(c: str | Column) -> Column:
 def digit_pattern(c: str | Column) -> Column:
     """The text with every run of digits replaced by '9', e.g. '31-02-2026' -> '9-9-9'."""
     return F.regexp_replace(_col(c), "[0-9]+", "9")
+
+
+# --- the same rules as SQL text, for checking results in another engine -------------
+# DuckDB's regex dialect (RE2) accepts WS_CHAR and PLAIN_DECIMAL unchanged.
+
+
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def sql_strip_ws(c: str) -> str:
+    return f"regexp_replace({c}, {_sql_str(WS_ENDS)}, '', 'g')"
+
+
+def sql_collapse_ws(c: str) -> str:
+    return f"trim(regexp_replace({c}, {_sql_str(WS_RUN)}, ' ', 'g'))"
+
+
+def sql_normalize_text(c: str) -> str:
+    return f"coalesce({sql_collapse_ws(c)}, '')"
+
+
+def sql_clean_name(c: str) -> str:
+    name = f"upper({sql_collapse_ws(c)})"
+    missing = ", ".join(_sql_str(m) for m in MISSING_NAMES)
+    return f"(CASE WHEN {name} IN ({missing}) THEN NULL ELSE {name} END)"
+
+
+def sql_title_status(c: str) -> str:
+    runs = f"regexp_extract_all({sql_strip_ws(c)}, '(\\p{{L}}+|\\P{{L}}+)')"
+    titled = (
+        f"array_to_string(list_transform({runs}, lambda x: CASE WHEN regexp_matches(x, '^\\p{{L}}') "
+        f"THEN upper(x[1]) || lower(x[2:]) ELSE x END), '')"
+    )
+    missing = ", ".join(_sql_str(m) for m in MISSING_STATUSES)
+    return f"(CASE WHEN {titled} IN ({missing}) THEN NULL ELSE {titled} END)"
+
+
+def _sql_decimal(t: str) -> str:
+    return f"(CASE WHEN regexp_matches({t}, {_sql_str(PLAIN_DECIMAL)}) THEN TRY_CAST({t} AS DOUBLE) END)"
+
+
+def sql_extracted_price(c: str) -> str:
+    t = c
+    for token in EXTRACTION_PRICE_TOKENS:
+        t = f"replace({t}, {_sql_str(token)}, '')"
+    return _sql_decimal(sql_strip_ws(t))
+
+
+def sql_cleaned_price(c: str) -> str:
+    t = c
+    for token in CLEANING_PRICE_TOKENS:
+        t = f"replace({t}, {_sql_str(token)}, '')"
+    return _sql_decimal(f"regexp_replace({t}, {_sql_str(WS_RUN)}, '', 'g')")
+
+
+# strptime forms equal to DATE_FORMATS, in the same order.
+SQL_DATE_FORMATS = ["%d-%m-%Y %I:%M %p", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d", "%d/%m/%Y"]
+
+
+def sql_end_date(c: str) -> str:
+    t = sql_strip_ws(c)
+    tries = ", ".join(f"try_strptime({t}, {_sql_str(f)})" for f in SQL_DATE_FORMATS)
+    return f"coalesce({tries})"

@@ -194,6 +194,21 @@ def _cell(cells: Column, idx: Column) -> Column:
     return F.when((idx >= 0) & (F.size(cells) > idx), F.get(cells, idx))
 
 
+def with_page_context(arr: Column, ctx: Column, fn) -> Column:
+    """``transform`` over ``arr`` where ``fn(element, ctx, pos)`` also sees page-level ``ctx``.
+
+    Page-level values are paired with every element by ``zip_with`` instead of
+    being referenced inside the lambda, so each is computed once per page
+    rather than once per element.
+    """
+    numbered = F.transform(arr, lambda x, i: F.struct(x.alias("v"), (i + 1).cast("int").alias("pos")))
+    return F.zip_with(numbered, F.array_repeat(ctx, F.size(arr)), lambda e, c: fn(e["v"], c, e["pos"]))
+
+
+def _no_rows() -> Column:
+    return F.array().cast("array<array<string>>")
+
+
 def technical_rows(parsed: DataFrame) -> DataFrame:
     """Add ``tech`` (array of technical rows) and ``num_bidders`` per page.
 
@@ -202,27 +217,32 @@ def technical_rows(parsed: DataFrame) -> DataFrame:
     starting with 'status' without 'emd' or 'mii'; with none, or without data
     rows, the page has no technical rows and later tables are not tried.
     """
-    table = _first_table(F.col("tables"), _is_technical)
-    headers, rows = table["headers"], table["rows"]
-    seller = _first_index(headers, lambda h: h.contains("seller"))
-    status = _first_index(
-        headers, lambda h: h.startswith("status") & ~h.contains("emd") & ~h.contains("mii")
-    )
-    remark = _first_index(headers, lambda h: h.contains("remark") | h.contains("reason"))
-    need = F.greatest(seller, status)
-    entries = F.transform(
-        F.coalesce(rows, F.array().cast("array<array<string>>")),
-        lambda cells, i: F.struct(
-            (i + 1).cast("int").alias("row_pos"),
-            text.collapse_ws(_cell(cells, seller)).alias("vendor_name"),
-            text.collapse_ws(_cell(cells, status)).alias("status_flag"),
-            text.collapse_ws(_cell(cells, remark)).alias("remarks"),
-            (F.size(cells) > need).alias("long_enough"),
+    pages = parsed.withColumn("_tech_table", _first_table(F.col("tables"), _is_technical))
+    headers = F.col("_tech_table.headers")
+    pages = pages.withColumn(
+        "_tech_cols",
+        F.struct(
+            _first_index(headers, lambda h: h.contains("seller")).alias("seller"),
+            _first_index(
+                headers, lambda h: h.startswith("status") & ~h.contains("emd") & ~h.contains("mii")
+            ).alias("status"),
+            _first_index(headers, lambda h: h.contains("remark") | h.contains("reason")).alias("remark"),
         ),
     )
+    rows = F.coalesce(F.col("_tech_table.rows"), _no_rows())
+
+    def entry(cells: Column, c: Column, pos: Column) -> Column:
+        return F.struct(
+            pos.alias("row_pos"),
+            text.collapse_ws(_cell(cells, c["seller"])).alias("vendor_name"),
+            text.collapse_ws(_cell(cells, c["status"])).alias("status_flag"),
+            text.collapse_ws(_cell(cells, c["remark"])).alias("remarks"),
+            ((c["status"] >= 0) & (F.size(cells) > F.greatest(c["seller"], c["status"]))).alias("usable"),
+        )
+
+    entries = with_page_context(rows, F.col("_tech_cols"), entry)
     kept = F.filter(
-        entries,
-        lambda e: (status >= 0) & e["long_enough"] & (F.coalesce(e["vendor_name"], F.lit("")) != ""),
+        entries, lambda e: e["usable"] & (F.coalesce(e["vendor_name"], F.lit("")) != "")
     )
     tech = F.transform(
         kept,
@@ -233,9 +253,9 @@ def technical_rows(parsed: DataFrame) -> DataFrame:
             e["remarks"].alias("remarks"),
         ),
     )
-    return parsed.withColumns(
-        {"tech": tech, "num_bidders": F.coalesce(F.size(rows), F.lit(0)).cast("int")}
-    )
+    return pages.withColumns(
+        {"tech": tech, "num_bidders": F.size(rows).cast("int")}
+    ).drop("_tech_table", "_tech_cols")
 
 
 def financial_rows(parsed: DataFrame) -> DataFrame:
@@ -244,22 +264,31 @@ def financial_rows(parsed: DataFrame) -> DataFrame:
     The first table with a seller header and a price, value, amount or rank
     header is the financial one; price cells are parsed as extraction does.
     """
-    table = _first_table(F.col("tables"), _is_financial)
-    headers, rows = table["headers"], table["rows"]
-    seller = _first_index(headers, lambda h: h.contains("seller"))
-    price = _first_index(headers, lambda h: _contains_any(h, ("price", "value", "amount")))
-    rank = _first_index(headers, lambda h: h.contains("rank") | h.contains("position"))
-    entries = F.transform(
-        F.coalesce(rows, F.array().cast("array<array<string>>")),
-        lambda cells, i: F.struct(
-            (i + 1).cast("int").alias("row_pos"),
-            text.collapse_ws(_cell(cells, seller)).alias("vendor_name"),
-            text.parse_extracted_price(_cell(cells, price)).alias("vendor_price"),
-            text.collapse_ws(_cell(cells, rank)).alias("vendor_rank"),
+    pages = parsed.withColumn("_fin_table", _first_table(F.col("tables"), _is_financial))
+    headers = F.col("_fin_table.headers")
+    pages = pages.withColumn(
+        "_fin_cols",
+        F.struct(
+            _first_index(headers, lambda h: h.contains("seller")).alias("seller"),
+            _first_index(headers, lambda h: _contains_any(h, ("price", "value", "amount"))).alias("price"),
+            _first_index(headers, lambda h: h.contains("rank") | h.contains("position")).alias("rank"),
         ),
     )
-    fin = F.filter(entries, lambda e: F.coalesce(e["vendor_name"], F.lit("")) != "")
-    return parsed.withColumn("fin", fin)
+    rows = F.coalesce(F.col("_fin_table.rows"), _no_rows())
+
+    def entry(cells: Column, c: Column, pos: Column) -> Column:
+        return F.struct(
+            pos.alias("row_pos"),
+            text.collapse_ws(_cell(cells, c["seller"])).alias("vendor_name"),
+            text.parse_extracted_price(_cell(cells, c["price"])).alias("vendor_price"),
+            text.collapse_ws(_cell(cells, c["rank"])).alias("vendor_rank"),
+        )
+
+    fin = F.filter(
+        with_page_context(rows, F.col("_fin_cols"), entry),
+        lambda e: F.coalesce(e["vendor_name"], F.lit("")) != "",
+    )
+    return pages.withColumn("fin", fin).drop("_fin_table", "_fin_cols")
 
 
 def technical_evaluation(parsed: DataFrame) -> DataFrame:

@@ -47,10 +47,15 @@ def _last_with_key(fin_keyed: Column, key: Column) -> Column:
     return F.try_element_at(F.filter(fin_keyed, lambda f: f["key"] == key), F.lit(-1))
 
 
+def _pair_each(arr: Column, ctx: Column, fn) -> Column:
+    """``fn(element, ctx)`` for every element; ``ctx`` is computed once per page."""
+    return F.zip_with(arr, F.array_repeat(ctx, F.size(arr)), fn)
+
+
 def _candidates(fin_keyed: Column) -> Column:
     """Distinct financial names in first-appearance order, with their last row's values."""
     keys = F.array_distinct(F.transform(fin_keyed, lambda f: f["key"]))
-    return F.transform(keys, lambda k: _last_with_key(fin_keyed, k))
+    return _pair_each(keys, fin_keyed, lambda k, fk: _last_with_key(fk, k))
 
 
 def _partial_for(cands: Column, key: Column) -> Column:
@@ -62,31 +67,31 @@ def evaluation_arrays(parsed: DataFrame) -> DataFrame:
     """Per page: technical rows with their exact and partial matches, and merged rows.
 
     Adds ``matched_tech`` (technical rows with ``exact`` and ``partial``
-    structs) and ``merged`` (the page's vendor rows in order).
+    structs) and ``merged`` (the page's vendor rows in order).  Exact matching
+    scans the page's financial rows once per technical row; partial matching
+    runs only for rows without an exact match.
     """
     pages = extract.financial_rows(extract.technical_rows(parsed))
     pages = pages.withColumn("_fin_keyed", _keyed_financial(F.col("fin")))
     pages = pages.withColumn("_cands", _candidates(F.col("_fin_keyed")))
-    with_exact = F.transform(
+    with_exact = _pair_each(
         F.col("tech"),
-        lambda t: F.struct(
-            t.alias("t"), _last_with_key(F.col("_fin_keyed"), F.lower(t["vendor_name"])).alias("exact")
-        ),
+        F.col("_fin_keyed"),
+        lambda t, fk: F.struct(t.alias("t"), _last_with_key(fk, F.lower(t["vendor_name"])).alias("exact")),
     )
     pages = pages.withColumn("_tech_exact", with_exact)
-    matched = F.transform(
+    matched = _pair_each(
         F.col("_tech_exact"),
-        lambda s: F.struct(
+        F.col("_cands"),
+        lambda s, cands: F.struct(
             s["t"].alias("t"),
             s["exact"].alias("exact"),
-            F.when(s["exact"].isNull(), _partial_for(F.col("_cands"), F.lower(s["t"]["vendor_name"]))).alias(
-                "partial"
-            ),
+            F.when(s["exact"].isNull(), _partial_for(cands, F.lower(s["t"]["vendor_name"]))).alias("partial"),
         ),
     )
     pages = pages.withColumn("matched_tech", matched)
 
-    def from_tech(s: Column, i: Column) -> Column:
+    def from_tech(s: Column, c: Column, pos: Column) -> Column:
         m = F.coalesce(s["exact"], s["partial"])
         kind = (
             F.when(s["exact"].isNotNull(), F.lit(MATCH_EXACT))
@@ -94,30 +99,33 @@ def evaluation_arrays(parsed: DataFrame) -> DataFrame:
             .otherwise(F.lit(MATCH_NONE))
         )
         return F.struct(
-            (i + 1).cast("int").alias("row_pos"),
+            pos.alias("row_pos"),
             s["t"]["vendor_name"].alias("vendor_name"),
             m["vendor_rank"].alias("vendor_rank"),
             m["vendor_price"].alias("vendor_price"),
             s["t"]["status_flag"].alias("status_flag"),
             s["t"]["remarks"].alias("remarks"),
-            F.col("num_bidders").alias("num_bidders"),
+            c.alias("num_bidders"),
             kind.alias("match_type"),
         )
 
-    def from_fin(f: Column, i: Column) -> Column:
+    def from_fin(f: Column, c: Column, pos: Column) -> Column:
         return F.struct(
-            (i + 1).cast("int").alias("row_pos"),
+            pos.alias("row_pos"),
             f["vendor_name"].alias("vendor_name"),
             f["vendor_rank"].alias("vendor_rank"),
             f["vendor_price"].alias("vendor_price"),
             F.lit(None).cast("string").alias("status_flag"),
             F.lit(None).cast("string").alias("remarks"),
-            F.size(F.col("fin")).cast("int").alias("num_bidders"),
+            c.alias("num_bidders"),
             F.lit(MATCH_FINANCIAL_ONLY).alias("match_type"),
         )
 
-    merged = F.when(F.size("tech") > 0, F.transform("matched_tech", from_tech)).otherwise(
-        F.transform("fin", from_fin)
+    merged = F.when(
+        F.size("tech") > 0,
+        extract.with_page_context(F.col("matched_tech"), F.col("num_bidders"), from_tech),
+    ).otherwise(
+        extract.with_page_context(F.col("fin"), F.size("fin").cast("int"), from_fin)
     )
     return pages.withColumn("merged", merged).drop("_fin_keyed", "_cands", "_tech_exact")
 
