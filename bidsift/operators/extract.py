@@ -150,12 +150,13 @@ def parse_result_pages(pages: DataFrame) -> DataFrame:
 
 def extract_tables(parsed: DataFrame) -> DataFrame:
     """One row per table of each page, ``table_pos`` its 1-based document order."""
-    return parsed.select("url", F.posexplode("tables").alias("pos", "t")).select(
-        "url",
-        (F.col("pos") + 1).cast("int").alias("table_pos"),
-        F.col("t.headers").alias("headers"),
-        F.col("t.rows").alias("rows"),
+    numbered = F.transform(
+        "tables",
+        lambda t, i: F.struct(
+            (i + 1).cast("int").alias("table_pos"), t["headers"].alias("headers"), t["rows"].alias("rows")
+        ),
     )
+    return parsed.select("url", explode_rows(numbered)).where(F.col("table_pos").isNotNull())
 
 
 def _any_header(headers: Column, *needles: str) -> Column:
@@ -205,6 +206,17 @@ def with_page_context(arr: Column, ctx: Column, fn) -> Column:
     return F.zip_with(numbered, F.array_repeat(ctx, F.size(arr)), lambda e, c: fn(e["v"], c, e["pos"]))
 
 
+def explode_rows(structs: Column) -> Column:
+    """One output row per struct of the array, its fields as columns.
+
+    ``inline_outer`` is used, and the all-null row it gives for an empty array
+    is filtered out by the caller: a plain ``inline`` makes the optimizer add
+    a ``size(array) > 0`` filter below the projections, which would compute
+    the whole per-page expression twice.
+    """
+    return F.inline_outer(structs)
+
+
 def _no_rows() -> Column:
     return F.array().cast("array<array<string>>")
 
@@ -294,21 +306,16 @@ def financial_rows(parsed: DataFrame) -> DataFrame:
 def technical_evaluation(parsed: DataFrame) -> DataFrame:
     """One row per technical evaluation row: seller, status, remarks, bidder count."""
     tech = technical_rows(parsed)
-    return tech.select("url", "num_bidders", F.explode("tech").alias("t")).select(
-        "url",
-        "t.row_pos",
-        "t.vendor_name",
-        "t.status_flag",
-        "t.remarks",
-        "num_bidders",
+    return (
+        tech.select("url", "num_bidders", explode_rows("tech"))
+        .where(F.col("row_pos").isNotNull())
+        .select("url", "row_pos", "vendor_name", "status_flag", "remarks", "num_bidders")
     )
 
 
 def financial_evaluation(parsed: DataFrame) -> DataFrame:
     """One row per financial evaluation row: seller, parsed price and rank text."""
-    return financial_rows(parsed).select("url", F.explode("fin").alias("f")).select(
-        "url", "f.row_pos", "f.vendor_name", "f.vendor_price", "f.vendor_rank"
-    )
+    return financial_rows(parsed).select("url", explode_rows("fin")).where(F.col("row_pos").isNotNull())
 
 
 # --- buyer section ---------------------------------------------------------------

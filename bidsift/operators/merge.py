@@ -131,18 +131,21 @@ def evaluation_arrays(parsed: DataFrame) -> DataFrame:
 
 
 def _match_rows(pages: DataFrame, which: str, only_unmatched: bool) -> DataFrame:
-    rows = pages.select("url", F.explode("matched_tech").alias("m"))
-    if only_unmatched:
-        rows = rows.where(F.col("m.exact").isNull())
-    hit = F.col(f"m.{which}")
-    return rows.select(
-        "url",
-        F.col("m.t.row_pos").alias("row_pos"),
-        F.col("m.t.vendor_name").alias("vendor_name"),
-        hit["vendor_price"].alias("vendor_price"),
-        hit["vendor_rank"].alias("vendor_rank"),
-        hit.isNotNull().alias("matched"),
+    picked = F.transform(
+        "matched_tech",
+        lambda m: F.struct(
+            m["t"]["row_pos"].alias("row_pos"),
+            m["t"]["vendor_name"].alias("vendor_name"),
+            m[which]["vendor_price"].alias("vendor_price"),
+            m[which]["vendor_rank"].alias("vendor_rank"),
+            m[which].isNotNull().alias("matched"),
+            m["exact"].isNotNull().alias("exact_hit"),
+        ),
     )
+    rows = pages.select("url", extract.explode_rows(picked)).where(F.col("row_pos").isNotNull())
+    if only_unmatched:
+        rows = rows.where(~F.col("exact_hit"))
+    return rows.drop("exact_hit")
 
 
 def match_vendors_exact(parsed: DataFrame) -> DataFrame:
@@ -157,8 +160,10 @@ def match_vendors_partial(parsed: DataFrame) -> DataFrame:
 
 def merge_evaluations(parsed: DataFrame) -> DataFrame:
     """One row per vendor per page: technical rows with matched prices, else financial rows."""
-    return evaluation_arrays(parsed).select("url", F.explode("merged").alias("e")).select(
-        "url", *[F.col(f"e.{c}").alias(c) for c in _EVAL_FIELDS]
+    return (
+        evaluation_arrays(parsed)
+        .select("url", extract.explode_rows("merged"))
+        .where(F.col("row_pos").isNotNull())
     )
 
 
@@ -166,9 +171,11 @@ def result_page_rows(parsed: DataFrame) -> DataFrame:
     """Merged evaluations with the page's buyer fields, from one parse of each page."""
     pages = evaluation_arrays(parsed)
     buyer = extract.buyer_columns(F.coalesce(F.col("buyer_tokens"), F.array().cast("array<string>")))
-    return pages.select(
-        "url", *[buyer[f].alias(f) for f in BUYER_FIELDS], F.explode("merged").alias("e")
-    ).select("url", *[F.col(f"e.{c}").alias(c) for c in _EVAL_FIELDS], *BUYER_FIELDS)
+    return (
+        pages.select("url", *[buyer[f].alias(f) for f in BUYER_FIELDS], extract.explode_rows("merged"))
+        .where(F.col("row_pos").isNotNull())
+        .select("url", *_EVAL_FIELDS, *BUYER_FIELDS)
+    )
 
 
 # --- records -----------------------------------------------------------------------

@@ -56,15 +56,17 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it.  It must be
-    set: a machine-local default would not survive the loss of an executor.
+    Jobs that cut lineage or keep streaming state write below it.  Falls back
+    to a checkpoint folder set on the context; with neither it raises, since a
+    machine-local default would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
-        )
-    spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
