@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 import bidsift
 from bidsift.functions import html as html_tree
 from bidsift.functions import text
+from bidsift.sources.parallelism import spread_small_scan
 
 try:
     from pyspark import cloudpickle
@@ -102,7 +103,9 @@ def extract_listings(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Data
 
     Cards without a bid number are kept here; ``select_listings`` drops them.
     """
-    return pages.select("page_num", "html").mapInArrow(_listing_batches(base_url), LISTINGS_OUT)
+    return spread_small_scan(pages.select("page_num", "html")).mapInArrow(
+        _listing_batches(base_url), LISTINGS_OUT
+    )
 
 
 def _parse_result_batches(batches):
@@ -140,7 +143,7 @@ def _parse_result_batches(batches):
 
 def parse_result_pages(pages: DataFrame) -> DataFrame:
     """Parse each result page once into buyer tokens and tables (one row per page)."""
-    return pages.select("url", "fetched_at", "html").mapInArrow(
+    return spread_small_scan(pages.select("url", "fetched_at", "html")).mapInArrow(
         _parse_result_batches, PARSED_RESULT_PAGES
     )
 

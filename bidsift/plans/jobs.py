@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from bidsift.operators import extract, insights, merge, selection
 from bidsift.plans.cleaning import clean_pipeline
-from bidsift.schemas import RAW_RECORD_COLUMNS
+from bidsift.schemas import LISTING_PAGES, RAW_RECORD_COLUMNS, require_columns
 from bidsift.session import checkpoint_root
 from bidsift.sources import sinks, store
 
@@ -31,13 +31,20 @@ def ingest_listing_snapshots(
     listings_path: str | None = None,
     max_bids: int = 0,
     base_url: str = extract.DEFAULT_BASE_URL,
+    work: str | None = None,
 ) -> DataFrame:
     """Extract bid cards, drop cards without a bid number, write them, then apply the cap.
 
     The file holds every listing (no cap); the returned frame is capped by
-    ``max_bids``.  A bid listed on two pages appears twice in both.
+    ``max_bids``.  A bid listed on two pages appears twice in both.  With
+    ``work`` the cards are written there once and both outputs read them, so
+    each page is parsed once.
     """
+    spark = listing_pages.sparkSession
+    require_columns(listing_pages, LISTING_PAGES, "listing_pages")
     cards = extract.extract_listings(listing_pages, base_url)
+    if work:
+        cards = _materialize(spark, cards, f"{work}/listing_cards")
     listings = selection.select_listings(cards, 0)
     if listings_path:
         sinks.write_listings_json(listings, listings_path)
@@ -106,7 +113,7 @@ def process_bids_incremental(
     at all nothing is exported.
     """
     work = f"{out}/_work"
-    listings = ingest_listing_snapshots(listing_pages, f"{out}/listings_json", max_bids, base_url)
+    listings = ingest_listing_snapshots(listing_pages, f"{out}/listings_json", max_bids, base_url, work)
     processed = store.read_processed_records(spark, store_path) if resume else store.empty_records(spark)
     pending = selection.pending_bids(listings, processed) if resume else listings
     pending = _materialize(spark, pending, f"{work}/pending_listings")

@@ -19,6 +19,7 @@ from bidsift.schemas import CLEANED_EXPORT, LISTING_FIELDS, RAW_RECORDS, require
 from bidsift.sources import pages as page_sources
 from bidsift.functions import text as _t
 from bidsift.sources import sinks, store
+from bidsift.sources.parallelism import spread_small_scan
 
 
 def _path(tables_dir: str, table: str) -> str:
@@ -27,7 +28,8 @@ def _path(tables_dir: str, table: str) -> str:
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored raw vendor records, schema checked."""
-    return require_columns(spark.read.parquet(_path(tables_dir, "bid_records")), RAW_RECORDS, "bid_records")
+    raw = require_columns(spark.read.parquet(_path(tables_dir, "bid_records")), RAW_RECORDS, "bid_records")
+    return spread_small_scan(raw)
 
 
 def cleaned_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,7 +344,9 @@ def write_listings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_listing_snapshots(spark: SparkSession, tables_dir: str, max_bids: int = 0) -> DataFrame:
     out = jobs.new_run_folder(spark)
-    return jobs.ingest_listing_snapshots(listing_pages(spark, tables_dir), f"{out}/listings_json", max_bids)
+    return jobs.ingest_listing_snapshots(
+        listing_pages(spark, tables_dir), f"{out}/listings_json", max_bids, work=f"{out}/_work"
+    )
 
 
 def extract_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

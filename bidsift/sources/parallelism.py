@@ -1,0 +1,18 @@
+"""Keeping CPU-heavy stages parallel when a table arrives in too few splits."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the default parallelism if the scan gives fewer tasks.
+
+    A large table arrives in many splits and is returned unchanged (no
+    shuffle).  A table stored as a few unsplittable files would otherwise run
+    its regex and parse work in a handful of tasks.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
