@@ -151,7 +151,7 @@ def cleaning_report(df: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_list(ranked: DataFrame, fields: list[str], name: str) -> DataFrame:
+def ranked_list(ranked: DataFrame, fields: list[str], name: str) -> DataFrame:
     """Fold a top-k frame (with ``position``) into one ordered array of structs."""
     entries = F.array_sort(F.collect_list(F.struct("position", *fields)))
     return ranked.agg(
@@ -167,8 +167,8 @@ def insights_summary(cleaned: DataFrame) -> DataFrame:
     """
     stats = bid_statistics(cleaned)
     gap = l1_l2_gap(cleaned).select("avg_l1_l2_gap")
-    winners = _ranked_list(repeat_winners(cleaned), ["name", "wins"], "top_repeat_winners")
-    cats = _ranked_list(
+    winners = ranked_list(repeat_winners(cleaned), ["name", "wins"], "top_repeat_winners")
+    cats = ranked_list(
         competitive_categories(cleaned), ["category", "avg_bidders"], "most_competitive_categories"
     )
     quality = anomaly_summary(cleaned)

@@ -679,3 +679,26 @@ WHERE rn = 1
 """
 
 READ_PROCESSED_RECORDS_SQL = "SELECT * FROM bid_records"
+
+
+# --- streams -----------------------------------------------------------------------------
+
+
+def stream_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored result page files into the per-page evaluation table."""
+    from bidsift.streaming.result_pages import run_result_page_stream
+
+    out = jobs.new_run_folder(spark)
+    return run_result_page_stream(
+        spark, tables_dir, f"{out}/evaluations", f"{out}/_checkpoint", "result_pages*.parquet"
+    )
+
+
+def stream_insights_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the stored record files into the continuously updated summary."""
+    from bidsift.streaming.insights import run_insights_stream
+
+    out = jobs.new_run_folder(spark)
+    return run_insights_stream(
+        spark, tables_dir, f"{out}/summary_state", f"{out}/_checkpoint", "bid_records*.parquet"
+    )
