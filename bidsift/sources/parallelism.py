@@ -10,7 +10,8 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
 
     A large table arrives in many splits and is returned unchanged (no
     shuffle).  A table stored as a few unsplittable files would otherwise run
-    its regex and parse work in a handful of tasks.
+    its regex and parse work in a handful of tasks.  Meant for frames read
+    straight from files: counting partitions only plans the scan.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
