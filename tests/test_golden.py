@@ -8,6 +8,7 @@ from bidsift.operators import flags, insights
 from bidsift.plans.cleaning import clean_pipeline
 from bidsift.schemas import RAW_RECORD_COLUMNS, RAW_RECORDS
 
+# Made-up bids and vendors for the test:
 # (bid_id, row_pos, item_category, vendor_name, vendor_rank, vendor_price)
 GOLDEN = [
     ("B1", 1, "Cables", "acme  ltd", "L1", "₹1,000"),
