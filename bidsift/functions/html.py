@@ -37,17 +37,14 @@ SPECIAL = CLOSES_P | frozenset(
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "classes")
 
     def __init__(self, tag: str | None, attrs: dict[str, str], parent: Element | None):
         self.tag = tag
         self.attrs = attrs
         self.children: list[Element | str] = []
         self.parent = parent
-
-    @property
-    def classes(self) -> list[str]:
-        return (self.attrs.get("class") or "").split()
+        self.classes = frozenset((attrs.get("class") or "").split())
 
     def elements(self):
         """Descendant elements in document order."""
@@ -177,10 +174,8 @@ class Simple:
     def matches(self, el: Element) -> bool:
         if self.tag and el.tag != self.tag:
             return False
-        if self.classes:
-            have = el.classes
-            if any(c not in have for c in self.classes):
-                return False
+        if self.classes and not el.classes.issuperset(self.classes):
+            return False
         if self.has_attr and self.has_attr not in el.attrs:
             return False
         if self.attr_contains:

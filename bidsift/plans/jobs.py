@@ -44,21 +44,22 @@ def ingest_listing_snapshots(
     require_columns(listing_pages, LISTING_PAGES, "listing_pages")
     cards = extract.extract_listings(listing_pages, base_url)
     if work:
-        cards = _materialize(spark, cards, f"{work}/listing_cards")
+        cards = materialize(spark, cards, f"{work}/listing_cards")
     listings = selection.select_listings(cards, 0)
     if listings_path:
         sinks.write_listings_json(listings, listings_path)
     return selection.select_listings(cards, max_bids)
 
 
-def _materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at a new ``path`` and return a scan of it (cuts lineage)."""
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def parse_pages_once(spark: SparkSession, result_pages: DataFrame, work: str) -> DataFrame:
     """Parse result pages into a written table of buyer tokens and tables."""
-    return _materialize(spark, extract.parse_result_pages(result_pages), f"{work}/parsed_result_pages")
+    return materialize(spark, extract.parse_result_pages(result_pages), f"{work}/parsed_result_pages")
 
 
 @dataclass
@@ -76,8 +77,8 @@ def extract_result_pages(spark: SparkSession, result_pages: DataFrame, work: str
     them and their join (one row per merged evaluation with its buyer fields).
     """
     parsed = parse_pages_once(spark, result_pages, work)
-    buyers = _materialize(spark, extract.extract_buyer_details(parsed), f"{work}/buyer_details")
-    evaluations = _materialize(spark, merge.merge_evaluations(parsed), f"{work}/merged_evaluations")
+    buyers = materialize(spark, extract.extract_buyer_details(parsed), f"{work}/buyer_details")
+    evaluations = materialize(spark, merge.merge_evaluations(parsed), f"{work}/merged_evaluations")
     rows = evaluations.join(buyers, "url", "inner")
     return ResultPageOutputs(buyers, evaluations, rows)
 
@@ -116,7 +117,7 @@ def process_bids_incremental(
     listings = ingest_listing_snapshots(listing_pages, f"{out}/listings_json", max_bids, base_url, work)
     processed = store.read_processed_records(spark, store_path) if resume else store.empty_records(spark)
     pending = selection.pending_bids(listings, processed) if resume else listings
-    pending = _materialize(spark, pending, f"{work}/pending_listings")
+    pending = materialize(spark, pending, f"{work}/pending_listings")
 
     wanted = pending.select(F.col("result_page_url").alias("url")).where(F.col("url") != "").distinct()
     latest = result_pages.join(wanted, "url", "left_semi")
@@ -133,7 +134,7 @@ def process_bids_incremental(
     summary = insights.insights_summary(cleaned)
     if records.limit(1).count() > 0:
         cleaned_path = f"{work}/cleaned"
-        cleaned = _materialize(spark, cleaned, cleaned_path)
+        cleaned = materialize(spark, cleaned, cleaned_path)
         sinks.export_csv(cleaned, f"{out}/final_dataset_csv")
         sinks.export_json(cleaned, f"{out}/final_dataset_json")
         summary = insights.insights_summary(cleaned)

@@ -303,8 +303,15 @@ def merge_evaluations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pending_page_rows(spark: SparkSession, tables_dir: str):
-    pending = pending_bids(spark, tables_dir)
-    return pending, merge.result_page_rows(_parsed(spark, tables_dir))
+    """Pending listings and parsed page rows, each written once to a run folder.
+
+    Assembly reads them in several branches (pairing, first listing, winner), so
+    both are materialized rather than parsed again per branch.
+    """
+    out = jobs.new_run_folder(spark)
+    pending = jobs.materialize(spark, pending_bids(spark, tables_dir), f"{out}/pending_listings")
+    parsed = jobs.parse_pages_once(spark, result_pages(spark, tables_dir), out)
+    return pending, merge.result_page_rows(parsed)
 
 
 def assemble_records(spark: SparkSession, tables_dir: str) -> DataFrame:
