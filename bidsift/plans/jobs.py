@@ -18,6 +18,7 @@ from bidsift.plans.cleaning import clean_pipeline
 from bidsift.schemas import LISTING_PAGES, RAW_RECORD_COLUMNS, require_columns
 from bidsift.session import checkpoint_root
 from bidsift.sources import sinks, store
+from bidsift.sources.pages import latest_fetches
 
 
 def new_run_folder(spark: SparkSession, root: str | None = None) -> str:
@@ -105,7 +106,9 @@ def process_bids_incremental(
 ) -> RunOutputs:
     """One run: new vendor records from stored pages, stored, then cleaned, exported, summarised.
 
-    Listings are capped by ``max_bids`` before the resume filter.  With
+    ``result_pages`` holds the stored fetches (repeats allowed); pages of
+    pending bids are selected first and only their latest fetches are kept
+    and parsed.  Listings are capped by ``max_bids`` before the resume filter.  With
     ``resume`` bids already in the store are skipped and the store is
     appended to; without it nothing is skipped and the new commit replaces the
     store's contents.  Only pages of pending bids are parsed.  Cleaned rows
@@ -120,7 +123,7 @@ def process_bids_incremental(
     pending = materialize(spark, pending, f"{work}/pending_listings")
 
     wanted = pending.select(F.col("result_page_url").alias("url")).where(F.col("url") != "").distinct()
-    latest = result_pages.join(wanted, "url", "left_semi")
+    latest = latest_fetches(result_pages.join(wanted, "url", "left_semi"))
     parsed = parse_pages_once(spark, latest, work)
     failed = selection.failed_bids(pending, latest, parsed)
     sinks.write_failed_bids(failed, f"{out}/failed_bids_json")

@@ -44,6 +44,10 @@ def result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_sources.read_result_pages(spark, _path(tables_dir, "result_pages"))
 
 
+def result_page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_sources.read_result_page_fetches(spark, _path(tables_dir, "result_pages"))
+
+
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.parse_result_pages(result_pages(spark, tables_dir))
 
@@ -381,7 +385,7 @@ def process_bids_incremental(
     run = jobs.process_bids_incremental(
         spark,
         listing_pages(spark, tables_dir),
-        result_pages(spark, tables_dir),
+        result_page_fetches(spark, tables_dir),
         path,
         f"{out}/run-1",
         resume=resume,
@@ -395,7 +399,8 @@ def append_processed_records(spark: SparkSession, tables_dir: str, resume: bool
     out = jobs.new_run_folder(spark)
     path = _seeded_store(spark, tables_dir, out)
     jobs.process_bids_incremental(
-        spark, listing_pages(spark, tables_dir), result_pages(spark, tables_dir), path, f"{out}/run-1", resume=resume
+        spark, listing_pages(spark, tables_dir), result_page_fetches(spark, tables_dir), path, f"{out}/run-1",
+        resume=resume,
     )
     return store.read_processed_records(spark, path)
 
@@ -409,7 +414,7 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = jobs.new_run_folder(spark)
     path = _seeded_store(spark, tables_dir, out)
     pages = listing_pages(spark, tables_dir)
-    results = result_pages(spark, tables_dir)
+    results = result_page_fetches(spark, tables_dir)
     total = selection.select_listings(extract.extract_listings(pages)).count()
     jobs.process_bids_incremental(spark, pages, results, path, f"{out}/run-1", resume=True, max_bids=max(1, total // 2))
     jobs.process_bids_incremental(spark, pages, results, path, f"{out}/run-2", resume=True)

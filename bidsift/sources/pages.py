@@ -33,6 +33,11 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     )
 
 
+def read_result_page_fetches(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored fetch of every result page, schema checked, repeats kept."""
+    return require_columns(spark.read.parquet(path), RESULT_PAGES, "result_pages")
+
+
 def read_result_pages(spark: SparkSession, path: str) -> DataFrame:
     """Stored result pages, keeping the latest fetch of each url (compared exactly)."""
     pages = require_columns(spark.read.parquet(path), RESULT_PAGES, "result_pages")

@@ -44,7 +44,7 @@ def _run(spark, tables, store_path, out, **kw):
     return jobs.process_bids_incremental(
         spark,
         pages.read_listing_pages(spark, os.path.join(tables, "listing_pages.parquet")),
-        pages.read_result_pages(spark, os.path.join(tables, "result_pages.parquet")),
+        pages.read_result_page_fetches(spark, os.path.join(tables, "result_pages.parquet")),
         store_path,
         out,
         **kw,
