@@ -89,12 +89,12 @@ def append_processed_records(
     With ``replace`` the commit hides all earlier ones (a run without resume).
     Rows are written with the 22 raw columns; numeric prices become their text.
     """
-    raw = records.select(
-        *[
-            F.col(c).cast(RAW_RECORDS[c].dataType).alias(c) if c in records.columns else F.lit(None).cast(RAW_RECORDS[c].dataType).alias(c)
-            for c in RAW_RECORD_COLUMNS
-        ]
-    )
+    def stored(c: str):
+        kind = RAW_RECORDS[c].dataType
+        value = F.col(c) if c in records.columns else F.lit(None)
+        return value.cast(kind).alias(c)
+
+    raw = records.select(*[stored(c) for c in RAW_RECORD_COLUMNS])
     staging = f"{store.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
     raw.write.mode("errorifexists").parquet(staging)
     if replace:
@@ -108,3 +108,16 @@ def append_processed_records(
     if not fs.rename(src, dst):
         raise RuntimeError(f"could not commit {staging} as {target}")
     return target
+
+
+def compact_processed_records(spark: SparkSession, store: str, files: int | None = None) -> str:
+    """Rewrite the store's visible rows as one replacing commit and return its folder.
+
+    Readers then scan one commit instead of many small ones.  Earlier commits
+    stay on disk, hidden by the replacement marker; nothing is deleted.
+    ``files`` sets the number of output files (default: the session's
+    shuffle partitions).
+    """
+    rows = read_processed_records(spark, store)
+    count = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return append_processed_records(spark, rows.repartition(count), store, replace=True)

@@ -116,3 +116,14 @@ def test_summary_is_one_json_object(spark, scratch, data_root):
     assert list(obj["top_repeat_winners"]) == [w.name for w in row.top_repeat_winners]
     assert list(obj["most_competitive_categories"]) == [c.category for c in row.most_competitive_categories]
     assert obj["total_vendors"] == row.total_vendors
+
+
+def test_compaction_keeps_every_row(spark, scratch, data_root):
+    recs = queries.records(spark, os.path.join(data_root, "odd"))
+    path = os.path.join(scratch, "many")
+    for parity in (0, 1, 2):
+        store.append_processed_records(spark, recs.where(F.col("row_pos") % 3 == parity), path)
+    before = rows_of_spark(store.read_processed_records(spark, path))
+    store.compact_processed_records(spark, path, files=2)
+    assert len(store.visible_commits(spark, path)) == 1
+    assert rows_of_spark(store.read_processed_records(spark, path)) == before == rows_of_spark(recs)
