@@ -236,13 +236,31 @@ ASSEMBLED_COLUMNS = [
 ]
 
 
+def first_yielding_listings(listings: DataFrame, page_rows: DataFrame) -> DataFrame:
+    """Each bid's first listing (smallest page_num, card_pos) whose page gives vendor rows.
+
+    Chosen before listings meet vendor rows, so a bid listed on many pages is
+    reduced to one listing by a grouped aggregate that combines map-side; no
+    listing is ever paired with vendor rows it would then lose.
+    """
+    yielding = page_rows.select(F.col("url").alias("result_page_url")).distinct()
+    candidates = listings.join(yielding, "result_page_url", "left_semi")
+    first = candidates.groupBy("bid_id").agg(
+        F.min(F.struct("page_num", "card_pos", *[c for c in _LISTING_COPY if c != "bid_id"])).alias("_f")
+    )
+    return first.select("bid_id", "_f.*")
+
+
 def assemble_records(listings: DataFrame, page_rows: DataFrame) -> DataFrame:
     """Raw vendor records: listing + buyer + vendor fields and the bid's winner.
 
-    ``page_rows`` is ``result_page_rows`` output.  Pairs each listing with its
-    page's vendor rows, keeps each bid's first listing and attaches the winner
-    (the smallest-row_pos row ranked exactly 'L1').
+    ``page_rows`` is ``result_page_rows`` output.  Each bid's first listing
+    that yields vendors is joined to its page's vendor rows (the page's buyer
+    name replaces the card's), and the winner (the smallest-row_pos row ranked
+    exactly 'L1') is attached.  The result equals pairing every listing with
+    its page and keeping each bid's first listing, without the pairing.
     """
-    paired = pair_listings_with_pages(listings, page_rows)
-    kept = first_listing_per_bid(paired)
+    firsts = first_yielding_listings(listings, page_rows)
+    rows = page_rows.withColumnRenamed("url", "result_page_url")
+    kept = firsts.join(rows, "result_page_url", "inner")
     return flags.attach_winner(kept).select(*ASSEMBLED_COLUMNS)

@@ -325,8 +325,7 @@ def assemble_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_listing_per_bid(spark: SparkSession, tables_dir: str) -> DataFrame:
     pending, rows = _pending_page_rows(spark, tables_dir)
-    paired = merge.pair_listings_with_pages(pending, rows)
-    return merge.first_listing_per_bid(paired).select("bid_id", "page_num", "card_pos", "row_pos", "vendor_name")
+    return merge.assemble_records(pending, rows).select("bid_id", "page_num", "card_pos", "row_pos", "vendor_name")
 
 
 def listing_card_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

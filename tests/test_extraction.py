@@ -139,3 +139,37 @@ def test_vendor_matching(spark):
         [("q", dt.datetime(2026, 1, 1), [], [fin], None)], extract.PARSED_RESULT_PAGES)
     rows = merge.merge_evaluations(only_fin).collect()
     assert len(rows) == 6 and {r.num_bidders for r in rows} == {6}
+
+
+def test_first_listing_without_pairing_all(spark):
+    """Assembly picks each bid's first yielding listing; the pairing-then-filter reading agrees."""
+    listings = spark.createDataFrame(
+        [
+            (1, 1, "B1", "cat", "card buyer", "1", "", "d", "u-empty"),
+            (1, 2, "B1", "cat", "card buyer", "1", "", "d", "u1"),
+            (2, 1, "B1", "cat", "card buyer", "1", "", "d", "u1"),
+            (2, 2, "B2", "cat", "card buyer", "1", "", "d", "u2"),
+            (3, 1, "B2", "cat", "card buyer", "1", "", "d", "u1"),
+        ],
+        "page_num long, card_pos int, bid_id string, item_category string, buyer_name string, quantity string,"
+        " bid_value string, award_date string, result_page_url string",
+    )
+    rows = spark.createDataFrame(
+        [
+            ("u1", 1, "Acme", "L1", 10.0, "Qualified", "", 2, "exact", "Page Buyer", "", "", "", "", "", ""),
+            ("u1", 2, "Bolt", "L2", 12.0, "Qualified", "", 2, "exact", "Page Buyer", "", "", "", "", "", ""),
+            ("u2", 1, "Core", "L2", 9.0, None, None, 1, "financial_only", "", "", "", "", "", "", ""),
+        ],
+        "url string, row_pos int, vendor_name string, vendor_rank string, vendor_price double, status_flag string,"
+        " remarks string, num_bidders int, match_type string, buyer_name string, address string, ministry string,"
+        " department string, organisation string, office string, state string",
+    )
+    got = merge.assemble_records(listings, rows).collect()
+    paired = merge.first_listing_per_bid(merge.pair_listings_with_pages(listings, rows))
+    want = sorted((r.bid_id, r.page_num, r.card_pos, r.row_pos) for r in paired.collect())
+    assert sorted((r.bid_id, r.page_num, r.card_pos, r.row_pos) for r in got) == want
+    assert want == [("B1", 1, 2, 1), ("B1", 1, 2, 2), ("B2", 2, 2, 1)]
+    b1 = [r for r in got if r.bid_id == "B1"]
+    assert {r.winner_name for r in b1} == {"Acme"} and {r.buyer_name for r in b1} == {"Page Buyer"}
+    b2 = [r for r in got if r.bid_id == "B2"]
+    assert b2[0].winner_name is None and b2[0].buyer_name == ""
