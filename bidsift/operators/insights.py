@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidsift.operators import cleaning, flags
+
 TOP_K = 5
 _TWO_PLACES = 2
 
@@ -193,3 +195,132 @@ def insights_summary(cleaned: DataFrame) -> DataFrame:
             "malformed_prices",
         )
     )
+
+
+# --- the summary from mergeable partial aggregates ------------------------------------
+# Four partial aggregates, combined within each input batch, hold everything the
+# summary needs; they merge by sums, minimums and maximums.  The summary of raw
+# records computed this way equals insights_summary(clean_pipeline(records))
+# without the per-row join-back, and the streaming summary reuses it as is.
+
+def _row_level(records: DataFrame) -> DataFrame:
+    return (
+        records.transform(cleaning.clean_vendor_names)
+        .transform(cleaning.clean_prices)
+        .transform(cleaning.fill_missing)
+    )
+
+
+def batch_partials(records: DataFrame) -> dict[str, DataFrame]:
+    """The four partial aggregates of one batch of raw records."""
+    rows = _row_level(records)
+    nonpositive = F.lit(False)
+    for c in ("bid_value", "winner_price", "vendor_price"):
+        nonpositive = nonpositive | F.coalesce(F.col(c) <= 0, F.lit(False))
+    count = F.count(F.lit(1)).alias("rows")
+    return {
+        "per_category": rows.groupBy("bid_id", "item_category").agg(count),
+        "per_bid": rows.groupBy("bid_id").agg(
+            F.min("vendor_price").alias("min_price"),
+            F.max(_rank_is(flags.TOP_RANK)).alias("has_l1"),
+            F.min(F.when(_rank_is("L1"), F.col("vendor_price"))).alias("l1_price"),
+            F.min(F.when(_rank_is("L2"), F.col("vendor_price"))).alias("l2_price"),
+            F.min(F.struct("row_pos", "winner_name")).alias("first_winner"),
+            F.count_if(F.col("vendor_price").isNull()).alias("malformed"),
+        ),
+        "per_name": rows.groupBy("bid_id", "vendor_name").agg(count),
+        "per_winner_price": rows.groupBy("bid_id", "winner_price", nonpositive.alias("nonpositive")).agg(count),
+    }
+
+
+def summary_from_partials(
+    per_category: DataFrame, per_bid: DataFrame, per_name: DataFrame, per_winner_price: DataFrame
+) -> DataFrame:
+    """The ten-field insights summary from merged partial aggregates."""
+    bid_rows = per_category.groupBy("bid_id").agg(F.sum("rows").alias("bidders"))
+    n_bids = F.count(F.lit(1))
+    n_rows = F.coalesce(F.sum("bidders"), F.lit(0)).cast("bigint")
+    stats = bid_rows.agg(
+        n_bids.alias("total_bids"),
+        n_rows.alias("total_vendors"),
+        F.coalesce(F.bround(F.try_divide(n_rows, n_bids), 2), F.lit(0.0)).cast("double").alias("avg_bidders_per_bid"),
+        F.coalesce(
+            F.bround(F.try_divide(F.count_if(F.col("bidders") > 3) * F.lit(100.0), n_bids), 2), F.lit(0.0)
+        ).alias("bids_above_3_bidders_pct"),
+    )
+    bids = per_bid.groupBy("bid_id").agg(
+        F.min("min_price").alias("min_price"),
+        F.max("has_l1").alias("has_l1"),
+        F.min("l1_price").alias("l1_price"),
+        F.min("l2_price").alias("l2_price"),
+        F.min("first_winner").alias("first_winner"),
+        F.sum("malformed").alias("malformed"),
+    )
+    gap = bids.where(F.col("l2_price") >= F.col("l1_price")).agg(
+        F.coalesce(F.bround(F.avg(F.col("l2_price") - F.col("l1_price")), 2), F.lit(0.0)).alias("avg_l1_l2_gap")
+    )
+    wins = (
+        bids.select(F.col("first_winner.winner_name").alias("name"))
+        .where(F.col("name").isNotNull())
+        .groupBy("name")
+        .agg(F.count(F.lit(1)).alias("wins"))
+    )
+    winners = ranked_list(
+        top_k(wins, [F.desc("wins"), F.asc("name")]), ["name", "wins"], "top_repeat_winners"
+    )
+    per_pair = (
+        per_category.where(F.col("item_category").isNotNull())
+        .groupBy("bid_id", "item_category")
+        .agg(F.sum("rows").alias("bidders"))
+    )
+    cats = per_pair.groupBy(F.col("item_category").alias("category")).agg(F.avg("bidders").alias("avg_bidders"))
+    top_cats = top_k(cats, [F.desc("avg_bidders"), F.asc("category")]).select(
+        "position", "category", F.bround("avg_bidders", 2).alias("avg_bidders")
+    )
+    categories = ranked_list(top_cats, ["category", "avg_bidders"], "most_competitive_categories")
+    names = per_name.groupBy("bid_id", "vendor_name").agg(F.sum("rows").alias("rows"))
+    duplicates = names.agg(
+        F.coalesce(F.sum(F.when(F.col("rows") > 1, F.col("rows"))), F.lit(0)).cast("bigint").alias("duplicate_vendors")
+    )
+    priced = per_winner_price.groupBy("bid_id", "winner_price", "nonpositive").agg(F.sum("rows").alias("rows"))
+    judged = priced.join(bids.select("bid_id", "min_price", "has_l1"), "bid_id")
+    anomalous = (
+        ~F.coalesce(F.col("has_l1"), F.lit(False))
+        | F.col("nonpositive")
+        | F.coalesce(F.col("winner_price") > F.col("min_price") + F.lit(flags.PRICE_TOLERANCE), F.lit(False))
+    )
+    anomalies = judged.agg(
+        F.coalesce(F.sum(F.when(anomalous, F.col("rows"))), F.lit(0)).cast("bigint").alias("anomalies_detected")
+    )
+    malformed = bids.agg(F.coalesce(F.sum("malformed"), F.lit(0)).cast("bigint").alias("malformed_prices"))
+    return (
+        stats.crossJoin(gap)
+        .crossJoin(winners)
+        .crossJoin(categories)
+        .crossJoin(duplicates)
+        .crossJoin(anomalies)
+        .crossJoin(malformed)
+        .select(
+            "total_bids",
+            "total_vendors",
+            "avg_bidders_per_bid",
+            "bids_above_3_bidders_pct",
+            "avg_l1_l2_gap",
+            F.coalesce("top_repeat_winners", F.array().cast("array<struct<name:string,wins:bigint>>")).alias(
+                "top_repeat_winners"
+            ),
+            F.coalesce(
+                "most_competitive_categories", F.array().cast("array<struct<category:string,avg_bidders:double>>")
+            ).alias("most_competitive_categories"),
+            "duplicate_vendors",
+            "anomalies_detected",
+            "malformed_prices",
+        )
+    )
+
+
+
+
+def insights_summary_of_records(records: DataFrame) -> DataFrame:
+    """The ten-field summary straight from raw records, through the partial aggregates."""
+    return summary_from_partials(**batch_partials(records))

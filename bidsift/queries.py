@@ -181,11 +181,14 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def insights_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten-field summary; also written as one JSON object and read back."""
+    """The ten-field summary, from mergeable partial aggregates of the stored records.
+
+    Written as one JSON object; the returned row is read from the written summary.
+    """
     out = jobs.new_run_folder(spark)
-    path = f"{out}/cleaned"
-    cleaned_records(spark, tables_dir).write.parquet(path)
-    summary = insights.insights_summary(spark.read.parquet(path))
+    summary = jobs.materialize(
+        spark, insights.insights_summary_of_records(records(spark, tables_dir)), f"{out}/summary"
+    )
     sinks.write_summary(summary, f"{out}/insights_summary_json")
     return summary
 

@@ -93,3 +93,9 @@ def test_results_do_not_depend_on_partitioning(spark, cleaned):
         return (r.bid_id, r.row_pos)
 
     assert sorted(spread, key=key) == sorted(cleaned.collect(), key=key)
+
+
+def test_summary_from_partials_equals_cleaned_summary(spark, cleaned):
+    direct = insights.insights_summary(cleaned).first()
+    partial = insights.insights_summary_of_records(golden_records(spark)).first()
+    assert partial == direct
