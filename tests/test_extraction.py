@@ -173,3 +173,24 @@ def test_first_listing_without_pairing_all(spark):
     assert {r.winner_name for r in b1} == {"Acme"} and {r.buyer_name for r in b1} == {"Page Buyer"}
     b2 = [r for r in got if r.bid_id == "B2"]
     assert b2[0].winner_name is None and b2[0].buyer_name == ""
+
+
+def _shape(el):
+    return [(c.tag, _shape(c)) for c in el.children if not isinstance(c, str)]
+
+
+def test_tree_follows_browser_closing_rules():
+    # Markup made up for the test: open cells, rows and paragraphs, stray end tags.
+    root = html_tree.parse("<table><tr><td>a<td>b<tr><td>c</table><p>one<p>two<div>three</div></span>x")
+    table = root.children[0]
+    assert [r.tag for r in table.children] == ["tr", "tr"]
+    assert [[c.text() for c in r.children] for r in table.children] == [["a", "b"], ["c"]]
+    elements = [c for c in root.children if not isinstance(c, str)]
+    assert [c.tag for c in elements] == ["table", "p", "p", "div"]
+    assert elements[2].text() == "two" and elements[3].text() == "three"
+    assert root.children[-1] == "x"
+    nested = html_tree.parse("<table><tr><td><table><tr><td>in</td></tr></table>out</td></tr></table>")
+    outer = nested.children[0]
+    assert outer.children[0].children[0].text() == "inout"
+    assert html_tree.parse("a<br>b<img src=x>c &amp; d&nbsp;e").text() == "abc & d\xa0e"
+    assert html_tree.parse("<style>p{}</style><script>var t='<td>';</script><!-- c -->ok").text() == "ok"
