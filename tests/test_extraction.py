@@ -194,3 +194,17 @@ def test_tree_follows_browser_closing_rules():
     assert outer.children[0].children[0].text() == "inout"
     assert html_tree.parse("a<br>b<img src=x>c &amp; d&nbsp;e").text() == "abc & d\xa0e"
     assert html_tree.parse("<style>p{}</style><script>var t='<td>';</script><!-- c -->ok").text() == "ok"
+
+
+def test_cap_by_prefix_counts_equals_top_k(spark):
+    pages = spark.createDataFrame(
+        [(p, (CARD + BARE_CARD) * (1 + p % 3)) for p in [1, 2, 3, 5, 8, 13, 21]], "page_num long, html string"
+    )
+    cards = extract.extract_listings(pages, BASE).cache()
+    valid = selection.select_listings(cards).count()
+    for n in [1, 2, 5, valid - 1, valid, valid + 3]:
+        small = selection.select_listings(cards, n)
+        large = selection.select_listings(cards, n, top_k_limit=0)
+        key = sorted((r.page_num, r.card_pos) for r in small.collect())
+        assert sorted((r.page_num, r.card_pos) for r in large.collect()) == key
+        assert len(key) == min(n, valid)
