@@ -38,22 +38,69 @@ def commit_batch(
     return True
 
 
-def read_part(spark: SparkSession, table: str, name: str, schema) -> DataFrame:
-    """All committed batches' ``name`` part, with its ``batch_id``; empty before the first."""
-    from pyspark.sql import functions as F
+COMPACTED_PREFIX = "compacted="
+
 
+def _folders(spark: SparkSession, table: str, prefix: str) -> list[tuple[int, str]]:
     fs, root = _fs(spark, table)
-    paths = []
+    found = []
     if fs.exists(root):
         for status in fs.listStatus(root):
             folder = status.getPath().getName()
-            if status.isDirectory() and folder.startswith(BATCH_PREFIX):
-                paths.append((int(folder[len(BATCH_PREFIX):]), f"{status.getPath().toString()}/{name}"))
-    if not paths:
+            if status.isDirectory() and folder.startswith(prefix) and folder[len(prefix):].isdigit():
+                found.append((int(folder[len(prefix):]), status.getPath().toString()))
+    return sorted(found)
+
+
+def read_part(spark: SparkSession, table: str, name: str, schema) -> DataFrame:
+    """The ``name`` part of the latest compaction and of every batch after it, with ``batch_id``.
+
+    Empty (with the schema) before the first commit.
+    """
+    from pyspark.sql import functions as F
+
+    from pyspark.sql import types as T
+
+    compactions = _folders(spark, table, COMPACTED_PREFIX)
+    covered, frames = -1, []
+    if compactions:
+        covered, path = compactions[-1]
+        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+        frames.append(spark.read.schema(with_batch).parquet(f"{path}/{name}"))
+    later = [p for b, p in _folders(spark, table, BATCH_PREFIX) if b > covered]
+    if later:
+        batch = F.regexp_extract(F.col("_metadata.file_path"), BATCH_PREFIX + "([0-9]+)/", 1)
+        df = spark.read.schema(schema).parquet(*[f"{p}/{name}" for p in later])
+        frames.append(df.withColumn("batch_id", batch.cast("long")))
+    if not frames:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("long"))
-    batch = F.regexp_extract(F.col("_metadata.file_path"), BATCH_PREFIX + "([0-9]+)/", 1)
-    df = spark.read.schema(schema).parquet(*[p for _, p in sorted(paths)])
-    return df.withColumn("batch_id", batch.cast("long"))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def committed_through(spark: SparkSession, table: str) -> int:
+    """The highest committed batch id, or -1."""
+    batches = _folders(spark, table, BATCH_PREFIX)
+    return batches[-1][0] if batches else -1
+
+
+def commit_compaction(spark: SparkSession, table: str, covered: int, parts: dict[str, DataFrame]) -> str:
+    """Publish the merged state of batches up to ``covered`` as one compaction folder.
+
+    Each part must carry a ``batch_id`` column.  Readers then skip those batches;
+    their folders stay on disk and nothing is deleted.
+    """
+    staging = f"{table.rstrip('/')}/{STAGING}/compaction-{covered:012d}-{uuid.uuid4().hex}"
+    for name, df in parts.items():
+        df.write.mode("errorifexists").parquet(f"{staging}/{name}")
+    target = f"{table.rstrip('/')}/{COMPACTED_PREFIX}{covered:012d}"
+    fs, src = _fs(spark, staging)
+    _, dst = _fs(spark, target)
+    if path_exists(spark, target) or not fs.rename(src, dst):
+        raise RuntimeError(f"could not publish compaction {target}")
+    return target
 
 
 def run_to_end(

@@ -19,11 +19,12 @@ bids and vendors, not with the rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bidsift.operators.insights import batch_partials, summary_from_partials
 from bidsift.schemas import RAW_RECORDS
-from bidsift.streaming.commits import commit_batch, read_part, run_to_end
+from bidsift.streaming.commits import commit_batch, commit_compaction, committed_through, read_part, run_to_end
 
 S, L, D, B = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType()
 
@@ -63,6 +64,33 @@ PARTS = {
 }
 
 
+# How each part merges: its key columns, then (value column, merge function) pairs.
+MERGES = {
+    "per_category": (["bid_id", "item_category"], [("rows", F.sum)]),
+    "per_bid": (
+        ["bid_id"],
+        [("min_price", F.min), ("has_l1", F.max), ("l1_price", F.min), ("l2_price", F.min),
+         ("first_winner", F.min), ("malformed", F.sum)],
+    ),
+    "per_name": (["bid_id", "vendor_name"], [("rows", F.sum)]),
+    "per_winner_price": (["bid_id", "winner_price", "nonpositive"], [("rows", F.sum)]),
+}
+
+
+def compact_summary_state(spark: SparkSession, table: str) -> str | None:
+    """Fold every committed batch's partials into one compaction, merged per key."""
+    covered = committed_through(spark, table)
+    if covered < 0:
+        return None
+    merged = {}
+    for name, schema in PARTS.items():
+        keys, values = MERGES[name]
+        part = read_part(spark, table, name, schema)
+        agg = part.groupBy(*keys).agg(*[fn(c).cast(schema[c].dataType).alias(c) for c, fn in values])
+        merged[name] = agg.select(*schema.fieldNames()).withColumn("batch_id", F.lit(covered).cast("long"))
+    return commit_compaction(spark, table, covered, merged)
+
+
 def current_summary(spark: SparkSession, table: str) -> DataFrame:
     """The summary over every committed batch."""
     parts = {name: read_part(spark, table, name, schema).drop("batch_id") for name, schema in PARTS.items()}

@@ -18,7 +18,7 @@ from bidsift.operators import merge
 from bidsift.operators.extract import parse_result_pages
 from bidsift.schemas import RESULT_PAGES
 from bidsift.sources.pages import latest_fetches
-from bidsift.streaming.commits import commit_batch, read_part, run_to_end
+from bidsift.streaming.commits import commit_batch, commit_compaction, committed_through, read_part, run_to_end
 
 FETCHES = T.StructType([T.StructField("url", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType())])
 ROWS = T.StructType(
@@ -62,14 +62,27 @@ def _batch_handler(table: str):
     return handle
 
 
-def current_rows(spark: SparkSession, table: str) -> DataFrame:
-    """Per url, the rows of its latest fetch over all committed batches."""
+def _current(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
     fetches = read_part(spark, table, "fetches", FETCHES)
     winner = fetches.groupBy("url").agg(F.max(F.struct("fetched_at", "batch_id")).alias("w")).select(
         "url", F.col("w.fetched_at").alias("fetched_at"), F.col("w.batch_id").alias("batch_id")
     )
     rows = read_part(spark, table, "rows", ROWS)
-    return rows.join(winner, ["url", "fetched_at", "batch_id"], "left_semi").select(*OUTPUT_COLUMNS)
+    return winner, rows.join(winner, ["url", "fetched_at", "batch_id"], "left_semi")
+
+
+def current_rows(spark: SparkSession, table: str) -> DataFrame:
+    """Per url, the rows of its latest fetch over all committed batches."""
+    return _current(spark, table)[1].select(*OUTPUT_COLUMNS)
+
+
+def compact_result_page_table(spark: SparkSession, table: str) -> str | None:
+    """Fold every committed batch into one compaction: latest fetches and their rows only."""
+    covered = committed_through(spark, table)
+    if covered < 0:
+        return None
+    winner, rows = _current(spark, table)
+    return commit_compaction(spark, table, covered, {"fetches": winner, "rows": rows})
 
 
 def run_result_page_stream(
