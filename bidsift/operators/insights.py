@@ -203,20 +203,31 @@ def insights_summary(cleaned: DataFrame) -> DataFrame:
 # records computed this way equals insights_summary(clean_pipeline(records))
 # without the per-row join-back, and the streaming summary reuses it as is.
 
-def _row_level(records: DataFrame) -> DataFrame:
-    return (
+def summary_inputs(records: DataFrame) -> DataFrame:
+    """Raw records reduced to the cleaned columns the summary needs, one row per record."""
+    rows = (
         records.transform(cleaning.clean_vendor_names)
         .transform(cleaning.clean_prices)
         .transform(cleaning.fill_missing)
     )
-
-
-def batch_partials(records: DataFrame) -> dict[str, DataFrame]:
-    """The four partial aggregates of one batch of raw records."""
-    rows = _row_level(records)
     nonpositive = F.lit(False)
     for c in ("bid_value", "winner_price", "vendor_price"):
         nonpositive = nonpositive | F.coalesce(F.col(c) <= 0, F.lit(False))
+    return rows.select(
+        "bid_id",
+        "item_category",
+        "vendor_name",
+        "vendor_rank",
+        "vendor_price",
+        "winner_name",
+        "winner_price",
+        "row_pos",
+        nonpositive.alias("nonpositive"),
+    )
+
+
+def partials_of_inputs(rows: DataFrame) -> dict[str, DataFrame]:
+    """The four partial aggregates over ``summary_inputs`` rows."""
     count = F.count(F.lit(1)).alias("rows")
     return {
         "per_category": rows.groupBy("bid_id", "item_category").agg(count),
@@ -229,10 +240,15 @@ def batch_partials(records: DataFrame) -> dict[str, DataFrame]:
             F.count_if(F.col("vendor_price").isNull()).alias("malformed"),
         ),
         "per_name": rows.groupBy("bid_id", "vendor_name").agg(count),
-        "per_winner_price": rows.groupBy("bid_id", "winner_price", nonpositive.alias("nonpositive")).agg(count),
+        "per_winner_price": rows.groupBy("bid_id", "winner_price", "nonpositive").agg(count),
     }
 
 
+def batch_partials(records: DataFrame) -> dict[str, DataFrame]:
+    """The four partial aggregates of one batch of raw records."""
+    return partials_of_inputs(summary_inputs(records))
+
+
 def summary_from_partials(
     per_category: DataFrame, per_bid: DataFrame, per_name: DataFrame, per_winner_price: DataFrame
 ) -> DataFrame:

@@ -58,6 +58,21 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def summarize_records(spark: SparkSession, records: DataFrame, work: str) -> DataFrame:
+    """The ten-field summary of raw records, with its inputs and partials written once.
+
+    The cleaned summary inputs are written first (one pass of the row-level
+    rules), then the four small partial aggregates; the summary reads those, so
+    no branch repeats the row-level work.
+    """
+    inputs = materialize(spark, insights.summary_inputs(records), f"{work}/summary_inputs")
+    parts = {
+        name: materialize(spark, df, f"{work}/summary_partials/{name}")
+        for name, df in insights.partials_of_inputs(inputs).items()
+    }
+    return insights.summary_from_partials(**parts)
+
+
 def parse_pages_once(spark: SparkSession, result_pages: DataFrame, work: str) -> DataFrame:
     """Parse result pages into a written table of buyer tokens and tables."""
     return materialize(spark, extract.parse_result_pages(result_pages), f"{work}/parsed_result_pages")

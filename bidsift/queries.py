@@ -186,9 +186,8 @@ def insights_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     Written as one JSON object; the returned row is read from the written summary.
     """
     out = jobs.new_run_folder(spark)
-    summary = jobs.materialize(
-        spark, insights.insights_summary_of_records(records(spark, tables_dir)), f"{out}/summary"
-    )
+    summary = jobs.summarize_records(spark, records(spark, tables_dir), out)
+    summary = jobs.materialize(spark, summary, f"{out}/summary")
     sinks.write_summary(summary, f"{out}/insights_summary_json")
     return summary
 
