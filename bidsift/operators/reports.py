@@ -269,3 +269,35 @@ def approx_repeat_winners(cleaned: DataFrame, k: int = insights.TOP_K) -> DataFr
     """Approximate top winners by estimated wins, ties by name."""
     ranked = insights.top_k(approx_winner_counts(cleaned), [F.desc("wins"), F.asc("name")], k)
     return ranked.select("position", "name", "wins")
+
+
+def buyer_winner_concentration(cleaned: DataFrame) -> DataFrame:
+    """Per buyer (ministry, organisation): bids with a winner, distinct winners, the leading winner and its share.
+
+    Each bid's buyer and winner come from its smallest-row_pos row.  The leading
+    winner has the most wins at that buyer, ties going to the name in binary
+    order; ``top_share`` is its wins over the buyer's bids with a winner.
+    """
+    first = cleaned.groupBy("bid_id").agg(
+        F.min_by(F.struct("ministry", "organisation", "winner_name"), F.col("row_pos")).alias("f")
+    )
+    wins = (
+        first.select("f.*")
+        .where(F.col("winner_name").isNotNull())
+        .groupBy("ministry", "organisation", "winner_name")
+        .agg(F.count(F.lit(1)).alias("wins"))
+    )
+    per_buyer = wins.groupBy("ministry", "organisation").agg(
+        F.sum("wins").cast("bigint").alias("bids"),
+        F.count(F.lit(1)).alias("winners"),
+        F.min(F.struct((-F.col("wins")).alias("neg_wins"), F.col("winner_name").alias("name"))).alias("top"),
+    )
+    return per_buyer.select(
+        "ministry",
+        "organisation",
+        "bids",
+        "winners",
+        F.col("top.name").alias("top_winner"),
+        (-F.col("top.neg_wins")).alias("top_wins"),
+        ((-F.col("top.neg_wins")) / F.col("bids")).alias("top_share"),
+    )

@@ -212,6 +212,10 @@ def vendor_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vendor_participation(cleaned_records(spark, tables_dir))
 
 
+def buyer_winner_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.buyer_winner_concentration(cleaned_records(spark, tables_dir))
+
+
 def ministry_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ministry_competition(records(spark, tables_dir))
 
@@ -683,6 +687,22 @@ SELECT regexp_replace(t, '[0-9]+', '9', 'g') AS pattern, count(*)::BIGINT AS row
 FROM t WHERE t <> '' AND {_t.sql_end_date('t')} IS NULL GROUP BY 1
 """
 
+BUYER_WINNER_CONCENTRATION_SQL = _WITH_CLEANED + """,
+f AS (SELECT bid_id, first(ministry ORDER BY row_pos) AS ministry,
+        first(organisation ORDER BY row_pos) AS organisation,
+        first(winner_name ORDER BY row_pos) AS winner_name
+      FROM cleaned GROUP BY bid_id),
+w AS (SELECT ministry, organisation, winner_name, count(*) AS wins
+      FROM f WHERE winner_name IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY ministry, organisation ORDER BY wins DESC, winner_name) AS rk,
+        sum(wins) OVER (PARTITION BY ministry, organisation) AS bids,
+        count(*) OVER (PARTITION BY ministry, organisation) AS winners
+      FROM w)
+SELECT ministry, organisation, bids::BIGINT AS bids, winners::BIGINT AS winners, winner_name AS top_winner,
+  wins::BIGINT AS top_wins, wins::DOUBLE / bids AS top_share
+FROM r WHERE rk = 1
+"""
+
 READ_LISTING_PAGES_SQL = "SELECT url, page_num, fetched_at, html FROM listing_pages"
 
 READ_RESULT_PAGES_SQL = """
