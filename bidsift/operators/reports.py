@@ -153,8 +153,8 @@ def validate_stored_winners(records: DataFrame) -> DataFrame:
     per_bid = joined.groupBy("bid_id").agg(
         F.sum("n").cast("bigint").alias("rows_checked"),
         F.sum(F.when(differs, F.col("n")).otherwise(0)).cast("bigint").alias("mismatched_rows"),
-        F.first("_w.name").alias("expected_name"),
-        F.first("_w.price").alias("expected_price"),
+        F.min("_w.name").alias("expected_name"),
+        F.min("_w.price").alias("expected_price"),
     )
     return per_bid.where(F.col("mismatched_rows") > 0)
 
