@@ -301,3 +301,34 @@ def buyer_winner_concentration(cleaned: DataFrame) -> DataFrame:
         (-F.col("top.neg_wins")).alias("top_wins"),
         ((-F.col("top.neg_wins")) / F.col("bids")).alias("top_share"),
     )
+
+
+# Rank accuracy of the premium quantiles: at most 1/10000 of a category's bids off.
+PREMIUM_ACCURACY = 10_000
+
+
+def award_premium_by_category(cleaned: DataFrame, accuracy: int = PREMIUM_ACCURACY) -> DataFrame:
+    """Per item category: how far winning prices sit above the bid's lowest offer.
+
+    Per bid (its smallest-row_pos row gives category and winner price; the lowest
+    cleaned vendor price is over all rows), the premium is winner price over the
+    lowest price minus one, for bids where both exist and the lowest is
+    positive.  Reports bids, the median and 90th-percentile premium
+    (``percentile_approx``, bounded memory per category) and the share of bids
+    whose winner exceeds the lowest offer by more than the 0.01 tolerance.
+    """
+    per_bid = cleaned.groupBy("bid_id").agg(
+        F.min_by(F.struct("item_category", "winner_price"), F.col("row_pos")).alias("f"),
+        F.min("vendor_price").alias("lowest"),
+    )
+    bids = per_bid.select(
+        F.col("f.item_category").alias("category"), F.col("f.winner_price").alias("winner_price"), "lowest"
+    ).where(F.col("winner_price").isNotNull() & (F.col("lowest") > 0) & F.col("category").isNotNull())
+    premium = F.col("winner_price") / F.col("lowest") - F.lit(1.0)
+    above = F.col("winner_price") > F.col("lowest") + F.lit(flags.PRICE_TOLERANCE)
+    return bids.groupBy("category").agg(
+        F.count(F.lit(1)).alias("bids"),
+        F.percentile_approx(premium, 0.5, accuracy).alias("median_premium"),
+        F.percentile_approx(premium, 0.9, accuracy).alias("p90_premium"),
+        (F.count_if(above) / F.count(F.lit(1))).alias("share_above_lowest"),
+    )

@@ -212,6 +212,10 @@ def vendor_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.vendor_participation(cleaned_records(spark, tables_dir))
 
 
+def award_premium_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.award_premium_by_category(cleaned_records(spark, tables_dir))
+
+
 def buyer_winner_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.buyer_winner_concentration(cleaned_records(spark, tables_dir))
 

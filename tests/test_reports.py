@@ -113,3 +113,28 @@ def test_buyer_directory_counts_every_page(spark, odd):
     directory = queries.buyer_directory(spark, odd)
     pages = queries.read_result_pages(spark, odd).count()
     assert directory.agg({"pages": "sum"}).first()[0] == pages
+
+
+def test_award_premium_by_category(spark, odd, cleaned_pdf):
+    import numpy as np
+
+    got = {r.category: r for r in queries.award_premium_by_category(spark, odd).collect()}
+    ordered = cleaned_pdf.sort_values("row_pos")
+    first = ordered.groupby("bid_id").head(1).set_index("bid_id")
+    lowest = cleaned_pdf.groupby("bid_id").vendor_price.min()
+    bids = first.join(lowest.rename("lowest"))
+    bids = bids[bids.winner_price.notna() & (bids.lowest > 0) & bids.item_category.notna()]
+    assert set(got) == set(bids.item_category)
+    for category, group in bids.groupby("item_category"):
+        premium = np.sort((group.winner_price / group.lowest - 1.0).to_numpy())
+        row = got[category]
+        assert row.bids == len(group)
+        n = len(premium)
+        tolerance = max(1.0, n / 10_000)
+        for q, value in ((0.5, row.median_premium), (0.9, row.p90_premium)):
+            below = int(np.searchsorted(premium, value, side="left"))
+            upto = int(np.searchsorted(premium, value, side="right"))
+            assert upto > below
+            assert below - tolerance <= q * n <= upto + tolerance
+        share = float((group.winner_price > group.lowest + 0.01).mean())
+        assert abs(row.share_above_lowest - share) < 1e-12
