@@ -51,7 +51,8 @@ def attach_bid_context(
     ``_group_rows``: rows sharing the bid and vendor name (nulls equal);
     ``_bid_min_price``: the bid's lowest vendor_price; ``_bid_has_l1``: whether
     any row of the bid is ranked exactly L1.  Facts are aggregated per
-    (bid, name) first, so one shuffle of pre-aggregated rows serves all three.
+    (bid, name) with map-side combining, rolled up per bid from that small
+    result, and joined back to the rows once, on (bid, name).
     """
     facts: dict[str, tuple[Column, Column]] = {}
     if price_floor:

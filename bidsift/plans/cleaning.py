@@ -13,8 +13,9 @@ def clean_pipeline(records: DataFrame) -> DataFrame:
     """Clean vendor records and flag duplicate vendors and anomalous bids.
 
     One output row per input row, repeats kept.  The row-level rewrites run in
-    one projection; all three bid-level facts come from a single pre-aggregated
-    shuffle (see ``flags.attach_bid_context``) joined back to the rows.
+    one projection; the bid-level facts come from pre-aggregated per-(bid, name)
+    and per-bid results (see ``flags.attach_bid_context``), joined back to the
+    rows in one shuffled join.
     Columns are returned in export order; extra input columns follow.
     """
     df = (
