@@ -14,8 +14,9 @@ A task keeps only the pieces still waiting for a window (about
 
 from __future__ import annotations
 
-import os
+import re
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -26,39 +27,84 @@ from pyspark.sql import functions as F
 
 WINDOW = 4096
 WAITING_TOKENS = 1 << 21
-CACHED_WORDS = 400_000
-TEXT_CHUNK = 4_000_000  # characters encoded at a time
+CACHED_WORDS = 800_000
+PLACED_ROWS = 10_000  # rows handed to Spark at a time
 ID_BYTES = 4
 
+LATIN_WORD = re.compile("([a-zß-öø-ɏ]+)([.,!?;:]*)")
+UNUSUAL = re.compile("[^\x00-įı-ɏ‐-‧€]")  # outside these, lower-casing may depend on neighbours
+
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 PIECE_FIELDS = [part.split()[0] for part in PIECES.split(", ")]
 
 
-class WordEncoder:
-    """Encodes texts word by word with a tokenizer that never joins words across a space.
+class LetterBytes(dict):
+    """Translation table from letters to the characters that stand for their UTF-8 bytes."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        from tokenizers.pre_tokenizers import ByteLevel
+
+        self.byte_level = ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = mapped = "".join(part for part, _ in self.byte_level.pre_tokenize_str(chr(code)))
+        return mapped
 
-    The ids of each word come from the tokenizer itself and are remembered, since
-    a corpus repeats most of its words.  Ids are kept as little-endian 32-bit bytes.
+
+class WordIds(dict):
+    """The ids of each word as little-endian 32-bit bytes, found on first use.
+
+    A lower-case Latin word is one unit to the tokenizer, so it goes straight to
+    its merges, and punctuation after it is looked up on its own.  Any other word
+    takes the tokenizer's whole path.
     """
 
     def __init__(self, tokenizer_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        super().__init__()
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.merges = self.tokenizer.model
+        self.letters = LetterBytes()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in encoding.ids)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+    def __missing__(self, word: str) -> bytes:
+        latin = LATIN_WORD.fullmatch(word)
+        if latin and latin[2]:
+            ids = self[latin[1]] + self[latin[2]]
+        elif latin:
+            ids = array("I", [token.id for token in self.merges.tokenize(word.translate(self.letters))]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+
+class WordEncoder:
+    """Encodes texts word by word with a lower-casing tokenizer that never joins words across a space."""
+
+    def __init__(self, tokenizer_file: str):
+        self.ids = WordIds(tokenizer_file)
+
+    def encode(self, text: str) -> bytes:
+        if len(self.ids) > CACHED_WORDS:
+            self.ids.clear()
+        if not UNUSUAL.search(text):
+            text = text.lower()
+        return b"".join(map(self.ids.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+_encoders: dict[str, WordEncoder] = {}
+
+
+def encoder_for(tokenizer_file: str) -> WordEncoder:
+    """The encoder of ``tokenizer_file``, kept for the tasks that share a Python process."""
+    if tokenizer_file not in _encoders:
+        _encoders[tokenizer_file] = WordEncoder(tokenizer_file)
+    return _encoders[tokenizer_file]
 
 
 def fill_window(lengths: dict[int, int], capacity: int) -> dict[int, int]:
@@ -161,18 +207,6 @@ class Packer:
         self.sequence += 1
 
 
-def text_chunks(texts: list[str], limit: int = TEXT_CHUNK) -> Iterator[tuple[int, int]]:
-    """Index ranges over ``texts`` of about ``limit`` characters each."""
-    start = size = 0
-    for at, text in enumerate(texts):
-        if size and size + len(text) > limit:
-            yield start, at
-            start, size = at, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
-
-
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = WINDOW) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) and pack every token into sequences of ``window`` tokens.
 
@@ -185,24 +219,23 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = encoder_for(tokenizer_file)
         packer = Packer(TaskContext.get().partitionId() << 40, window)
         for batch in batches:
-            doc_ids, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for low, high in text_chunks(texts):
-                for doc_id, ids in zip(doc_ids[low:high], encoder.encode(texts[low:high])):
-                    packer.add(doc_id, ids + end)
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                packer.add(doc_id, encoder.encode(text.as_py()) + end)
                 if packer.tokens > WAITING_TOKENS:
                     packer.fill()
-                yield from placed(packer)
+                if len(packer.rows) >= PLACED_ROWS:
+                    yield placed(packer)
         packer.finish()
-        yield from placed(packer)
+        yield placed(packer)
 
-    def placed(packer: Packer) -> Iterator[pa.RecordBatch]:
-        if packer.rows:
-            columns = [pa.array(values, pa.int64()) for values in zip(*packer.rows)]
-            packer.rows = []
-            yield pa.RecordBatch.from_arrays(columns, names=PIECE_FIELDS)
+    def placed(packer: Packer) -> pa.RecordBatch:
+        columns = zip(*packer.rows) if packer.rows else [[] for _ in PIECE_FIELDS]
+        batch = pa.RecordBatch.from_arrays([pa.array(values, pa.int64()) for values in columns], names=PIECE_FIELDS)
+        packer.rows = []
+        return batch
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInArrow(pack, PIECES)

@@ -12,7 +12,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidsift.llm import packing, piece_encoding, repeated_lines, secret_ledger, steps, toxicity
+from bidsift.llm import (
+    near_duplicates,
+    packing,
+    piece_encoding,
+    repeated_lines,
+    secret_ledger,
+    steps,
+    toxicity,
+)
 
 END_ID = 2
 BASE_KINDS = ("assign", "access", "hex")
@@ -63,6 +71,11 @@ def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return piece_encoding.digest_documents(_table(spark, tables_dir, "documents"), _tokenizer("piece_bpe_32k.model"))
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of similar texts of every document, and whether the document stands for it."""
+    return near_duplicates.duplicate_groups(_table(spark, tables_dir, "documents"))
+
+
 def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier position holds."""
     return repeated_lines.drop_repeated_lines(_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_removed")

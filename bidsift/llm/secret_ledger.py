@@ -16,7 +16,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RULE_VERSION = "2"
@@ -68,36 +68,46 @@ def blob_id(text: Column) -> Column:
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def scan_blobs(versions: DataFrame, ledger: str, text: str = "text") -> DataFrame:
+    """Scan the blobs of ``versions`` that ``ledger`` lacks; return ``blob`` and ``spans`` of all with findings.
+
+    The new ledger rows are appended in one commit.  Two runs that overlap may both
+    scan a blob, which is why its rows are made distinct when they are read.
+    """
+    spark = versions.sparkSession
+    blobs = versions.select(blob_id(F.col(text)).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
+    seen = read_ledger(spark, ledger).select("blob")
+    unseen = blobs.dropDuplicates(["blob"]).join(seen, "blob", "left_anti")
+    unseen.mapInArrow(_scan_batches, LEDGER_SCHEMA).write.mode("append").parquet(ledger)
+    return read_ledger(spark, ledger).filter(F.size("spans") > 0).dropDuplicates(["blob"]).select("blob", "spans")
+
+
 def scan_versions(versions: DataFrame, ledger: str, path: str = "path", text: str = "text") -> DataFrame:
-    """Scan the blobs of ``versions`` that ``ledger`` lacks and return the findings of every row.
+    """Bring ``ledger`` up to date with ``versions`` and return the findings of every row.
 
     ``versions`` has one row per historical version of a path.  Returns ``path``,
     ``blob`` and ``spans``, one row per input row: repeated rows are kept, a null
     path stays null, and null or empty texts have no spans.  An empty table gives
-    an empty result.  Other columns are ignored, whatever their names.  The new
-    ledger rows are appended in one commit; two runs that overlap may both scan a
-    blob, which is why its rows are made distinct when they are read.
+    an empty result, and other columns are ignored, whatever their names.
     """
-    spark = versions.sparkSession
-    rows = versions.select(
-        F.col(path).alias("path"), blob_id(F.col(text)).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("text")
-    )
-    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(ledger)
-    seen = read_ledger(versions, ledger)
-    unseen = rows.select("blob", "text").dropDuplicates(["blob"]).join(seen.select("blob"), "blob", "left_anti")
-    unseen.mapInArrow(_scan_batches, LEDGER_SCHEMA).write.mode("append").parquet(ledger)
-    findings = read_ledger(versions, ledger).filter(F.size("spans") > 0).dropDuplicates(["blob"]).select("blob", "spans")
+    findings = scan_blobs(versions, ledger, text)
+    paths = versions.select(F.col(path).alias("path"), blob_id(F.col(text)).alias("blob"))
     nothing = F.array().cast(SPANS)
-    return (
-        rows.select("path", "blob")
-        .join(findings, "blob", "left")
-        .select("path", "blob", F.coalesce("spans", nothing).alias("spans"))
-    )
+    return paths.join(findings, "blob", "left").select("path", "blob", F.coalesce("spans", nothing).alias("spans"))
+
+
+def mask_secrets(docs: DataFrame, ledger: str) -> DataFrame:
+    """``docs`` with all its columns and rows, with each secret in ``text`` replaced by a mark."""
+    findings = scan_blobs(docs, ledger).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+    joined = docs.join(findings, blob_id(F.col("text")) == F.col("_blob"), "left")
+    masked = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col("_spans")))
+    return joined.select([masked.alias(name) if name == "text" else F.col(f"`{name}`") for name in docs.columns])
 
 
-def read_ledger(versions: DataFrame, ledger: str) -> DataFrame:
+def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """Ledger rows of the current rule version."""
-    stored = versions.sparkSession.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    stored = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
     return stored.filter(F.col("rule_version") == RULE_VERSION)
 
 

@@ -201,6 +201,27 @@ def fit_model(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) ->
     return train(table.column("words").to_pylist(), table.column("toxic").to_pylist())
 
 
+class Scorer:
+    """Scores whole texts, remembering the words seen."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model = model
+        self.known: dict[str, float] = {}
+
+    def score(self, texts: pa.Array) -> np.ndarray:
+        known = self.known
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        worst = np.empty(len(texts))
+        for at, text in enumerate(texts):
+            words = set(words_of(text.as_py()))
+            new = [word for word in words if word not in known]
+            if new:
+                known.update(zip(new, word_logits(new, self.model.gram_logits, self.model.bias).tolist()))
+            worst[at] = max(map(known.__getitem__, words), default=-LIMIT)
+        return self.model.probability(np.clip(worst, -LIMIT, LIMIT))
+
+
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole text of ``docs`` (``doc_id``, ``text``) between 0 and 1.
 
@@ -211,19 +232,21 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = shared.value
-        known: dict[str, float] = {}
+        scorer = Scorer(shared.value)
         for batch in batches:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            worst = np.empty(batch.num_rows)
-            for at, text in enumerate(batch.column("text")):
-                words = set(words_of(text.as_py()))
-                new = [word for word in words if word not in known]
-                if new:
-                    known.update(zip(new, word_logits(new, fitted.gram_logits, fitted.bias).tolist()))
-                worst[at] = max(map(known.__getitem__, words), default=-LIMIT)
-            scores = fitted.probability(np.clip(worst, -LIMIT, LIMIT))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
+            scores = pa.array(scorer.score(batch.column("text")))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], names=["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(score, "doc_id long, score double")
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` with all its columns, without the rows whose ``text`` scores ``threshold`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(shared.value)
+        for batch in batches:
+            yield batch.filter(pa.array(scorer.score(batch.column("text")) < threshold))
+
+    return docs.mapInArrow(clean, docs.schema)
