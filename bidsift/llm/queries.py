@@ -16,10 +16,12 @@ from bidsift.llm import (
     near_duplicates,
     packing,
     piece_encoding,
+    quality_rules,
     repeated_lines,
     secret_ledger,
     steps,
     toxicity,
+    vector_search,
 )
 
 END_ID = 2
@@ -84,3 +86,15 @@ def passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as token pieces placed in sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), END_ID)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all other vectors."""
+    rows = _table(spark, tables_dir, "embeddings")
+    vectors = rows.select("vec_id", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return vector_search.top_k(vectors, vectors.filter("vec_id % 50 = 0"), 5)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document, and whether the base and the risk-controlled rules keep it."""
+    return quality_rules.judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
