@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.llm import (
+    licence_notices,
     near_duplicates,
     packing,
     piece_encoding,
@@ -98,3 +99,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document, and whether the base and the risk-controlled rules keep it."""
     return quality_rules.judge(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def licence_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every licence notice in the documents, by paragraph, with its family."""
+    docs = _table(spark, tables_dir, "documents")
+    return licence_notices.find_licences(docs, licence_notices.fit_model(docs))
