@@ -119,7 +119,7 @@ def risk_controlled_cutoffs(measures: DataFrame, labels: DataFrame) -> DataFrame
     held = measures.join(good, "doc_id").groupBy("stratum").agg(F.count("*").alias("n"), *counts)
     held = save_step(held, "cutoff-counts")
     chance = RISK / len(SHARES)
-    tests = F.lit(held.count() * len(SHARES) * len(CUTOFFS))
+    tests = max(held.count(), 1) * len(SHARES) * len(CUTOFFS)
     rejected = F.array(*[
         F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), F.col(f"{rule}_{at}").alias("hits"))
         for rule in SHARES for at, cutoff in enumerate(CUTOFFS)

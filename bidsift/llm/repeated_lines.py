@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from bidsift.llm.steps import save_step
 
 LEAST_WORDS = 50
-CUT = r"(?<=\n)|(?<=[.!?]\s)|(?<=\s)(?=\p{Lu})"
+CUT = r"(?<=\s)(?:(?=\p{Lu})|(?<=\n)|(?<=[.!?]\s))"
 BLANKS = " \t\r\n"
 KEY = ["doc_id", "content"]
 
@@ -30,13 +30,14 @@ def _lines(text: Column) -> Column:
     return F.split(text, CUT)
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(BLANKS))
+def _trimmed(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.btrim(line, F.lit(BLANKS)))
 
 
-def _words(line: Column) -> Column:
-    trimmed = _trimmed(line)
-    return F.when(trimmed == "", 0).otherwise(F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "))) + 1)
+def _words(trimmed: Column) -> Column:
+    """Words of a trimmed line: one more than its spaces."""
+    spaces = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" ")))
+    return F.when(trimmed == "", 0).otherwise(spaces + 1)
 
 
 def _total(numbers: Column) -> Column:
@@ -46,7 +47,7 @@ def _total(numbers: Column) -> Column:
 def line_hashes(docs: DataFrame) -> DataFrame:
     """One row per distinct document: the hash and the word count of each of its lines."""
     lines = F.transform(
-        _lines(F.col("text")), lambda line: F.struct(F.xxhash64(F.lower(_trimmed(line))).alias("hash"), _words(line).alias("words"))
+        _trimmed(_lines(F.col("text"))), lambda line: F.struct(F.xxhash64(line).alias("hash"), _words(line).alias("words"))
     )
     rows = docs.filter("doc_id is not null and text <> ''").select("doc_id", F.xxhash64("text").alias("content"), lines.alias("lines"))
     return rows.dropDuplicates(KEY).select(*KEY, F.col("lines.hash").alias("hashes"), F.col("lines.words").alias("words"))
@@ -100,14 +101,14 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     # Both documents from the first line they have in common on this alignment.
     skip, source_skip = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     length = F.least(F.size("hashes") - skip, F.size("source_hashes") - source_skip)
-    pairs = F.zip_with(
-        F.slice("hashes", skip + 1, length), F.slice("source_hashes", source_skip + 1, length), lambda a, b: a == b
-    )
+    breaks = F.when(length > 0, F.filter(
+        F.sequence(F.lit(0), length - 1), lambda at: F.get("hashes", skip + at) != F.get("source_hashes", source_skip + at)
+    ))
     extended = (
         aligned.join(hashes, KEY)
         .join(sources, ["source_id", "source_content"])
-        .select(*KEY, "words", skip.alias("skip"), pairs.alias("same"))
-        .select(*KEY, "words", "skip", F.explode(_true_runs(F.col("same"))).alias("run"))
+        .select(*KEY, "words", skip.alias("skip"), length.alias("length"), breaks.alias("breaks"))
+        .select(*KEY, "words", "skip", F.explode(_runs_between(F.col("breaks"), F.col("length"))).alias("run"))
         .select(*KEY, "words", (F.col("skip") + F.col("run.first")).alias("first"), (F.col("skip") + F.col("run.last")).alias("last"))
         # Half the length is enough here: neighbouring runs may have different sources.
         .withColumn("n_words", _total(F.slice("words", F.col("first") + 1, F.col("last") - F.col("first") + 1)))
@@ -126,15 +127,11 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     return islands.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
-def _true_runs(same: Column) -> Column:
-    """First and last index of each run of true values, from the places of the false ones."""
-    size = F.size(same)
-    breaks = F.filter(
-        F.transform(same, lambda value, at: F.when(~value, at)), lambda at: at.isNotNull()
-    )
+def _runs_between(breaks: Column, length: Column) -> Column:
+    """First and last index of each run of equal lines, given the places where the lines differ."""
     bounds = F.zip_with(
         F.concat(F.array(F.lit(-1)), breaks),
-        F.concat(breaks, F.array(size)),
+        F.concat(breaks, F.array(length)),
         lambda before, after: F.struct((before + 1).alias("first"), (after - 1).alias("last")),
     )
     return F.filter(bounds, lambda run: run["first"] <= run["last"])
@@ -163,7 +160,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
                 lambda run: F.struct(
                     run["first"].alias("first"),
                     run["last"].alias("last"),
-                    _total(F.transform(F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1), _words)).alias("words"),
+                    _total(F.transform(_trimmed(F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1)), _words)).alias("words"),
                 ),
             ),
             lambda run: run["words"] >= least_words,

@@ -115,6 +115,7 @@ def train(documents: list[list[str]], toxic: list[int], seed: int = 7) -> Toxici
 
     fit = ~kept_out[doc_of]
     in_toxic = labels[doc_of]
+    in_clean = np.bincount(flat[fit & ~in_toxic], minlength=len(vocabulary)) > 0
     carries = fit & in_toxic
     for _ in range(ROUNDS):
         positive = np.bincount(flat[carries], minlength=len(vocabulary)).astype(float)
@@ -139,7 +140,10 @@ def train(documents: list[list[str]], toxic: list[int], seed: int = 7) -> Toxici
             bias -= RATE * bias_pull / np.sqrt(bias_seen)
         logits = np.bincount(owner, (embeddings @ softmax)[bucket], len(vocabulary)) * share + bias
         worst = _worst(logits[flat], sizes)
-        carries = fit & in_toxic & (logits[flat] >= np.minimum(worst[doc_of], np.maximum(worst[doc_of] - 2, 2)))
+        # A word that clean documents use as well cannot be what makes one toxic.
+        suspect = np.where(in_clean[flat] & fit, -LIMIT, logits[flat])
+        top = _worst(suspect, sizes)[doc_of]
+        carries = fit & in_toxic & (suspect > -LIMIT) & (suspect >= np.minimum(top, np.maximum(top - 2, 2)))
 
     gram_logits = (embeddings @ softmax).astype(np.float32)
     slope, intercept = _calibrate(worst[kept_out], labels[kept_out]) if kept_out.any() else (1.0, 0.0)
