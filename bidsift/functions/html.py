@@ -74,6 +74,7 @@ class _TreeBuilder(HTMLParser):
         self.root = Element(None, {}, None)
         self.stack: list[Element] = [self.root]
         self.raw_depth = 0
+        self.after_comment = False
 
     @property
     def current(self) -> Element:
@@ -140,8 +141,22 @@ class _TreeBuilder(HTMLParser):
             self._close_to(tag, SPECIAL)
 
     def handle_data(self, data):
-        if not self.raw_depth and data:
-            self.current.children.append(data)
+        """Text pieces in a row are one node; a comment between them keeps them apart."""
+        if self.raw_depth or not data:
+            return
+        siblings = self.current.children
+        if siblings and isinstance(siblings[-1], str) and not self.after_comment:
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+        self.after_comment = False
+
+    def handle_comment(self, data):
+        self.after_comment = True
+
+    def parse_marked_section(self, i, report=1):
+        """Declarations such as ``<![foo[x]]>`` count as comments up to the next ``>``."""
+        return self.parse_bogus_comment(i, report)
 
 
 def parse(html: str) -> Element:
@@ -157,110 +172,79 @@ def collapse(text: str | None) -> str:
     return " ".join(text.split()) if text else ""
 
 
-# --- selectors -------------------------------------------------------------
-
-
-class Simple:
-    """One compound selector: optional tag, classes, attribute tests."""
-
-    __slots__ = ("tag", "classes", "has_attr", "attr_contains")
-
-    def __init__(self, tag=None, classes=(), has_attr=None, attr_contains=None):
-        self.tag = tag
-        self.classes = tuple(classes)
-        self.has_attr = has_attr
-        self.attr_contains = attr_contains
-
-    def matches(self, el: Element) -> bool:
-        if self.tag and el.tag != self.tag:
-            return False
-        if self.classes and not el.classes.issuperset(self.classes):
-            return False
-        if self.has_attr and self.has_attr not in el.attrs:
-            return False
-        if self.attr_contains:
-            name, needle = self.attr_contains
-            if name not in el.attrs or needle not in el.attrs[name]:
-                return False
-        return True
-
-
-def cls(*names: str) -> Simple:
-    return Simple(classes=names)
-
-
-def _matches_chain(el: Element, chain: list[Simple]) -> bool:
-    """Descendant combinators: the last selector matches ``el``, the rest its ancestors."""
-    if not chain[-1].matches(el):
-        return False
-    need = len(chain) - 2
-    node = el.parent
-    while need >= 0 and node is not None:
-        if node.tag is not None and chain[need].matches(node):
-            need -= 1
-        node = node.parent
-    return need < 0
+# --- listing cards -----------------------------------------------------------
 
+# Classes of the elements around each card field, outermost first, and the tag
+# or class of the element that holds it.
+CARD_FIELDS = {
+    "bid_no": (("bid_no",), "a", None),
+    "items": (("card-body", "col-md-4"), None, "row"),
+    "buyer": (("card-body", "col-md-5"), None, "row"),
+    "end_date": (("col-md-3",), None, "end_date"),
+}
+# Result links contain one of these in their href.
+RESULT_LINK_MARKERS = ("getBidResultView", "getSinglePacketResultView")
 
-def select(scope: Element, chain: list[Simple]) -> list[Element]:
-    return [el for el in scope.elements() if _matches_chain(el, chain)]
 
+def _walk(top: Element, inside: tuple[int, ...]):
+    """Descendants of ``top`` with, per card field, how many of its outer classes enclose them."""
+    waiting = [(top, inside)]
+    while waiting:
+        element, inside = waiting.pop()
+        if element is not top:
+            yield element, inside
+        within = tuple(
+            depth + (depth < len(outer) and outer[depth] in element.classes)
+            for depth, (outer, _, _) in zip(inside, CARD_FIELDS.values())
+        )
+        waiting.extend((child, within) for child in reversed(element.children) if isinstance(child, Element))
 
-def select_one(scope: Element, chain: list[Simple]) -> Element | None:
-    for el in scope.elements():
-        if _matches_chain(el, chain):
-            return el
-    return None
 
+def _card_parts(card: Element, inside: tuple[int, ...]) -> tuple[dict[str, list[Element]], str | None]:
+    """The elements of each card field in document order, and the first result link."""
+    parts: dict[str, list[Element]] = {name: [] for name in CARD_FIELDS}
+    link = None
+    for element, depths in _walk(card, inside):
+        for depth, (name, (outer, tag, own_class)) in zip(depths, CARD_FIELDS.items()):
+            if depth == len(outer) and (element.tag == tag if tag else own_class in element.classes):
+                parts[name].append(element)
+        href = element.attrs.get("href", "") if element.tag == "a" else ""
+        if link is None and any(marker in href for marker in RESULT_LINK_MARKERS):
+            link = href
+    return parts, link
 
-# --- listing cards -----------------------------------------------------------
 
-CARD = [cls("card")]
-BID_NO_LINK = [cls("bid_no"), Simple(tag="a")]
-ITEM_ROWS = [cls("card-body"), cls("col-md-4"), cls("row")]
-BUYER_ROWS = [cls("card-body"), cls("col-md-5"), cls("row")]
-END_DATE = [cls("col-md-3"), cls("end_date")]
-ITEMS_LINK = [Simple(tag="a", has_attr="data-content")]
-# Result links contain one of these in their href.
-RESULT_LINK_MARKERS = ("getBidResultView", "getSinglePacketResultView")
-ITEMS_LABEL = "Items:"
-QUANTITY_LABEL = "Quantity:"
+def _without_label(row: Element, label: str) -> str:
+    return collapse(collapse(row.text()).replace(label, ""))
 
 
-def _result_href(card: Element) -> str | None:
-    for el in card.elements():
-        if el.tag == "a" and "href" in el.attrs:
-            href = el.attrs["href"]
-            if any(m in href for m in RESULT_LINK_MARKERS):
-                return href
-    return None
+def _items(row: Element) -> str:
+    """The full item list of a link's ``data-content``, else the row's own text."""
+    full = (e.attrs["data-content"] for e in row.elements() if e.tag == "a" and "data-content" in e.attrs)
+    text = next(full, None)
+    return _without_label(row, "Items:") if text is None else collapse(text)
 
 
 def listing_cards(html: str, base_url: str) -> list[tuple]:
     """One tuple per ``.card``: (card_pos, bid_id, item_category, buyer_name,
     quantity, bid_value, award_date, result_page_url); missing values are ''."""
-    out = []
-    for pos, card in enumerate(select(parse(html), CARD), start=1):
-        link = select_one(card, BID_NO_LINK)
-        bid_id = collapse(link.text()) if link else ""
-        item_rows = select(card, ITEM_ROWS)
-        items = quantity = ""
-        if item_rows:
-            tagged = select_one(item_rows[0], ITEMS_LINK)
-            if tagged is not None:
-                items = collapse(tagged.attrs["data-content"])
-            else:
-                items = collapse(collapse(item_rows[0].text()).replace(ITEMS_LABEL, ""))
-        if len(item_rows) > 1:
-            quantity = collapse(collapse(item_rows[1].text()).replace(QUANTITY_LABEL, ""))
-        buyer_rows = select(card, BUYER_ROWS)
-        buyer = collapse(buyer_rows[1].text(" ")) if len(buyer_rows) > 1 else ""
-        end = select_one(card, END_DATE)
-        award_date = collapse(end.text()) if end else ""
-        href = _result_href(card)
-        url = base_url + href if href is not None else ""
-        out.append((pos, bid_id, items, buyer, quantity, "", award_date, url))
-    return out
+    cards = []
+    for element, inside in _walk(parse(html), (0,) * len(CARD_FIELDS)):
+        if "card" in element.classes:
+            parts, link = _card_parts(element, inside)
+            first = {name: collapse(found[0].text()) if found else "" for name, found in parts.items()}
+            rows, buyers = parts["items"], parts["buyer"]
+            cards.append((
+                len(cards) + 1,
+                first["bid_no"],
+                _items(rows[0]) if rows else "",
+                collapse(buyers[1].text(" ")) if len(buyers) > 1 else "",
+                _without_label(rows[1], "Quantity:") if len(rows) > 1 else "",
+                "",
+                first["end_date"],
+                "" if link is None else base_url + link,
+            ))
+    return cards
 
 
 # --- result pages ---------------------------------------------------------------
@@ -270,32 +254,41 @@ BUYER_HEADING = "Buyer Details"
 BUYER_SECTION_MARKERS = ("Name:", "Ministry:")
 
 
-def _buyer_tokens(root: Element) -> list[str]:
-    heading_parent = None
-    for node in _strings_with_parent(root):
-        text, parent = node
-        if BUYER_HEADING in text:
-            heading_parent = parent
-            break
-    container = heading_parent
-    while container is not None and container.tag not in ("body", "html", None):
-        content = container.text()
-        if all(m in content for m in BUYER_SECTION_MARKERS):
-            break
-        container = container.parent
-    if container is None or container.tag in ("body", "html", None):
-        return []
-    return [s.strip() for s in container.strings() if s.strip()]
+class PageText:
+    """The joined text of a page and the stretch of it that each node covers."""
 
+    def __init__(self, root: Element):
+        self.nodes: list[tuple[int, int]] = []
+        self.elements: list[tuple[str | None, int, int]] = []  # as they close: inner ones first
+        pieces, at, waiting = [], 0, [root]
+        while waiting:
+            node = waiting.pop()
+            if isinstance(node, str):
+                pieces.append(node)
+                self.nodes.append((at, at + len(node)))
+                at += len(node)
+            elif isinstance(node, tuple):
+                self.elements.append((*node, at))
+            else:
+                waiting.append((node.tag, at))
+                waiting.extend(reversed(node.children))
+        self.text = "".join(pieces)
 
-def _strings_with_parent(root: Element):
-    stack: list[tuple[Element | str, Element]] = [(c, root) for c in reversed(root.children)]
-    while stack:
-        node, parent = stack.pop()
-        if isinstance(node, str):
-            yield node, parent
-        else:
-            stack.extend((c, node) for c in reversed(node.children))
+
+def _buyer_tokens(root: Element) -> list[str]:
+    """Text nodes of the smallest element, below the body, around the heading and both markers."""
+    page = PageText(root)
+    headed = [(a, b) for a, b in page.nodes if page.text.find(BUYER_HEADING, a, b) >= 0]
+    if not headed:
+        return []
+    first, last = headed[0]
+    around = [(tag, a, b) for tag, a, b in page.elements if a <= first and last <= b]
+    outside = next(i for i, (tag, _, _) in enumerate(around) if tag in ("body", "html", None))
+    for _, start, end in around[:outside]:
+        if all(page.text.find(marker, start, end) >= 0 for marker in BUYER_SECTION_MARKERS):
+            tokens = (page.text[a:b].strip() for a, b in page.nodes if start <= a and b <= end)
+            return [token for token in tokens if token]
+    return []
 
 
 def _cells(row: Element) -> list[Element]:

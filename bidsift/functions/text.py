@@ -28,9 +28,13 @@ EXTRACTION_PRICE_TOKENS = ["₹", ",", "INR", "Rs", "Rs.", "Cr."]
 # Currency and unit tokens removed by record cleaning, in this order.
 CLEANING_PRICE_TOKENS = ["₹", ",", "Rs.", "Rs", "Cr.", "Cr", "INR"]
 
-# Bid end-date forms, tried in this order: day-first 12-hour clock, ISO date-time,
-# ISO date, day-first slashed date.  Day and month may have one or two digits.
-DATE_FORMATS = ["d-M-yyyy h:mm a", "yyyy-M-d HH:mm:ss", "yyyy-M-d", "d/M/yyyy"]
+# Bid end-date forms, tried in this order, and the group that holds each part:
+# day-first 12-hour clock, ISO date with or without time, day-first slashed date.
+DATE_FORMS = [
+    (r"^(\d{1,2})-(\d{1,2})-(\d{4}) (\d{1,2}):(\d{2}) ([AaPp][Mm])$", {"day": 1, "month": 2, "year": 3, "hour": 4, "minute": 5, "half": 6}),
+    (r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: (\d{2}):(\d{2}):(\d{2}))?$", {"year": 1, "month": 2, "day": 3, "hour": 4, "minute": 5, "second": 6}),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", {"day": 1, "month": 2, "year": 3}),
+]
 
 # Cleaned names that mean "no name".
 MISSING_NAMES = ["NAN", "NONE", ""]
@@ -110,14 +114,25 @@ def parse_cleaned_price(c: str | Column) -> Column:
 
 
 def parse_end_date(c: str | Column) -> Column:
-    """Parse end-date text by the first of ``DATE_FORMATS`` that fits the whole text.
+    """Parse end-date text by the first of ``DATE_FORMS`` that fits the whole text.
 
     Impossible dates and other forms give null.  The result is a wall-clock
-    ``timestamp_ntz``; the session zone must be UTC so that no shift applies.
+    ``timestamp_ntz`` built from its parts, so no time zone applies.
     """
     text = strip_ws(c)
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in DATE_FORMATS]
-    return F.coalesce(*parsed).cast("timestamp_ntz")
+    return F.coalesce(*[F.when(text.rlike(form), _wall_clock(text, form, groups)) for form, groups in DATE_FORMS])
+
+
+def _wall_clock(text: Column, form: str, groups: dict[str, int]) -> Column:
+    def part(name: str) -> Column:
+        found = F.regexp_extract(text, form, groups[name]) if name in groups else F.lit("")
+        return F.coalesce(found.try_cast("int"), F.lit(0))
+
+    hour = part("hour")
+    if "half" in groups:
+        afternoon = F.upper(F.regexp_extract(text, form, groups["half"])) == "PM"
+        hour = F.when(hour.between(1, 12), hour % 12 + F.when(afternoon, 12).otherwise(0))
+    return F.try_make_timestamp_ntz(part("year"), part("month"), part("day"), hour, part("minute"), part("second").cast("decimal(16,6)"))
 
 
 def digit_pattern(c: str | Column) -> Column:
@@ -179,7 +194,7 @@ def sql_cleaned_price(c: str) -> str:
     return _sql_decimal(f"regexp_replace({t}, {_sql_str(WS_RUN)}, '', 'g')")
 
 
-# strptime forms equal to DATE_FORMATS, in the same order.
+# strptime forms for the same forms as DATE_FORMS, in the same order.
 SQL_DATE_FORMATS = ["%d-%m-%Y %I:%M %p", "%Y-%m-%d %H:%M:%S", "%Y-%m-%d", "%d/%m/%Y"]
 
 

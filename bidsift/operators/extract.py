@@ -13,6 +13,8 @@ steps shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,6 @@ from pyspark.sql import types as T
 import bidsift
 from bidsift.functions import html as html_tree
 from bidsift.functions import text
-from bidsift.sources.parallelism import spread_small_scan
 
 try:
     from pyspark import cloudpickle
@@ -48,7 +49,6 @@ PARSED_RESULT_PAGES = T.StructType(
         T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("buyer_tokens", T.ArrayType(T.StringType())),
         T.StructField("tables", T.ArrayType(TABLE_TYPE)),
-        T.StructField("parse_error", T.StringType()),
     ]
 )
 
@@ -83,11 +83,7 @@ def _listing_batches(base_url: str):
             pages = batch.column("html").to_pylist()
             cols: list[list] = [[] for _ in range(2 + len(_LISTING_FIELDS))]
             for num, page in zip(nums, pages):
-                try:
-                    cards = html_tree.listing_cards(page or "", base_url)
-                except Exception:
-                    cards = []
-                for card in cards:
+                for card in html_tree.listing_cards(page or "", base_url):
                     cols[0].append(num)
                     for i, value in enumerate(card):
                         cols[i + 1].append(value)
@@ -103,9 +99,7 @@ def extract_listings(pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> Data
 
     Cards without a bid number are kept here; ``select_listings`` drops them.
     """
-    return spread_small_scan(pages.select("page_num", "html")).mapInArrow(
-        _listing_batches(base_url), LISTINGS_OUT
-    )
+    return pages.select("page_num", "html").mapInArrow(_listing_batches(base_url), LISTINGS_OUT)
 
 
 def _parse_result_batches(batches):
@@ -115,27 +109,20 @@ def _parse_result_batches(batches):
             ("fetched_at", pa.timestamp("us")),
             ("buyer_tokens", pa.list_(pa.string())),
             ("tables", pa.list_(_ARROW_TABLE)),
-            ("parse_error", pa.string()),
         ]
     )
     for batch in batches:
-        tokens, tables, errors = [], [], []
+        tokens, tables = [], []
         for page in batch.column("html").to_pylist():
-            try:
-                found, tabs = html_tree.result_page(page or "")
-                error = None
-            except Exception as exc:
-                found, tabs, error = [], [], f"{type(exc).__name__}: {exc}"
+            found, tabs = html_tree.result_page(page or "")
             tokens.append(found)
             tables.append(tabs)
-            errors.append(error)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("url"),
                 batch.column("fetched_at").cast(pa.timestamp("us")),
                 pa.array(tokens, type=pa.list_(pa.string())),
                 pa.array(tables, type=pa.list_(_ARROW_TABLE)),
-                pa.array(errors, type=pa.string()),
             ],
             schema=schema,
         )
@@ -275,11 +262,14 @@ def technical_rows(parsed: DataFrame) -> DataFrame:
     ).drop("_tech_table", "_tech_cols")
 
 
-def financial_rows(parsed: DataFrame) -> DataFrame:
+def financial_rows(
+    parsed: DataFrame, parse_price: Callable[[Column], Column] = text.parse_extracted_price
+) -> DataFrame:
     """Add ``fin`` (array of financial rows) per page.
 
     The first table with a seller header and a price, value, amount or rank
-    header is the financial one; price cells are parsed as extraction does.
+    header is the financial one.  ``parse_price`` reads the price cells; pass
+    ``text.parse_cleaned_price`` to read forms such as 'Rs. 500' too.
     """
     pages = parsed.withColumn("_fin_table", _first_table(F.col("tables"), _is_financial))
     headers = F.col("_fin_table.headers")
@@ -297,7 +287,7 @@ def financial_rows(parsed: DataFrame) -> DataFrame:
         return F.struct(
             pos.alias("row_pos"),
             text.collapse_ws(_cell(cells, c["seller"])).alias("vendor_name"),
-            text.parse_extracted_price(_cell(cells, c["price"])).alias("vendor_price"),
+            parse_price(_cell(cells, c["price"])).alias("vendor_price"),
             text.collapse_ws(_cell(cells, c["rank"])).alias("vendor_rank"),
         )
 
@@ -318,9 +308,11 @@ def technical_evaluation(parsed: DataFrame) -> DataFrame:
     )
 
 
-def financial_evaluation(parsed: DataFrame) -> DataFrame:
+def financial_evaluation(
+    parsed: DataFrame, parse_price: Callable[[Column], Column] = text.parse_extracted_price
+) -> DataFrame:
     """One row per financial evaluation row: seller, parsed price and rank text."""
-    return financial_rows(parsed).select("url", explode_rows("fin")).where(F.col("row_pos").isNotNull())
+    return financial_rows(parsed, parse_price).select("url", explode_rows("fin")).where(F.col("row_pos").isNotNull())
 
 
 # --- buyer section ---------------------------------------------------------------

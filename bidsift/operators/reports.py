@@ -223,52 +223,17 @@ def approx_distinct_bids(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataF
     )
 
 
-# Heavy-hitter counters per summary; estimates are within B / (k + 1) of the truth.
-HEAVY_HITTER_COUNTERS = 1000
-
-
-def _reduce_counters(counts: dict, k: int) -> dict:
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {name: n - cut for name, n in counts.items() if n > cut}
-
-
-def _misra_gries_partition(k: int):
-    def summarize(batches):
-        import pandas as pd
-
-        counts: dict = {}
-        for pdf in batches:
-            for name, n in pdf["name"].value_counts().items():
-                counts[name] = counts.get(name, 0) + int(n)
-            counts = _reduce_counters(counts, k)
-        yield pd.DataFrame(
-            {"name": pd.Series(list(counts.keys()), dtype="object"),
-             "wins": pd.Series(list(counts.values()), dtype="int64")}
-        )
-
-    return summarize
-
-
-def approx_winner_counts(cleaned: DataFrame, k: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Misra-Gries estimates of wins per winner name, from bounded per-partition summaries.
-
-    Each task keeps at most ``k`` counters however many names it sees, so the
-    shuffle carries at most ``k`` rows per partition.  Every estimate
-    undercounts by at most B / (k + 1), B being the number of bids with a
-    winner; names that lose their counter everywhere drop out.
-    """
-    per_bid = cleaned.groupBy("bid_id").agg(F.min_by("winner_name", "row_pos").alias("name"))
-    winners = per_bid.where(F.col("name").isNotNull()).select("name")
-    partial = winners.mapInPandas(_misra_gries_partition(k), "name string, wins long")
-    return partial.groupBy("name").agg(F.sum("wins").alias("wins"))
+# Names that ``approx_top_k`` follows, and how many it is asked for before ranking.
+TRACKED_WINNERS = 10_000
+CANDIDATE_WINNERS = 1000
 
 
 def approx_repeat_winners(cleaned: DataFrame, k: int = insights.TOP_K) -> DataFrame:
     """Approximate top winners by estimated wins, ties by name."""
-    ranked = insights.top_k(approx_winner_counts(cleaned), [F.desc("wins"), F.asc("name")], k)
-    return ranked.select("position", "name", "wins")
+    winners = cleaned.groupBy("bid_id").agg(F.min_by("winner_name", "row_pos").alias("name")).where("name is not null")
+    counted = winners.agg(F.expr(f"approx_top_k(name, {CANDIDATE_WINNERS}, {TRACKED_WINNERS})").alias("top"))
+    wins = counted.select(F.inline("top")).select(F.col("item").alias("name"), F.col("count").alias("wins"))
+    return insights.top_k(wins, [F.desc("wins"), F.asc("name")], k).select("position", "name", "wins")
 
 
 def buyer_winner_concentration(cleaned: DataFrame) -> DataFrame:

@@ -9,8 +9,24 @@ from bidsift.operators import cleaning, flags
 from bidsift.schemas import CLEANED_COLUMNS
 
 
+def clean_rows(records: DataFrame) -> DataFrame:
+    """The rules that need one row only: names, statuses, prices, dates and defaults."""
+    return (
+        records.transform(cleaning.clean_vendor_names)
+        .transform(cleaning.normalize_status)
+        .transform(cleaning.clean_prices)
+        .transform(cleaning.standardize_dates)
+        .transform(cleaning.fill_missing)
+    )
+
+
 def clean_pipeline(records: DataFrame) -> DataFrame:
-    """Clean vendor records and flag duplicate vendors and anomalous bids.
+    """Clean vendor records and flag duplicate vendors and anomalous bids: row rules, then flags."""
+    return flag_rows(clean_rows(records))
+
+
+def flag_rows(df: DataFrame) -> DataFrame:
+    """Flag duplicate vendors and anomalous bids in row-cleaned records.
 
     One output row per input row, repeats kept.  The row-level rewrites run in
     one projection; the bid-level facts come from pre-aggregated per-(bid, name)
@@ -18,13 +34,6 @@ def clean_pipeline(records: DataFrame) -> DataFrame:
     rows in one shuffled join.
     Columns are returned in export order; extra input columns follow.
     """
-    df = (
-        records.transform(cleaning.clean_vendor_names)
-        .transform(cleaning.normalize_status)
-        .transform(cleaning.clean_prices)
-        .transform(cleaning.standardize_dates)
-        .transform(cleaning.fill_missing)
-    )
     cols = set(df.columns)
     has_names = {"bid_id", "vendor_name"} <= cols
     ctx = flags.attach_bid_context(

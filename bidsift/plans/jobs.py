@@ -140,7 +140,7 @@ def process_bids_incremental(
     wanted = pending.select(F.col("result_page_url").alias("url")).where(F.col("url") != "").distinct()
     latest = latest_fetches(result_pages.join(wanted, "url", "left_semi"))
     parsed = parse_pages_once(spark, latest, work)
-    failed = selection.failed_bids(pending, latest, parsed)
+    failed = selection.failed_bids(pending, latest)
     sinks.write_failed_bids(failed, f"{out}/failed_bids_json")
 
     page_rows = merge.result_page_rows(parsed)

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from bidsift.functions import text as _t
 from bidsift.operators import cleaning, extract, flags, insights, merge, reports, selection
 from bidsift.plans import jobs
-from bidsift.plans.cleaning import clean_pipeline
+from bidsift.plans.cleaning import clean_pipeline, clean_rows, flag_rows
 from bidsift.schemas import CLEANED_EXPORT, LISTING_FIELDS, RAW_RECORDS, require_columns
 from bidsift.sources import pages as page_sources
 from bidsift.sources import sinks, store
-from bidsift.sources.parallelism import spread_small_scan
 
 
 def _path(tables_dir: str, table: str) -> str:
@@ -28,8 +27,7 @@ def _path(tables_dir: str, table: str) -> str:
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored raw vendor records, schema checked."""
-    raw = require_columns(spark.read.parquet(_path(tables_dir, "bid_records")), RAW_RECORDS, "bid_records")
-    return spread_small_scan(raw)
+    return require_columns(spark.read.parquet(_path(tables_dir, "bid_records")), RAW_RECORDS, "bid_records")
 
 
 def cleaned_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,9 +64,8 @@ def _keyed(df: DataFrame, *cols: str) -> DataFrame:
 def clean_bid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean and flag the stored records; the cleaned table is written and read back."""
     out = jobs.new_run_folder(spark)
-    cleaned = cleaned_records(spark, tables_dir)
-    cleaned.write.parquet(f"{out}/cleaned")
-    return spark.read.parquet(f"{out}/cleaned")
+    rows = jobs.materialize(spark, _pre_flags(spark, tables_dir), f"{out}/cleaned_rows")
+    return jobs.materialize(spark, flag_rows(rows), f"{out}/cleaned")
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,14 +120,7 @@ def attach_winner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _pre_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records cleaned up to (not including) the flag rules."""
-    return (
-        records(spark, tables_dir)
-        .transform(cleaning.clean_vendor_names)
-        .transform(cleaning.normalize_status)
-        .transform(cleaning.clean_prices)
-        .transform(cleaning.standardize_dates)
-        .transform(cleaning.fill_missing)
-    )
+    return clean_rows(records(spark, tables_dir))
 
 
 def flag_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +155,7 @@ def l1_l2_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeat_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.repeat_winners(cleaned_records(spark, tables_dir))
+    return insights.repeat_winners(_pre_flags(spark, tables_dir))
 
 
 def competitive_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +191,7 @@ def category_competition_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def winner_counts_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.winner_counts(cleaned_records(spark, tables_dir))
+    return insights.winner_counts(_pre_flags(spark, tables_dir))
 
 
 def flagged_bids_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,15 +199,15 @@ def flagged_bids_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vendor_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.vendor_participation(cleaned_records(spark, tables_dir))
+    return reports.vendor_participation(_pre_flags(spark, tables_dir))
 
 
 def award_premium_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.award_premium_by_category(cleaned_records(spark, tables_dir))
+    return reports.award_premium_by_category(_pre_flags(spark, tables_dir))
 
 
 def buyer_winner_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.buyer_winner_concentration(cleaned_records(spark, tables_dir))
+    return reports.buyer_winner_concentration(_pre_flags(spark, tables_dir))
 
 
 def ministry_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,7 +243,7 @@ def approx_distinct_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_repeat_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_repeat_winners(cleaned_records(spark, tables_dir))
+    return reports.approx_repeat_winners(_pre_flags(spark, tables_dir))
 
 
 # --- pages ---------------------------------------------------------------------------
@@ -282,8 +272,9 @@ def pending_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failed_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed pending bids, also written as JSON to a fresh run folder."""
     out = jobs.new_run_folder(spark)
-    pending = pending_bids(spark, tables_dir)
-    failed = selection.failed_bids(pending, result_pages(spark, tables_dir))
+    pending = jobs.materialize(spark, pending_bids(spark, tables_dir), f"{out}/pending_listings")
+    fetches = result_page_fetches(spark, tables_dir)
+    failed = jobs.materialize(spark, selection.failed_bids(pending, fetches), f"{out}/failed_bids")
     sinks.write_failed_bids(failed, f"{out}/failed_bids_json")
     return failed
 
@@ -379,9 +370,9 @@ def read_processed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _seeded_store(spark: SparkSession, tables_dir: str, out: str) -> str:
-    """A new store below ``out`` holding the stored records as its first commit."""
+    """A new store below ``out`` whose first commit points at the stored records."""
     path = f"{out}/store"
-    store.append_processed_records(spark, records(spark, tables_dir), path)
+    store.start_from_table(spark, path, _path(tables_dir, "bid_records"))
     return path
 
 

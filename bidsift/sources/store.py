@@ -21,6 +21,8 @@ from bidsift.schemas import RAW_RECORD_COLUMNS, RAW_RECORDS, require_columns
 COMMIT_PREFIX = "commit="
 REPLACES_MARKER = "_REPLACES_EARLIER"
 STAGING = "_staging"
+CLAIMS = "_claims"
+SOURCE = "_SOURCE"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -56,7 +58,57 @@ def visible_commits(spark: SparkSession, store: str) -> list[str]:
         fs, marker = _fs(spark, f"{path}/{REPLACES_MARKER}")
         if fs.exists(marker):
             start = i
-    return [path for _, path in commits[start:]]
+    return [_rows_of(spark, path) for _, path in commits[start:]]
+
+
+def _rows_of(spark: SparkSession, commit: str) -> str:
+    """Where a commit's rows are: in its own folder, or in the table its ``_SOURCE`` file names."""
+    fs, source = _fs(spark, f"{commit}/{SOURCE}")
+    if not fs.exists(source):
+        return commit
+    stream = fs.open(source)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
+def start_from_table(spark: SparkSession, store: str, table: str) -> str:
+    """Begin a store with the rows of an existing Parquet table, without copying them."""
+    staging = f"{store.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
+    fs, source = _fs(spark, f"{staging}/{SOURCE}")
+    stream = fs.create(source, False)
+    try:
+        stream.writeUTF(table)
+    finally:
+        stream.close()
+    return _commit(spark, store, staging)
+
+
+def _commit(spark: SparkSession, store: str, staging: str) -> str:
+    """Rename ``staging`` to the next free commit number and return the new folder.
+
+    A number is taken by creating its claim file, which fails if the file exists,
+    so runs that overlap never share a number.
+    """
+    store = store.rstrip("/")
+    fs, src = _fs(spark, staging)
+    number = max([n for n, _ in _commits(spark, store)], default=-1) + 1
+    while not fs.createNewFile(_fs(spark, f"{store}/{CLAIMS}/{number:08d}")[1]):
+        number += 1
+    target = f"{store}/{COMMIT_PREFIX}{number:08d}"
+    if not fs.rename(src, _fs(spark, target)[1]):
+        raise RuntimeError(f"could not commit {staging} as {target}")
+    return target
+
+
+def _only_unfinished(spark: SparkSession, store: str) -> bool:
+    """Whether a store folder holds nothing but what stopped runs left before their first commit."""
+    fs, root = _fs(spark, store)
+    if not fs.getFileStatus(root).isDirectory():
+        return False
+    names = {status.getPath().getName() for status in fs.listStatus(root)}
+    return bool(names) and names <= {STAGING, CLAIMS}
 
 
 def empty_records(spark: SparkSession) -> DataFrame:
@@ -76,6 +128,8 @@ def read_processed_records(spark: SparkSession, store: str) -> DataFrame:
     if commits:
         paths = visible_commits(spark, store)
         df = spark.read.parquet(*paths)
+    elif _only_unfinished(spark, store):
+        return empty_records(spark)
     else:
         df = spark.read.parquet(store)
     return require_columns(df, RAW_RECORDS, "processed records")
@@ -100,14 +154,7 @@ def append_processed_records(
     if replace:
         fs, marker = _fs(spark, f"{staging}/{REPLACES_MARKER}")
         fs.create(marker, False).close()
-    existing = _commits(spark, store)
-    number = existing[-1][0] + 1 if existing else 0
-    target = f"{store.rstrip('/')}/{COMMIT_PREFIX}{number:08d}"
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, target)
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not commit {staging} as {target}")
-    return target
+    return _commit(spark, store, staging)
 
 
 def compact_processed_records(spark: SparkSession, store: str, files: int | None = None) -> str:

@@ -107,7 +107,6 @@ def run_to_end(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
-    timeout_s: float | None = None,
 ) -> None:
     """Process everything available now with ``handle`` per micro-batch, then stop."""
     query = (
@@ -116,8 +115,6 @@ def run_to_end(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

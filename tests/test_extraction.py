@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from bidsift.functions import html as html_tree
+from bidsift.functions import text
 from bidsift.operators import extract, merge, selection
 
 BASE = "https://example.org"
@@ -97,7 +98,6 @@ ODD_PAGES = [
 
 def test_odd_pages(spark):
     parsed = extract.parse_result_pages(pages_frame(spark, ODD_PAGES)).cache()
-    assert parsed.where(F.col("parse_error").isNotNull()).count() == 0
     buyers = {r.url: r for r in extract.extract_buyer_details(parsed).collect()}
     assert buyers["bare"].buyer_name == "" and buyers["bare"].ministry == ""
     assert buyers["repeat"].buyer_name == "Second"
@@ -126,7 +126,7 @@ def test_vendor_matching(spark):
     fin = _table(["seller name", "rank"], [["Acme Ltd", "L1"], ["ACME", "L2"], ["Bolt Co", "L3"],
                                             ["Core East", "L4"], ["Core West", "L5"], ["core east", "L6"]])
     parsed = spark.createDataFrame(
-        [("p", dt.datetime(2026, 1, 1), [], [tech, fin], None)], extract.PARSED_RESULT_PAGES)
+        [("p", dt.datetime(2026, 1, 1), [], [tech, fin])], extract.PARSED_RESULT_PAGES)
     merged = sorted(merge.merge_evaluations(parsed).collect(), key=lambda r: r.row_pos)
     assert [(r.vendor_name, r.vendor_rank, r.match_type) for r in merged] == [
         ("Acme", "L2", "exact"), ("Bolt Co Under PMA", "L3", "partial"), ("Core", "L6", "partial"),
@@ -196,15 +196,53 @@ def test_tree_follows_browser_closing_rules():
     assert html_tree.parse("<style>p{}</style><script>var t='<td>';</script><!-- c -->ok").text() == "ok"
 
 
-def test_cap_by_prefix_counts_equals_top_k(spark):
+def test_cap_keeps_the_first_listings(spark):
     pages = spark.createDataFrame(
-        [(p, (CARD + BARE_CARD) * (1 + p % 3)) for p in [1, 2, 3, 5, 8, 13, 21]], "page_num long, html string"
+        [(p, (CARD + BARE_CARD) * (1 + p % 3)) for p in [1, 2, 3, 5, 8, 5000, 21000]], "page_num long, html string"
     )
     cards = extract.extract_listings(pages, BASE).cache()
-    valid = selection.select_listings(cards).count()
-    for n in [1, 2, 5, valid - 1, valid, valid + 3]:
-        small = selection.select_listings(cards, n)
-        large = selection.select_listings(cards, n, top_k_limit=0)
-        key = sorted((r.page_num, r.card_pos) for r in small.collect())
-        assert sorted((r.page_num, r.card_pos) for r in large.collect()) == key
-        assert len(key) == min(n, valid)
+    valid = sorted((r.page_num, r.card_pos) for r in selection.select_listings(cards).collect())
+    reuse = spark.conf.get("spark.sql.exchange.reuse")
+    for n in [1, 2, 5, len(valid) - 1, len(valid), len(valid) + 3]:
+        spark.conf.set("spark.sql.exchange.reuse", str(n % 2 == 0).lower())
+        got = selection.select_listings(cards, n)
+        assert got.columns == cards.columns
+        assert sorted((r.page_num, r.card_pos) for r in got.collect()) == valid[:n]
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+
+
+def test_odd_declarations_and_stray_angle_brackets():
+    card = "<div class=card><p class=bid_no><a>TPB/1</a></p><![foo[x]]></div>"
+    assert [c[1] for c in html_tree.listing_cards(card, BASE)] == ["TPB/1"]
+    page = (
+        "<body><div><h4>Buyer Details</h4><p>Name:</p><p>A < B Ltd</p><p>Ministry:<!-- x -->Steel</p></div>"
+        "<![if y]><table><tr><th>Seller<tr><td>S</table></body>"
+    )
+    tokens, tables = html_tree.result_page(page)
+    assert tokens == ["Buyer Details", "Name:", "A < B Ltd", "Ministry:", "Steel"]
+    assert tables == [{"headers": ["seller"], "rows": [["S"]]}]
+
+
+def test_pages_read_by_hand(spark):
+    """One result page for each rule on tables, columns and vendor matching, with its rows worked out by hand."""
+    def table(*rows):
+        cell = "td"
+        return "<table>" + "".join("<tr>" + "".join(f"<{cell}>{c}</{cell}>" for c in row) + "</tr>" for row in rows) + "</table>"
+
+    technical = table(["Seller Name", "EMD Status", "Status", "Remarks"], ["Acme  Ltd", "paid", "Qualified", "ok"],
+                      ["Bolt Works Under PMA", "paid", "Rejected"], ["", "x", "y"], ["Solo", "x", "z"])
+    financial = table(["Seller Name", "Total Price", "Rank"], ["ACME LTD", "INR 99.50", "L1"], ["Bolt Works", "Rs. 500", "L2"])
+    pages = spark.createDataFrame(
+        [("both", technical + financial), ("money", financial), ("none", "<p>withdrawn</p>")], "url string, html string"
+    ).withColumn("fetched_at", F.lit("2026-01-01").cast("timestamp_ntz"))
+    parsed = extract.parse_result_pages(pages).cache()
+    merged = merge.merge_evaluations(parsed).orderBy("url", "row_pos").collect()
+    assert [(r.url, r.row_pos, r.vendor_name, r.vendor_rank, r.vendor_price, r.status_flag, r.remarks, r.num_bidders) for r in merged] == [
+        ("both", 1, "Acme Ltd", "L1", 99.5, "Qualified", "ok", 4),
+        ("both", 2, "Bolt Works Under PMA", "L2", None, "Rejected", None, 4),
+        ("both", 3, "Solo", None, None, "z", None, 4),
+        ("money", 1, "ACME LTD", "L1", 99.5, None, None, 2),
+        ("money", 2, "Bolt Works", "L2", None, None, None, 2),
+    ]
+    wider = extract.financial_evaluation(parsed.where("url = 'money'"), text.parse_cleaned_price)
+    assert [r.vendor_price for r in wider.orderBy("row_pos").collect()] == [99.5, 500.0]

@@ -40,6 +40,34 @@ def test_commits_append_and_replace(spark, scratch, data_root):
     assert rows_of_spark(store.read_processed_records(spark, path)) == rows_of_spark(second)
 
 
+def test_stop_before_the_first_commit_reads_empty(spark, scratch, data_root):
+    path = os.path.join(scratch, "stopped")
+    queries.records(spark, os.path.join(data_root, "odd")).limit(5).write.parquet(f"{path}/{store.STAGING}/half")
+    assert store.read_processed_records(spark, path).count() == 0
+    store.append_processed_records(spark, queries.records(spark, os.path.join(data_root, "odd")).limit(5), path)
+    assert store.read_processed_records(spark, path).count() == 5
+
+
+def test_overlapping_commits_keep_all_rows(spark, scratch, data_root, monkeypatch):
+    recs = queries.records(spark, os.path.join(data_root, "odd")).limit(10)
+    path = os.path.join(scratch, "overlap")
+    monkeypatch.setattr(store, "_commits", lambda spark, folder: [])  # neither run sees the other's commit
+    for _ in range(3):
+        store.append_processed_records(spark, recs, path)
+    monkeypatch.undo()
+    assert store.read_processed_records(spark, path).count() == 30
+
+
+def test_store_started_from_a_table(spark, scratch, data_root):
+    table = os.path.join(data_root, "odd", "bid_records.parquet")
+    path = os.path.join(scratch, "started")
+    store.start_from_table(spark, path, table)
+    recs = queries.records(spark, os.path.join(data_root, "odd"))
+    assert rows_of_spark(store.read_processed_records(spark, path)) == rows_of_spark(recs)
+    store.append_processed_records(spark, recs.limit(7), path)
+    assert store.read_processed_records(spark, path).count() == recs.count() + 7
+
+
 def _run(spark, tables, store_path, out, **kw):
     return jobs.process_bids_incremental(
         spark,

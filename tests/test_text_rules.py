@@ -108,3 +108,17 @@ DATE_CASES = [
 
 def test_end_dates_are_day_first(spark):
     assert apply(spark, text.parse_end_date, [c[0] for c in DATE_CASES]) == [c[1] for c in DATE_CASES]
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    values = ["31-03-2024 1:30 AM", "005-06-2026 1:00 PM", "05-06-2026 12:12 PM", "5-6-2026 12:05 am", "31-02-2026 1:00 PM",
+              "2026-06-05", "2026-06-05 23:59:01", "5/6/2026", "05-06-2026 13:00 PM", "", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    want = ["2024-03-31 01:30:00", None, "2026-06-05 12:12:00", "2026-06-05 00:05:00", None,
+            "2026-06-05 00:00:00", "2026-06-05 23:59:01", "2026-06-05 00:00:00", None, None, None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    for name in ("UTC", "Europe/London", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", name)
+        got = rows.orderBy("i").select(text.parse_end_date("v").cast("string").alias("d")).collect()
+        assert [r.d for r in got] == want, name
+    spark.conf.set("spark.sql.session.timeZone", zone)
