@@ -59,34 +59,47 @@ def winnow(hashes: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     A line longer than the stretch is a fingerprint itself.  Lines equal to the
     one before them are passed over.
     """
-    order = Window.partitionBy(*KEY).orderBy("at")
     # The leading row of no words stands for the stretch that opens the document.
-    lead = F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).cast("long").alias("hash"), F.lit(0).alias("words")))
-    lines = F.zip_with(F.sequence(F.lit(0), F.size("hashes") - 1), F.arrays_zip("hashes", "words"), lambda at, line: F.struct(
-        at.alias("at"), line["hashes"].alias("hash"), line["words"].alias("words")))
-    rows = (
-        hashes.select(*KEY, F.inline(F.concat(lead, lines)))
-        .withColumn("before", F.lag("hash").over(order))
-        .filter("at = -1 or (words > 0 and not before <=> hash)")
-        .withColumn("end", F.sum("words").over(order))
+    none = F.lit(None).cast("long")
+    lead = _line(F.lit(-1), F.lit(0).cast("long"), F.lit(0), none, none)
+    lines = F.zip_with(
+        F.sequence(F.lit(0), F.size("hashes") - 1),
+        F.arrays_zip("hashes", "words"),
+        lambda at, line: _line(at, line["hashes"], line["words"], F.get("hashes", at - 1), F.get("hashes", at + 1)),
+    )
+    passing = F.filter(lines, lambda line: (line["words"] > 0) & ~line["hash"].eqNullSafe(line["previous"]))
+    rows = hashes.select(*KEY, F.inline(F.concat(F.array(lead), passing))).withColumn(
+        "end", F.sum("words").over(Window.partitionBy(*KEY).orderBy("at"))
     )
     ahead = Window.partitionBy(*KEY).orderBy("end").rangeBetween(1, least_words)
-    rank = F.struct((-F.col("words")).alias("words"), F.col("hash").alias("hash"), F.col("at").alias("at"))
-    itself = F.when(F.col("words") > least_words, F.struct("hash", "at"))
-    chosen = rows.select(*KEY, F.min(rank).over(ahead).alias("least"), itself.alias("itself"))
-    picked = F.array_compact(F.array(F.struct("least.hash", "least.at"), "itself"))
-    return chosen.select(*KEY, F.inline(picked)).filter("hash is not null").distinct()
+    rest = ["hash", "at", "previous", "following"]
+    rank = F.struct((-F.col("words")).alias("shortness"), *rest)
+    itself = F.when(F.col("words") > least_words, rank)
+    chosen = rows.select(*KEY, F.array_compact(F.array(F.min(rank).over(ahead), itself)).alias("picked"))
+    return chosen.select(*KEY, F.inline("picked")).distinct()
+
+
+def _line(at: Column, hash_: Column, words: Column, previous: Column, following: Column) -> Column:
+    return F.struct(
+        at.alias("at"), hash_.alias("hash"), words.alias("words"), previous.alias("previous"), following.alias("following")
+    )
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Runs of lines that stand at an earlier position too: ``runs`` of first and last line per document."""
     hashes = save_step(line_hashes(docs), "line-hashes")
     prints = save_step(winnow(hashes, least_words), "line-fingerprints")
-    place = F.struct(*KEY, "at")
+    place = F.struct(*KEY, "at", "previous", "following")
     earliest = prints.groupBy("hash").agg(F.min(place).alias("source"), F.count("*").alias("n")).filter("n > 1")
     aligned = (
         prints.join(earliest, "hash")
-        .filter(place != F.col("source"))
+        .filter(F.struct(*KEY, "at") != F.struct("source.doc_id", "source.content", "source.at"))
+        # A run long enough is this one line, or takes in the line before or after it.
+        .filter(
+            (-F.col("shortness") >= least_words // 2)
+            | (F.col("previous") == F.col("source.previous"))
+            | (F.col("following") == F.col("source.following"))
+        )
         .select(
             *KEY,
             F.col("source.doc_id").alias("source_id"),
