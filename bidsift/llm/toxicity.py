@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +45,8 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of ``<word>`` for each word, as (word index, hash bucket) pairs."""
     codes = np.frombuffer("".join(f"<{word}>" for word in words).encode("utf-32-le", "surrogatepass"), np.uint32)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    owner = np.repeat(np.arange(len(words)), lengths)
-    room = np.cumsum(lengths)[owner] - np.arange(len(codes))
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+    room = (np.cumsum(lengths)[owner] - np.arange(len(codes))).astype(np.int32)
     owners, buckets = [], []
     rolling = np.zeros(len(codes), np.uint64)
     for size in range(1, max(GRAM_SIZES) + 1):
@@ -55,7 +56,7 @@ def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         rolling ^= rolling >> np.uint64(29)
         if size in GRAM_SIZES:
             fits = room >= size
-            owners.append(owner[fits].astype(np.int32))
+            owners.append(owner[fits])
             buckets.append((rolling[fits] * MIX >> np.uint64(64 - BUCKET_BITS)).astype(np.int32))
     return np.concatenate(owners), np.concatenate(buckets)
 
@@ -88,7 +89,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -LIMIT, LIMIT)))
 
 
-def train(documents: list[list[str]], toxic: list[int], seed: int = 7) -> ToxicityModel:
+def train(documents: pa.ListArray, toxic: list[int], seed: int = 7) -> ToxicityModel:
     """Fit a model to documents given as lists of distinct words.
 
     With no documents of one label, the model gives every text the share of toxic
@@ -99,12 +100,11 @@ def train(documents: list[list[str]], toxic: list[int], seed: int = 7) -> Toxici
         share = float(np.clip(labels.mean() if len(labels) else 0.0, 1e-9, 1 - 1e-9))
         return ToxicityModel(np.zeros(1 << BUCKET_BITS, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
     rng = np.random.default_rng(seed)
-    ids: dict[str, int] = {}
-    sizes = np.array([len(words) for words in documents])
-    flat = np.fromiter((ids.setdefault(word, len(ids)) for words in documents for word in words), np.int64, sizes.sum())
+    sizes = pc.list_value_length(documents).to_numpy()
+    words = documents.flatten().dictionary_encode()  # numbers in place of words, to spare the driver's memory
+    flat, vocabulary = words.indices.to_numpy(), words.dictionary.to_pylist()
     doc_of = np.repeat(np.arange(len(documents)), sizes)
     kept_out = rng.random(len(documents)) < CALIBRATION_SHARE
-    vocabulary = list(ids)
     owner, bucket = subwords(vocabulary)
     share = 1 / np.maximum(np.bincount(owner, minlength=len(vocabulary)), 1)
 
@@ -202,7 +202,8 @@ def fit_model(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) ->
     )
     table = sample.mapInArrow(distinct_words, "doc_id long, toxic int, words array<string>").toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    return train(table.column("words").to_pylist(), table.column("toxic").to_pylist())
+    words = table.column("words").combine_chunks()
+    return train(words, table.column("toxic").to_pylist())
 
 
 class Scorer:
