@@ -376,6 +376,17 @@ def _seeded_store(spark: SparkSession, tables_dir: str, out: str) -> str:
     return path
 
 
+def compact_processed_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A store grown by appends, each with part of the stored bids, rewritten as one commit that keeps every row once."""
+    path = f"{jobs.new_run_folder(spark)}/store"
+    rows, appends = records(spark, tables_dir), 3
+    for part in range(appends):
+        of_part = F.pmod(F.xxhash64("bid_id"), F.lit(appends)) == part
+        store.append_processed_records(spark, rows.where(of_part), path)
+    store.compact_processed_records(spark, path)
+    return store.read_processed_records(spark, path)
+
+
 def process_bids_incremental(
     spark: SparkSession, tables_dir: str, resume: bool = True, max_bids: int = 0
 ) -> DataFrame:

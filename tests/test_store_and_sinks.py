@@ -68,6 +68,11 @@ def test_store_started_from_a_table(spark, scratch, data_root):
     assert store.read_processed_records(spark, path).count() == recs.count() + 7
 
 
+def test_compacted_store_keeps_every_row(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    assert rows_of_spark(queries.compact_processed_store(spark, tables)) == rows_of_spark(queries.records(spark, tables))
+
+
 def _run(spark, tables, store_path, out, **kw):
     return jobs.process_bids_incremental(
         spark,
