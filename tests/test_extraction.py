@@ -136,7 +136,7 @@ def test_vendor_matching(spark):
     assert exact == {"Acme": True, "Bolt Co Under PMA": False, "Core": False, "Zed": False}
     assert merge.match_vendors_partial(parsed).count() == 3
     only_fin = spark.createDataFrame(
-        [("q", dt.datetime(2026, 1, 1), [], [fin], None)], extract.PARSED_RESULT_PAGES)
+        [("q", dt.datetime(2026, 1, 1), [], [fin])], extract.PARSED_RESULT_PAGES)
     rows = merge.merge_evaluations(only_fin).collect()
     assert len(rows) == 6 and {r.num_bidders for r in rows} == {6}
 
