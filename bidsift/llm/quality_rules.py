@@ -40,9 +40,14 @@ def _bind(value: Column, use) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Words that stand in a window of five words found more than once in the text."""
-    places = F.sequence(F.lit(1), F.size(words) - (WINDOW - 1))
-    windows = F.transform(places, lambda at: F.struct(F.xxhash64(F.slice(words, at, WINDOW)).alias("hash"), at.alias("at")))
+    """Words that stand in a window of five words found more than once in the text.
+
+    Each word is hashed once, and a window is hashed from the hashes of its words.
+    """
+
+    def windows(hashes: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(hashes) - WINDOW)
+        return F.transform(places, lambda at: F.xxhash64(*[F.get(hashes, at + step) for step in range(WINDOW)]))
 
     def repeated(ordered: Column) -> Column:
         def same(at: Column, step: int) -> Column:
@@ -55,10 +60,12 @@ def _repeat_words(words: Column) -> Column:
         steps = F.transform(starts, lambda start, at: F.least(F.lit(WINDOW), F.coalesce(F.get(starts, at + 1) - start, F.lit(WINDOW))))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    found = _bind(windows, lambda all_: F.when(
-        F.size(F.array_distinct(F.transform(all_, lambda window: window["hash"]))) < F.size(all_),
-        _bind(_bind(F.sort_array(all_), repeated), covered),
-    ).otherwise(0))
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda hash_, at: F.struct(hash_.alias("hash"), at.alias("at")))
+        unique = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(unique, 0).otherwise(_bind(_bind(F.sort_array(placed), repeated), covered))
+
+    found = _bind(_bind(F.transform(words, lambda word: F.xxhash64(word)), windows), count)
     return F.when(F.size(words) > WINDOW, found).otherwise(0)
 
 
@@ -74,17 +81,19 @@ def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     counted = docs.select(
         "doc_id",
         (F.col(stratum) if stratum in docs.columns else F.lit(None)).cast("string").alias("stratum"),
-        without(SPACE).alias("word_chars"),
         (F.length(text) - without("[#*$%&|<>]")).alias("n_symbols"),
         (F.length(text) - without(r"\p{Lu}")).alias("n_capitals"),
         _bind(lines, lambda all_: F.struct(F.size(all_).alias("all"), F.size(F.array_distinct(all_)).alias("distinct"))).alias("lines"),
-        _bind(words, lambda all_: F.struct(F.size(all_).alias("all"), _repeat_words(all_).alias("repeated"))).alias("words"),
+        _bind(words, lambda all_: F.struct(
+            F.size(all_).alias("all"), F.length(F.array_join(all_, "")).alias("chars"), _repeat_words(all_).alias("repeated")
+        )).alias("words"),
     )
     return counted.select(
         "doc_id",
         "stratum",
         F.col("words.all").cast("long").alias("n_words"),
-        *[F.col(name).cast("long").alias(name) for name in ("word_chars", "n_symbols", "n_capitals")],
+        F.col("words.chars").cast("long").alias("word_chars"),
+        *[F.col(name).cast("long").alias(name) for name in ("n_symbols", "n_capitals")],
         F.col("lines.all").cast("long").alias("n_lines"),
         (F.col("lines.all") - F.col("lines.distinct")).cast("long").alias("n_dup_lines"),
         F.col("words.repeated").cast("long").alias("n_repeat_words"),
