@@ -9,9 +9,12 @@ the page's distinct financial names in order of first appearance.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidsift.functions import text
 from bidsift.operators import extract, flags
 from bidsift.schemas import BUYER_FIELDS
 
@@ -63,15 +66,18 @@ def _partial_for(cands: Column, key: Column) -> Column:
     return F.get(hits, 0)
 
 
-def evaluation_arrays(parsed: DataFrame) -> DataFrame:
+def evaluation_arrays(
+    parsed: DataFrame, parse_price: Callable[[Column], Column] = text.parse_extracted_price
+) -> DataFrame:
     """Per page: technical rows with their exact and partial matches, and merged rows.
 
     Adds ``matched_tech`` (technical rows with ``exact`` and ``partial``
     structs) and ``merged`` (the page's vendor rows in order).  Exact matching
     scans the page's financial rows once per technical row; partial matching
-    runs only for rows without an exact match.
+    runs only for rows without an exact match.  ``parse_price`` reads the price
+    cells, as in ``extract.financial_rows``.
     """
-    pages = extract.financial_rows(extract.technical_rows(parsed))
+    pages = extract.financial_rows(extract.technical_rows(parsed), parse_price)
     pages = pages.withColumn("_fin_keyed", _keyed_financial(F.col("fin")))
     pages = pages.withColumn("_cands", _candidates(F.col("_fin_keyed")))
     with_exact = _pair_each(
@@ -167,9 +173,11 @@ def merge_evaluations(parsed: DataFrame) -> DataFrame:
     )
 
 
-def result_page_rows(parsed: DataFrame) -> DataFrame:
+def result_page_rows(
+    parsed: DataFrame, parse_price: Callable[[Column], Column] = text.parse_extracted_price
+) -> DataFrame:
     """Merged evaluations with the page's buyer fields, from one parse of each page."""
-    pages = evaluation_arrays(parsed)
+    pages = evaluation_arrays(parsed, parse_price)
     buyer = extract.buyer_columns(F.coalesce(F.col("buyer_tokens"), F.array().cast("array<string>")))
     return (
         pages.select("url", *[buyer[f].alias(f) for f in BUYER_FIELDS], extract.explode_rows("merged"))

@@ -9,11 +9,11 @@ output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidsift.functions import text
-from bidsift.operators import flags, insights
+from bidsift.operators import flags, insights, merge
 
 TOP_RANK = flags.TOP_RANK
 
@@ -297,3 +297,102 @@ def award_premium_by_category(cleaned: DataFrame, accuracy: int = PREMIUM_ACCURA
         F.percentile_approx(premium, 0.9, accuracy).alias("p90_premium"),
         (F.count_if(above) / F.count(F.lit(1))).alias("share_above_lowest"),
     )
+
+
+def anomaly_trends(cleaned: DataFrame) -> DataFrame:
+    """Competition and anomalies per month and ministry, per month, and overall.
+
+    Rows are first reduced to one per month, ministry and bid, which combines
+    map-side, so a large bid or month sends few rows on.  A bid counts once in
+    every group it has rows in, and once in each total.
+    """
+
+    def has(*reasons: str) -> Column:
+        return F.exists(F.split("anomaly_reason", flags.REASON_SEPARATOR), lambda reason: reason.isin(*reasons))
+
+    nonpositive = [flags.REASON_NONPOSITIVE.format(col=c) for c in ("bid_value", "winner_price", "vendor_price")]
+    rules = {
+        "anomalous_bids": F.col("anomaly_flag"),
+        "nonpositive_bids": has(*nonpositive),
+        "winner_not_lowest_bids": has(flags.REASON_WINNER_NOT_LOWEST),
+        "missing_l1_bids": has(flags.REASON_MISSING_L1),
+    }
+    month = F.trunc("award_date", "month").alias("month")
+    per_bid = cleaned.groupBy(month, "ministry", "bid_id").agg(
+        F.count("*").alias("rows"), *[F.max(rule).alias(name) for name, rule in rules.items()]
+    )
+    keys = [F.col(c) for c in ("month", "ministry", "bid_id")]
+    levels = per_bid.groupingSets([keys, [keys[0], keys[2]], [keys[2]]], *keys).agg(
+        F.grouping_id().alias("absent"), F.sum("rows").alias("rows"), *[F.max(name).alias(name) for name in rules]
+    )
+    # One bit per absent key: ministry is the second of three, month the first.
+    level = F.when(F.col("absent") == 0, "ministry").when(F.col("absent") == 0b010, "month").otherwise("all")
+    counted = levels.groupBy(level.alias("level"), "month", "ministry").agg(
+        F.count("bid_id").alias("bids"),
+        F.sum("rows").alias("rows"),
+        *[F.count(F.when(F.col(name), F.col("bid_id"))).alias(name) for name in rules],
+    )
+    average = F.try_divide(F.col("rows"), F.col("bids")).alias("avg_bidders")
+    return counted.select("level", "month", "ministry", "bids", "rows", average, *rules)
+
+
+def result_revisions(fetches: DataFrame, refetches: DataFrame) -> DataFrame:
+    """Fetches of a result page that show another winner or winning price than the fetch before.
+
+    Both tables hold parsed pages (``extract.parse_result_pages``); of a fetch
+    that both hold, the one in ``refetches`` counts.  Pages are reduced to their
+    winner before anything is shuffled.
+    """
+
+    def winners(parsed: DataFrame, priority: int) -> DataFrame:
+        top = F.filter("merged", lambda row: F.coalesce(row["vendor_rank"] == TOP_RANK, F.lit(False)))
+        first = F.array_min(F.transform(top, lambda row: F.struct(row["row_pos"], row["vendor_name"], row["vendor_price"])))
+        return merge.evaluation_arrays(parsed).select("url", "fetched_at", first.alias("first")).select(
+            "url",
+            "fetched_at",
+            F.struct(
+                F.lit(priority).alias("priority"),
+                text.clean_name("first.vendor_name").alias("name"),
+                F.col("first.vendor_price").alias("price"),
+            ).alias("winner"),
+        )
+
+    every = winners(fetches, 0).union(winners(refetches, 1))
+    single = every.groupBy("url", "fetched_at").agg(F.max("winner").alias("winner"))
+    order = Window.partitionBy("url").orderBy("fetched_at")
+    paired = single.withColumns(
+        {"previous_fetched_at": F.lag("fetched_at").over(order), "previous": F.lag("winner").over(order)}
+    )
+    same = F.col("previous.name").eqNullSafe(F.col("winner.name")) & F.col("previous.price").eqNullSafe(F.col("winner.price"))
+    return paired.where(F.col("previous_fetched_at").isNotNull() & ~same).select(
+        "url",
+        "fetched_at",
+        "previous_fetched_at",
+        F.col("previous.name").alias("old_winner"),
+        F.col("previous.price").alias("old_price"),
+        F.col("winner.name").alias("new_winner"),
+        F.col("winner.price").alias("new_price"),
+    )
+
+
+def bid_run_outcomes(listings: DataFrame, stored: DataFrame, assembled: DataFrame, failed: DataFrame) -> DataFrame:
+    """Per listed bid, what a resumed run does with it, and the vendor rows it has.
+
+    ``assembled`` and ``failed`` are the new vendor records and the failures of
+    the pending listings.  Each table is reduced to one row per bid first.
+    """
+
+    def per_bid(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("bid_id").agg(F.count("*").alias(name))
+
+    bids = per_bid(listings, "listings")
+    for rows, name in ((stored, "stored"), (assembled, "assembled"), (failed, "failures")):
+        bids = bids.join(per_bid(rows, name), "bid_id", "left")
+    outcome = (
+        F.when(F.col("stored").isNotNull(), "already processed")
+        .when(F.col("assembled").isNotNull(), "extracted")
+        .when(F.col("failures") == F.col("listings"), "failed")
+        .otherwise("no evaluation data")
+    )
+    vendor_rows = F.coalesce("stored", "assembled", F.lit(0)).cast("long")
+    return bids.select("bid_id", "listings", outcome.alias("outcome"), vendor_rows.alias("vendor_rows"))

@@ -8,11 +8,13 @@ and a lost executor re-runs only the stage it was in.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidsift.functions import text
 from bidsift.operators import extract, insights, merge, selection
 from bidsift.plans.cleaning import clean_pipeline
 from bidsift.schemas import LISTING_PAGES, RAW_RECORD_COLUMNS, require_columns
@@ -118,6 +120,7 @@ def process_bids_incremental(
     resume: bool = True,
     max_bids: int = 0,
     base_url: str = extract.DEFAULT_BASE_URL,
+    parse_price: Callable[[Column], Column] = text.parse_extracted_price,
 ) -> RunOutputs:
     """One run: new vendor records from stored pages, stored, then cleaned, exported, summarised.
 
@@ -129,7 +132,8 @@ def process_bids_incremental(
     store's contents.  Only pages of pending bids are parsed.  Cleaned rows
     cover the stored rows (when resuming) plus the new ones.  Outputs go below
     ``out``: listings, failed bids, CSV, JSON and the summary; with no records
-    at all nothing is exported.
+    at all nothing is exported.  ``parse_price`` reads the price cells of result
+    pages; ``text.parse_cleaned_price`` also keeps forms such as 'Rs. 500'.
     """
     work = f"{out}/_work"
     listings = ingest_listing_snapshots(listing_pages, f"{out}/listings_json", max_bids, base_url, work)
@@ -143,7 +147,7 @@ def process_bids_incremental(
     failed = selection.failed_bids(pending, latest)
     sinks.write_failed_bids(failed, f"{out}/failed_bids_json")
 
-    page_rows = merge.result_page_rows(parsed)
+    page_rows = materialize(spark, merge.result_page_rows(parsed, parse_price), f"{work}/page_rows")
     new_records = merge.assemble_records(pending, page_rows).select(*RAW_RECORD_COLUMNS)
     store.append_processed_records(spark, new_records, store_path, replace=not resume)
 

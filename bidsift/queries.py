@@ -210,6 +210,10 @@ def buyer_winner_concentration(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.buyer_winner_concentration(_pre_flags(spark, tables_dir))
 
 
+def anomaly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.anomaly_trends(cleaned_records(spark, tables_dir))
+
+
 def ministry_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ministry_competition(records(spark, tables_dir))
 
@@ -308,15 +312,15 @@ def merge_evaluations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pending_page_rows(spark: SparkSession, tables_dir: str):
-    """Pending listings and parsed page rows, each written once to a run folder.
+    """Pending listings and merged page rows, each written once to a run folder.
 
     Assembly reads them in several branches (pairing, first listing, winner), so
-    both are materialized rather than parsed again per branch.
+    both are materialized rather than parsed and merged again per branch.
     """
     out = jobs.new_run_folder(spark)
     pending = jobs.materialize(spark, pending_bids(spark, tables_dir), f"{out}/pending_listings")
-    parsed = jobs.parse_pages_once(spark, result_pages(spark, tables_dir), out)
-    return pending, merge.result_page_rows(parsed)
+    parsed = extract.parse_result_pages(result_pages(spark, tables_dir))
+    return pending, jobs.materialize(spark, merge.result_page_rows(parsed), f"{out}/page_rows")
 
 
 def assemble_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,6 +345,24 @@ def buyer_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.buyer_directory(extract.extract_buyer_details(_parsed(spark, tables_dir)))
 
 
+def result_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changed winners over the first fetches (``result_pages``) and later ones (``page_refetches``)."""
+    fetches = result_page_fetches(spark, tables_dir)
+    refetches = page_sources.read_result_page_fetches(spark, _path(tables_dir, "page_refetches"))
+    return reports.result_revisions(extract.parse_result_pages(fetches), extract.parse_result_pages(refetches))
+
+
+def bid_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = jobs.new_run_folder(spark)
+    listings = jobs.materialize(spark, selection.select_listings(_cards(spark, tables_dir)), f"{out}/listings")
+    stored = records(spark, tables_dir)
+    pending = selection.pending_bids(listings, stored)
+    parsed = jobs.parse_pages_once(spark, result_pages(spark, tables_dir), out)
+    page_rows = jobs.materialize(spark, merge.result_page_rows(parsed), f"{out}/page_rows")
+    assembled = merge.assemble_records(pending, page_rows)
+    return reports.bid_run_outcomes(listings, stored, assembled, selection.failed_bids(pending, parsed))
+
+
 # --- jobs and sinks ----------------------------------------------------------------------
 
 
@@ -405,6 +427,21 @@ def process_bids_incremental(
     return run.cleaned
 
 
+def rebuild_with_usable_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A full run that replaces the stored records and keeps page prices such as 'Rs. 500' and '2 Cr'."""
+    out = jobs.new_run_folder(spark)
+    run = jobs.process_bids_incremental(
+        spark,
+        listing_pages(spark, tables_dir),
+        result_page_fetches(spark, tables_dir),
+        _seeded_store(spark, tables_dir, out),
+        f"{out}/run-1",
+        resume=False,
+        parse_price=_t.parse_cleaned_price,
+    )
+    return run.cleaned
+
+
 def append_processed_records(spark: SparkSession, tables_dir: str, resume: bool = True) -> DataFrame:
     """The store after one run: old rows plus each new bid's rows once."""
     out = jobs.new_run_folder(spark)
@@ -550,6 +587,17 @@ CLEAN_BID_RECORDS_SQL = CLEANED_RECORDS_SQL
 
 _WITH_CLEANED = f"WITH cleaned AS ({CLEANED_RECORDS_SQL})\n"
 
+ANOMALY_TRENDS_SQL = _WITH_CLEANED + """
+SELECT CASE GROUPING(month, ministry) WHEN 0 THEN 'ministry' WHEN 1 THEN 'month' ELSE 'all' END AS level,
+  month, ministry, COUNT(DISTINCT bid_id) AS bids, COUNT(*) AS rows, COUNT(*) / COUNT(DISTINCT bid_id) AS avg_bidders,
+  COUNT(DISTINCT bid_id) FILTER (anomaly_flag) AS anomalous_bids,
+  COUNT(DISTINCT bid_id) FILTER (bid_value <= 0 OR winner_price <= 0 OR vendor_price <= 0) AS nonpositive_bids,
+  COUNT(DISTINCT bid_id) FILTER (anomaly_reason LIKE '%Winner price >%') AS winner_not_lowest_bids,
+  COUNT(DISTINCT bid_id) FILTER (anomaly_reason LIKE '%Missing L1%') AS missing_l1_bids
+FROM (SELECT *, CAST(date_trunc('month', award_date) AS DATE) AS month FROM cleaned)
+GROUP BY GROUPING SETS ((month, ministry), (month), ())
+"""
+
 FLAG_DUPLICATES_SQL = _WITH_CLEANED + "SELECT bid_id, row_pos, vendor_name, duplicate_vendor_flag FROM cleaned"
 
 FLAG_NONPOSITIVE_PRICES_SQL = _WITH_CLEANED + """,
