@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,16 +18,24 @@ from pyspark.sql import functions as F
 from bidsift.functions import text
 from bidsift.operators import extract, insights, merge, selection
 from bidsift.plans.cleaning import clean_pipeline
-from bidsift.schemas import LISTING_PAGES, RAW_RECORD_COLUMNS, require_columns
+from bidsift.schemas import LISTING_PAGES, RAW_RECORD_COLUMNS, RAW_RECORDS, require_columns
 from bidsift.session import checkpoint_root
-from bidsift.sources import sinks, store
+from bidsift.sources import published, sinks, store
 from bidsift.sources.pages import latest_fetches
 
 
+# Commits a run makes.  Each one reads the stored pages once more, which costs far
+# less than parsing them, and saves the work of the bids in it.
+SLICES = 4
+
+
 def new_run_folder(spark: SparkSession, root: str | None = None) -> str:
-    """A fresh folder for one run's outputs, below ``root`` or the checkpoint folder."""
+    """A fresh folder for one run's outputs, below ``root`` or the checkpoint folder.
+
+    Names begin with the time in UTC, so they sort from the oldest run to the newest.
+    """
     base = (root or f"{checkpoint_root(spark)}/bidsift-runs").rstrip("/")
-    return f"{base}/{uuid.uuid4().hex}"
+    return f"{base}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
 def ingest_listing_snapshots(
@@ -111,6 +120,21 @@ class RunOutputs:
     out: str
 
 
+def _records_of_bids(
+    spark: SparkSession,
+    bids: DataFrame,
+    result_pages: DataFrame,
+    parse_price: Callable[[Column], Column],
+    work: str,
+) -> DataFrame:
+    """Raw vendor records of the listed ``bids``, from the latest fetch of each of their pages."""
+    wanted = bids.select(F.col("result_page_url").alias("url")).where(F.col("url") != "").distinct()
+    latest = latest_fetches(result_pages.join(wanted, "url", "left_semi"))
+    parsed = extract.parse_result_pages(latest)
+    page_rows = materialize(spark, merge.result_page_rows(parsed, parse_price), f"{work}/page_rows")
+    return merge.assemble_records(bids, page_rows).select(*RAW_RECORD_COLUMNS)
+
+
 def process_bids_incremental(
     spark: SparkSession,
     listing_pages: DataFrame,
@@ -121,35 +145,41 @@ def process_bids_incremental(
     max_bids: int = 0,
     base_url: str = extract.DEFAULT_BASE_URL,
     parse_price: Callable[[Column], Column] = text.parse_extracted_price,
+    slices: int = SLICES,
+    publish_at: str | None = None,
 ) -> RunOutputs:
     """One run: new vendor records from stored pages, stored, then cleaned, exported, summarised.
 
-    ``result_pages`` holds the stored fetches (repeats allowed); pages of
-    pending bids are selected first and only their latest fetches are kept
-    and parsed.  Listings are capped by ``max_bids`` before the resume filter.  With
-    ``resume`` bids already in the store are skipped and the store is
-    appended to; without it nothing is skipped and the new commit replaces the
-    store's contents.  Only pages of pending bids are parsed.  Cleaned rows
-    cover the stored rows (when resuming) plus the new ones.  Outputs go below
-    ``out``: listings, failed bids, CSV, JSON and the summary; with no records
-    at all nothing is exported.  ``parse_price`` reads the price cells of result
-    pages; ``text.parse_cleaned_price`` also keeps forms such as 'Rs. 500'.
+    ``result_pages`` holds the stored fetches (repeats allowed).  Listings are
+    capped by ``max_bids`` before the resume filter.  With ``resume`` bids already
+    in the store are skipped and the store is appended to; without it nothing is
+    skipped and the first new commit replaces the store's contents.
+
+    New records are committed in ``slices`` of whole bids, so a run that is
+    stopped keeps the slices it finished, and resuming does the rest.  In each
+    slice only the latest fetches of its bids' pages are parsed.
+
+    Cleaned rows cover the stored rows (when resuming) plus the new ones.  Outputs
+    go below ``out``: listings, failed bids, CSV, JSON and the summary; with no
+    records at all the last three are not written.  Once all are complete, the
+    run becomes the newest one at ``publish_at`` (see ``sources.published``).
+    ``parse_price`` reads the price cells of result pages;
+    ``text.parse_cleaned_price`` also keeps forms such as 'Rs. 500'.
     """
     work = f"{out}/_work"
     listings = ingest_listing_snapshots(listing_pages, f"{out}/listings_json", max_bids, base_url, work)
     processed = store.read_processed_records(spark, store_path) if resume else store.empty_records(spark)
     pending = selection.pending_bids(listings, processed) if resume else listings
     pending = materialize(spark, pending, f"{work}/pending_listings")
-
-    wanted = pending.select(F.col("result_page_url").alias("url")).where(F.col("url") != "").distinct()
-    latest = latest_fetches(result_pages.join(wanted, "url", "left_semi"))
-    parsed = parse_pages_once(spark, latest, work)
-    failed = selection.failed_bids(pending, latest)
+    failed = selection.failed_bids(pending, result_pages)
     sinks.write_failed_bids(failed, f"{out}/failed_bids_json")
 
-    page_rows = materialize(spark, merge.result_page_rows(parsed, parse_price), f"{work}/page_rows")
-    new_records = merge.assemble_records(pending, page_rows).select(*RAW_RECORD_COLUMNS)
-    store.append_processed_records(spark, new_records, store_path, replace=not resume)
+    commits = []
+    for part in range(slices):
+        bids = pending.where(F.pmod(F.xxhash64("bid_id"), F.lit(slices)) == part)
+        new = _records_of_bids(spark, bids, result_pages, parse_price, f"{work}/slice-{part}")
+        commits.append(store.append_processed_records(spark, new, store_path, replace=not resume and part == 0))
+    new_records = spark.read.schema(RAW_RECORDS).parquet(*commits)
 
     records = store.read_processed_records(spark, store_path)
     cleaned = clean_pipeline(records)
@@ -161,4 +191,6 @@ def process_bids_incremental(
         sinks.export_json(cleaned, f"{out}/final_dataset_json")
         summary = insights.insights_summary(cleaned)
         sinks.write_summary(summary, f"{out}/insights_summary_json")
+    if publish_at:
+        published.publish_run(spark, publish_at, out)
     return RunOutputs(cleaned, summary, failed, new_records, store_path, out)

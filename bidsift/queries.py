@@ -18,7 +18,7 @@ from bidsift.plans import jobs
 from bidsift.plans.cleaning import clean_pipeline, clean_rows, flag_rows
 from bidsift.schemas import CLEANED_EXPORT, LISTING_FIELDS, RAW_RECORDS, require_columns
 from bidsift.sources import pages as page_sources
-from bidsift.sources import sinks, store
+from bidsift.sources import published, sinks, store
 
 
 def _path(tables_dir: str, table: str) -> str:
@@ -394,7 +394,7 @@ def read_processed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _seeded_store(spark: SparkSession, tables_dir: str, out: str) -> str:
     """A new store below ``out`` whose first commit points at the stored records."""
     path = f"{out}/store"
-    store.start_from_table(spark, path, _path(tables_dir, "bid_records"))
+    store.commit_reference(spark, path, _path(tables_dir, "bid_records"))
     return path
 
 
@@ -427,6 +427,24 @@ def process_bids_incremental(
     return run.cleaned
 
 
+def publish_run_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records in each published output after a run that follows an earlier, smaller one at the same place.
+
+    The earlier run covers ten bids and starts from an empty store; nothing of it
+    may be found afterwards.
+    """
+    out = jobs.new_run_folder(spark)
+    place = f"{out}/published"
+    pages, fetches = listing_pages(spark, tables_dir), result_page_fetches(spark, tables_dir)
+    jobs.process_bids_incremental(
+        spark, pages, fetches, f"{out}/earlier-store", f"{out}/run-1", max_bids=10, slices=1, publish_at=place
+    )
+    jobs.process_bids_incremental(
+        spark, pages, fetches, _seeded_store(spark, tables_dir, out), f"{out}/run-2", publish_at=place
+    )
+    return published.count_published(spark, place)
+
+
 def rebuild_with_usable_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A full run that replaces the stored records and keeps page prices such as 'Rs. 500' and '2 Cr'."""
     out = jobs.new_run_folder(spark)

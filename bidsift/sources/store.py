@@ -73,13 +73,13 @@ def _rows_of(spark: SparkSession, commit: str) -> str:
         stream.close()
 
 
-def start_from_table(spark: SparkSession, store: str, table: str) -> str:
-    """Begin a store with the rows of an existing Parquet table, without copying them."""
+def commit_reference(spark: SparkSession, store: str, folder: str) -> str:
+    """Commit the contents of an existing folder, such as a Parquet table, without copying them."""
     staging = f"{store.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
     fs, source = _fs(spark, f"{staging}/{SOURCE}")
     stream = fs.create(source, False)
     try:
-        stream.writeUTF(table)
+        stream.writeUTF(folder)
     finally:
         stream.close()
     return _commit(spark, store, staging)

@@ -12,7 +12,7 @@ from bidsift import queries
 from bidsift.plans import jobs
 from bidsift.plans.cleaning import clean_pipeline
 from bidsift.schemas import CLEANED_EXPORT, RAW_RECORD_COLUMNS, RAW_RECORDS, SchemaMismatch
-from bidsift.sources import pages, sinks, store
+from bidsift.sources import pages, published, sinks, store
 from compare import rows_of_spark
 
 
@@ -61,7 +61,7 @@ def test_overlapping_commits_keep_all_rows(spark, scratch, data_root, monkeypatc
 def test_store_started_from_a_table(spark, scratch, data_root):
     table = os.path.join(data_root, "odd", "bid_records.parquet")
     path = os.path.join(scratch, "started")
-    store.start_from_table(spark, path, table)
+    store.commit_reference(spark, path, table)
     recs = queries.records(spark, os.path.join(data_root, "odd"))
     assert rows_of_spark(store.read_processed_records(spark, path)) == rows_of_spark(recs)
     store.append_processed_records(spark, recs.limit(7), path)
@@ -101,6 +101,42 @@ def test_resumed_runs_equal_one_run(spark, scratch, data_root):
     assert new.groupBy("bid_id", "row_pos").count().where("count > 1").count() == 0
 
 
+def test_stopped_run_keeps_finished_slices(spark, scratch, data_root, monkeypatch):
+    tables = os.path.join(data_root, "sf0.001")
+    whole, stopped, place = (os.path.join(scratch, name) for name in ("whole", "stopped", "published"))
+    _run(spark, tables, whole, os.path.join(scratch, "run-whole"))
+    append = store.append_processed_records
+
+    def stop_at_third(spark, records, path, replace=False):
+        if len(store.visible_commits(spark, path)) == 2:
+            raise KeyboardInterrupt
+        return append(spark, records, path, replace)
+
+    monkeypatch.setattr(store, "append_processed_records", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        _run(spark, tables, stopped, os.path.join(scratch, "run-stopped"), publish_at=place)
+    monkeypatch.undo()
+    kept = store.read_processed_records(spark, stopped).count()
+    everything = store.read_processed_records(spark, whole)
+    assert 0 < kept < everything.count()
+    assert published.newest_outputs(spark, place) == {}
+    _run(spark, tables, stopped, os.path.join(scratch, "run-resumed"), publish_at=place)
+    assert rows_of_spark(store.read_processed_records(spark, stopped)) == rows_of_spark(everything)
+    assert set(published.newest_outputs(spark, place)) == set(published.OUTPUTS)
+
+
+def test_published_outputs_are_those_of_the_newest_run(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    found = {row.output: row.records for row in queries.publish_run_outputs(spark, tables).collect()}
+    assert found == {
+        "listings.json": queries.write_listings_json(spark, tables).count(),
+        "failed_bids.json": queries.failed_bids(spark, tables).count(),
+        "final_dataset.csv": queries.append_processed_records(spark, tables).count(),
+        "final_dataset.json": found["final_dataset.csv"],
+        "insights_summary.json": 1,
+    }
+
+
 def test_run_without_resume_replaces_store(spark, scratch, data_root):
     tables = os.path.join(data_root, "sf0.001")
     path = os.path.join(scratch, "fresh")
