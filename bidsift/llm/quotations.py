@@ -14,12 +14,13 @@ text only, so repeated texts do not multiply.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidsift.llm.steps import save_step
 
 MARKS = r"^((?:>[ \t]?)*)"
+BLOCK = 4096  # positions of a thread that are numbered together
 
 
 def _passages(text: Column) -> Column:
@@ -94,18 +95,43 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
 
 def _places(links: DataFrame) -> DataFrame:
-    """``links`` with the root and depth of each reply, doubling the distance looked back in every round."""
-    ahead = links.withColumn("root", F.coalesce("parent", "position")).withColumn(
-        "depth", F.when(F.col("parent").isNull(), 0).otherwise(1).cast("long")
+    """``links`` with the root and depth of each reply.
+
+    Most replies answer the message just before them.  Such runs are numbered with
+    one window over blocks of positions, so that a long thread spreads over many
+    tasks, and only the first reply of each run is then followed upwards.
+    """
+    block = Window.partitionBy("thread_id", F.floor(F.col("position") / BLOCK)).orderBy("position")
+    opens = ~F.col("parent").eqNullSafe(F.lag("position").over(block)) | F.col("parent").isNull()
+    numbered = links.withColumn("opens", opens).withColumn("number", F.row_number().over(block))
+    first = F.max(F.when(F.col("opens"), F.struct("position", "number"))).over(block)
+    runs = save_step(
+        numbered.withColumn("first", first).select(
+            *links.columns, "opens", F.col("first.position").alias("head"), (F.col("number") - F.col("first.number")).alias("step")
+        ),
+        "reply-runs",
     )
+    answered = runs.select("thread_id", F.col("position").alias("parent"), F.col("head").alias("above"), F.col("step").alias("before"))
+    heads = runs.filter("opens").select("thread_id", "head", "parent").join(answered, ["thread_id", "parent"], "left")
+    tops = _follow(heads.select(
+        "thread_id",
+        "head",
+        F.coalesce("above", "parent", "head").alias("root"),
+        F.when(F.col("parent").isNull(), 0).otherwise(F.coalesce("before", F.lit(0)) + 1).cast("long").alias("depth"),
+    ))
+    return runs.join(tops, ["thread_id", "head"]).select(*links.columns, "root", (F.col("depth") + F.col("step")).alias("depth"))
+
+
+def _follow(ahead: DataFrame) -> DataFrame:
+    """Move ``root`` up to the top of each thread of replies, doubling the distance looked back in every round."""
     while True:
         above = ahead.select(
-            "thread_id", F.col("position").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more")
+            "thread_id", F.col("head").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more")
         ).filter("more > 0")
-        joined = ahead.join(above, ["thread_id", "root"], "left")
         ahead = save_step(
-            joined.select(
-                "thread_id", "position", "n_linked", "parent",
+            ahead.join(above, ["thread_id", "root"], "left").select(
+                "thread_id",
+                "head",
                 F.coalesce("higher", "root").alias("root"),
                 (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
                 F.col("higher").isNotNull().alias("moved"),

@@ -114,3 +114,18 @@ def test_spans_follow_the_leftmost_match():
     # Credentials made up for this test.
     assert secret_ledger.find_spans("token=token = abcdefgh") == []
     assert secret_ledger.find_spans("é API_KEY: 'abcdef'") == [{"kind": "assign", "start": 2, "end": 18}]
+
+
+def test_reply_places_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "BLOCK", 3)
+    # Made-up messages: each quotes the message whose number is given, or none.
+    answers = {0: None, 1: 0, 2: 1, 3: 2, 4: 3, 5: 1, 6: 5, 7: None, 8: 7, 9: 4}
+    rows = [("t", at, "user", (f"> note {to}\n" if to is not None else "") + f"note {at}") for at, to in answers.items()]
+    messages = spark.createDataFrame(rows, "thread_id string, position long, role string, text string")
+    found = {row.position: (row.parent, row.root, row.depth) for row in quotations.link_quotations(messages).collect()}
+
+    def place(at):
+        to = answers[at]
+        return (at, 0) if to is None else (place(to)[0], place(to)[1] + 1)
+
+    assert found == {at: (to, *place(at)) for at, to in answers.items()}
