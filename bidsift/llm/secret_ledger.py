@@ -19,7 +19,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-RULE_VERSION = "2"
+RULE_VERSION = "3"
+
+# A private key from its BEGIN line to its END line.  If the END line is missing, the
+# header fields and base64 lines that follow belong to the key; line breaks may be escaped.
+PRIVATE_KEY = re.compile(
+    r"""
+    -----BEGIN\x20[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    (?:
+        (?:(?!-----BEGIN\x20)[\s\S])*?-----END\x20[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?-----
+    |
+        (?:(?:\s|\\[nrt])++[A-Za-z-]+:\x20(?:(?!\\[nr])[^\r\n])*+)*+
+        (?:
+            (?:(?:\s|\\[nrt]|[>"'])++[A-Za-z0-9+/=]{16,}+)++
+            (?:(?:\r?\n|\\n)[\x20\t]*+[A-Za-z0-9+/=]++(?=\s*?(?:[\r\n"'\\]|\Z)))?
+        )?
+    )
+    """,
+    re.VERBOSE,
+)
 
 # (kind, pattern, group whose length counts, least length), in the order in
 # which kinds with the same start are listed.
@@ -35,7 +53,7 @@ RULES = (
     ),
     ("access", re.compile(r"AKIA[A-Z0-9]+"), 0, 20),
     ("hex", re.compile(r"[0-9a-f]{24,}"), 0, 24),
-    ("private_key", re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"), 0, 1),
+    ("private_key", PRIVATE_KEY, 0, 1),
 )
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"

@@ -116,6 +116,23 @@ def test_spans_follow_the_leftmost_match():
     assert secret_ledger.find_spans("é API_KEY: 'abcdef'") == [{"kind": "assign", "start": 2, "end": 18}]
 
 
+def test_private_keys_are_masked_whole(spark, scratch):
+    # Keys made up for this test.
+    lines = ["MIIE" + "aB3/" * 15, "xY9+" * 16, "Qk0="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = "\n".join(lines)
+    texts = {
+        f"see\n{begin}\n{body}\n{end}\nbye": "see\n[secret]\nbye",
+        f"see\n{begin}\nProc-Type: 4,ENCRYPTED\n\n{body}\nand then more": "see\n[secret]\nand then more",
+        '{"key": "' + "\\n".join([begin, *lines, end]) + '\\n"}': '{"key": "[secret]\\n"}',
+        f"a {begin} opens a key": "a [secret] opens a key",
+        f"{begin}\n{body}\n{begin}\n{body}\n{end} x": "[secret]\n[secret] x",
+    }
+    docs = spark.createDataFrame([(text, masked) for text, masked in texts.items()], "text string, masked string")
+    for row in secret_ledger.mask_secrets(docs, f"{scratch}/ledger").collect():
+        assert row.text == row.masked
+
+
 def test_reply_places_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(quotations, "BLOCK", 3)
     # Made-up messages: each quotes the message whose number is given, or none.
