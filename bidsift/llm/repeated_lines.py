@@ -1,15 +1,19 @@
-"""Removal of passages that repeat across or within documents, by winnowing line hashes.
-
-Texts are cut into short lines: at line breaks, after sentence ends and before
-capitalised words, so that a passage pasted into the middle of a paragraph is cut
-the same way wherever it stands.  Winnowing then keeps, for every stretch of
-``least_words`` words, the smallest line hash (longer lines rank before shorter
-ones, as they are more telling).  Any two texts that share a run of that many
-words therefore share a fingerprint.  Each fingerprint is matched with its
-earliest position only, so a passage in a third of all documents costs one match
-each.  Matches on the same alignment of two documents are extended both ways line
-by line, and runs of at least ``least_words`` words that exist at an earlier
-position are deleted.  The earliest copy always stays.
+"""Removal of passages that repeat across or within documents, exact to the word.
+
+A passage of ``least_words`` words goes if the same words stand at an earlier
+position.  To find them without listing every such window of a corpus, words whose
+hash falls in a fixed class are anchors.  They are the same in every copy of a
+passage, wherever it starts and whatever its line breaks.  Each window belongs to the
+first anchor that it holds together with the ``KEY_WORDS - 1`` words after it, and
+the windows of one anchor form a span.  The few windows without an anchor are spans
+of their own.
+
+Only spans whose anchor words occur more than once in the corpus are looked at
+further.  Of equal spans, all but the earliest are repeated as a whole.  Where the
+words around an anchor differ, the earliest copy of each span is taken apart into its
+windows, and these are compared one by one.  So every window is held against the
+earliest place that really has all of its words, and a passage in a third of all
+documents costs one comparison each.  The earliest copy always stays.
 """
 
 from __future__ import annotations
@@ -20,119 +24,116 @@ from pyspark.sql import functions as F
 from bidsift.llm.steps import save_step
 
 LEAST_WORDS = 50
-CUT = r"(?<=\s)(?:(?=\p{Lu})|(?<=\n)|(?<=[.!?]\s))"
+KEY_WORDS = 16  # words that tell the spans of one anchor from others
+ANCHORS = 9  # one word in so many is an anchor
 BLANKS = " \t\r\n"
 KEY = ["doc_id", "content"]
 
 
-def _lines(text: Column) -> Column:
-    """The lines of a text; joined together they give the text again."""
-    return F.split(text, CUT)
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` worked out once per row."""
+    return F.transform(F.array(value), use)[0]
 
 
-def _trimmed(lines: Column) -> Column:
-    return F.transform(lines, lambda line: F.btrim(line, F.lit(BLANKS)))
+def _words(text: Column) -> Column:
+    return F.split(F.btrim(text, F.lit(BLANKS)), f"[{BLANKS}]+")
 
 
-def _words(trimmed: Column) -> Column:
-    """Words of a trimmed line: one more than its spaces."""
-    spaces = F.octet_length(trimmed) - F.octet_length(F.replace(trimmed, F.lit(" ")))
-    return F.when(trimmed == "", 0).otherwise(spaces + 1)
+def _stretch(words: Column, first: Column, length: Column | int) -> Column:
+    """The hash of ``length`` words from index ``first``."""
+    return F.xxhash64(F.slice(words, first + 1, length))
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
+def _one_word(words: Column, first: Column, length: Column | int) -> Column:
+    """Whether the stretch is one word over and over."""
+    alike = F.get(words, first) == F.get(words, first + 1)
+    return F.when(alike, F.size(F.array_distinct(F.slice(words, first + 1, length))) == 1).otherwise(False)
 
 
-def line_hashes(docs: DataFrame) -> DataFrame:
-    """One row per distinct document: the hash and the word count of each of its lines."""
-    lines = F.transform(
-        _trimmed(_lines(F.col("text"))), lambda line: F.struct(F.xxhash64(line).alias("hash"), _words(line).alias("words"))
-    )
-    rows = docs.filter("doc_id is not null and text <> ''").select("doc_id", F.xxhash64("text").alias("content"), lines.alias("lines"))
-    return rows.dropDuplicates(KEY).select(*KEY, F.col("lines.hash").alias("hashes"), F.col("lines.words").alias("words"))
+def _up_to(low: Column, high: Column) -> Column:
+    return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    rows = docs.filter("doc_id is not null and text <> ''").select("doc_id", F.xxhash64("text").alias("content"), "text")
+    return rows.dropDuplicates(KEY)
 
 
-def winnow(hashes: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The fingerprints of each document: the least line of every stretch of ``least_words`` words.
+def spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """All windows of ``least_words`` words, grouped by anchor.
 
-    A line longer than the stretch is a fingerprint itself.  Lines equal to the
-    one before them are passed over.
+    One row per span: ``key`` (hash of the anchor's words), ``span`` (hash of all its
+    words), and ``first`` and ``last``, the word indexes at which its windows start.
     """
-    # The leading row of no words stands for the stretch that opens the document.
-    none = F.lit(None).cast("long")
-    lead = _line(F.lit(-1), F.lit(0).cast("long"), F.lit(0), none, none)
-    lines = F.zip_with(
-        F.sequence(F.lit(0), F.size("hashes") - 1),
-        F.arrays_zip("hashes", "words"),
-        lambda at, line: _line(at, line["hashes"], line["words"], F.get("hashes", at - 1), F.get("hashes", at + 1)),
-    )
-    passing = F.filter(lines, lambda line: (line["words"] > 0) & ~line["hash"].eqNullSafe(line["previous"]))
-    rows = hashes.select(*KEY, F.inline(F.concat(F.array(lead), passing))).withColumn(
-        "end", F.sum("words").over(Window.partitionBy(*KEY).orderBy("at"))
-    )
-    ahead = Window.partitionBy(*KEY).orderBy("end").rangeBetween(1, least_words)
-    rest = ["hash", "at", "previous", "following"]
-    rank = F.struct((-F.col("words")).alias("shortness"), *rest)
-    itself = F.when(F.col("words") > least_words, rank)
-    chosen = rows.select(*KEY, F.array_compact(F.array(F.min(rank).over(ahead), itself)).alias("picked"))
-    return chosen.select(*KEY, F.inline("picked")).distinct()
+    key_words = min(KEY_WORDS, least_words)
+    reach = least_words - key_words  # an anchor may stand so far into a window
+
+    def row(words: Column, at: Column, first: Column, last: Column) -> Column:
+        span = _stretch(words, first, last - first + least_words)
+        key = F.when(at < 0, span).otherwise(_stretch(words, at, key_words))
+        return F.struct(key.alias("key"), span.alias("span"), first.alias("first"), last.alias("last"))
+
+    def grouped(words: Column) -> Column:
+        final = F.size(words) - least_words
+        anchors = F.filter(
+            F.sequence(F.lit(0), F.size(words) - 1), lambda at: F.pmod(F.xxhash64(F.get(words, at)), F.lit(ANCHORS)) == 0
+        )
 
+        def between(before: Column, at: Column) -> Column:
+            """The span of the anchor ``at``, and the windows after ``before`` that do not reach it."""
+            first, last = F.greatest(before + 1, at - reach), F.least(at, final)
+            own = F.when((first <= last) & (at < F.size(words)), F.array(F.struct(at.alias("at"), first.alias("first"), last.alias("last"))))
+            alone = F.transform(
+                _up_to(before + 1, F.least(at - reach - 1, final)),
+                lambda start: F.struct(F.lit(-1).alias("at"), start.alias("first"), start.alias("last")),
+            )
+            own = F.coalesce(own, F.array().cast("array<struct<at:int,first:int,last:int>>"))
+            return F.when(at - before <= reach + 1, own).otherwise(F.concat(alone, own))
 
-def _line(at: Column, hash_: Column, words: Column, previous: Column, following: Column) -> Column:
-    return F.struct(
-        at.alias("at"), hash_.alias("hash"), words.alias("words"), previous.alias("previous"), following.alias("following")
-    )
+        found = _bound(anchors, lambda places: F.flatten(F.zip_with(
+            F.concat(F.array(F.lit(-1)), places), F.concat(places, F.array(F.size(words))), between)))
+        kept = F.filter(found, lambda it: ~_one_word(words, it["first"], it["last"] - it["first"] + least_words))
+        return F.when(final >= 0, F.transform(kept, lambda it: row(words, it["at"], it["first"], it["last"])))
+
+    return docs.select(*KEY, F.inline(_bound(_words(F.col("text")), grouped)))
+
+
+def _later(rows: DataFrame, names: list[str]) -> DataFrame:
+    """The rows that are equal in ``names`` to a row at an earlier position."""
+    place = F.struct(*KEY, "first")
+    earliest = rows.groupBy(*names).agg(F.min(place).alias("source"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return rows.join(earliest, names).filter(place != F.col("source")).drop("source")
 
 
 def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Runs of lines that stand at an earlier position too: ``runs`` of first and last line per document."""
-    hashes = save_step(line_hashes(docs), "line-hashes")
-    prints = save_step(winnow(hashes, least_words), "line-fingerprints")
-    place = F.struct(*KEY, "at", "previous", "following")
-    earliest = prints.groupBy("hash").agg(F.min(place).alias("source"), F.count("*").alias("n")).filter("n > 1")
-    aligned = (
-        prints.join(earliest, "hash")
-        .filter(F.struct(*KEY, "at") != F.struct("source.doc_id", "source.content", "source.at"))
-        # A run long enough is this one line, or takes in the line before or after it.
-        .filter(
-            (-F.col("shortness") >= least_words // 2)
-            | (F.col("previous") == F.col("source.previous"))
-            | (F.col("following") == F.col("source.following"))
-        )
-        .select(
-            *KEY,
-            F.col("source.doc_id").alias("source_id"),
-            F.col("source.content").alias("source_content"),
-            (F.col("at") - F.col("source.at")).alias("shift"),
-        )
-        .distinct()
-    )
-    sources = hashes.select(
-        F.col("doc_id").alias("source_id"), F.col("content").alias("source_content"), F.col("hashes").alias("source_hashes")
-    )
-    # Both documents from the first line they have in common on this alignment.
-    skip, source_skip = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
-    length = F.least(F.size("hashes") - skip, F.size("source_hashes") - source_skip)
-    breaks = F.when(length > 0, F.filter(
-        F.sequence(F.lit(0), length - 1), lambda at: F.get("hashes", skip + at) != F.get("source_hashes", source_skip + at)
-    ))
-    extended = (
-        aligned.join(hashes, KEY)
-        .join(sources, ["source_id", "source_content"])
-        .select(*KEY, "words", skip.alias("skip"), length.alias("length"), breaks.alias("breaks"))
-        .select(*KEY, "words", "skip", F.explode(_runs_between(F.col("breaks"), F.col("length"))).alias("run"))
-        .select(*KEY, "words", (F.col("skip") + F.col("run.first")).alias("first"), (F.col("skip") + F.col("run.last")).alias("last"))
-        # Half the length is enough here: neighbouring runs may have different sources.
-        .withColumn("n_words", _total(F.slice("words", F.col("first") + 1, F.col("last") - F.col("first") + 1)))
-        .filter(F.col("n_words") >= least_words // 2)
-        .select(*KEY, "first", "last")
-        .distinct()
+    """Runs of words that stand at an earlier position too: ``runs`` of first and last word per document."""
+    texts = distinct_documents(docs)
+    every = save_step(spans(texts, least_words), "passage-spans")
+    common = every.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    shared = save_step(every.join(common, "key", "left_semi"), "shared-spans")
+    whole = _later(shared, ["key", "span"]).select(*KEY, "first", (F.col("last") + least_words - 1).alias("last"))
+
+    # The earliest copy of each span whose anchor words also stand in other surroundings.
+    place = F.struct(*KEY, "first", "last")
+    variants = save_step(shared.groupBy("key", "span").agg(F.min(place).alias("place")), "span-variants")
+    contested = variants.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    opened = variants.join(contested, "key", "left_semi").select("place.*")
+    opened = opened.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("opened"))
+
+    def windows(words: Column) -> Column:
+        starts = F.flatten(F.transform("opened", lambda it: F.sequence(it["first"], it["last"])))
+        starts = F.filter(starts, lambda start: ~_one_word(words, start, least_words))
+        return F.transform(starts, lambda start: F.struct(_stretch(words, start, least_words).alias("window"), start.alias("first")))
+
+    single = texts.join(opened, KEY).select(*KEY, F.inline(_bound(_words(F.col("text")), windows)))
+    partly = _later(save_step(single, "passage-windows"), ["window"]).select(
+        *KEY, "first", (F.col("first") + least_words - 1).alias("last")
     )
+
     order = Window.partitionBy(*KEY).orderBy("first", "last")
     reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
     islands = (
-        extended.withColumn("fresh", F.when(F.col("first") <= reach + 1, 0).otherwise(1))
+        whole.union(partly).withColumn("fresh", F.when(F.col("first") <= reach + 1, 0).otherwise(1))
         .withColumn("island", F.sum("fresh").over(order.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*KEY, "island")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
@@ -140,14 +141,19 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     return islands.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
-def _runs_between(breaks: Column, length: Column) -> Column:
-    """First and last index of each run of equal lines, given the places where the lines differ."""
-    bounds = F.zip_with(
-        F.concat(F.array(F.lit(-1)), breaks),
-        F.concat(breaks, F.array(length)),
-        lambda before, after: F.struct((before + 1).alias("first"), (after - 1).alias("last")),
-    )
-    return F.filter(bounds, lambda run: run["first"] <= run["last"])
+def _trimmed_to_sentences(words: Column, run: Column, least_words: int) -> Column:
+    """``run`` without one or two words of a neighbouring sentence that happen to agree as well."""
+
+    def ends(at: Column) -> Column:
+        """Whether a sentence or line ends with the word at this index."""
+        return (at < 0) | (at >= F.size(words) - 1) | F.get(words, at).rlike(r"[.!?]\s*$|\n")
+
+    first, last = run["first"], run["last"]
+    spare = last - first + 1 - least_words
+    after = F.when(ends(last) | (spare < 1), 0).when(ends(last - 1), 1).when((spare > 1) & ends(last - 2), 2).otherwise(0)
+    spare = spare - after
+    before = F.when(ends(first - 1) | (spare < 1), 0).when(ends(first), 1).when((spare > 1) & ends(first + 1), 2).otherwise(0)
+    return F.struct((first + before).alias("first"), (last - after).alias("last"))
 
 
 def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -156,42 +162,32 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
     Returns ``docs`` with all its columns, the shortened ``text`` and, added,
     ``n_removed``: the number of words deleted (a column of that name is replaced).
     A document that only repeats earlier ones ends up with an empty text.  "Earlier"
-    is by ``doc_id``, then by position.  Rows that share both ``doc_id`` and text
-    are one document and are treated alike; rows with a null ``doc_id`` or a null or
-    empty text stay as they are and match nothing.  An empty table stays empty.
+    is by ``doc_id``, then by position.  Words end at white space.  One word repeated
+    over and over is no passage.  Rows that share both ``doc_id`` and text are one
+    document and are treated alike; rows with a null ``doc_id`` or a null or empty
+    text stay as they are and match nothing.  An empty table stays empty.
     """
     runs = repeated_runs(docs, least_words).select(
         F.col("doc_id").alias("_run_id"), F.col("content").alias("_run_content"), F.col("runs").alias("_runs")
     )
     rows = docs.drop("n_removed").withColumn("_content", F.xxhash64("text"))
     joined = rows.join(runs, (F.col("doc_id") == F.col("_run_id")) & (F.col("_content") == F.col("_run_content")), "left")
+    body = F.ltrim(F.col("text"), F.lit(BLANKS))
+    lead = F.regexp_extract("text", f"^[{BLANKS}]*", 0)
 
-    def removed(lines: Column) -> Column:
-        return F.filter(
-            F.transform(
-                F.col("_runs"),
-                lambda run: F.struct(
-                    run["first"].alias("first"),
-                    run["last"].alias("last"),
-                    _total(F.transform(_trimmed(F.slice(lines, run["first"] + 1, run["last"] - run["first"] + 1)), _words)).alias("words"),
-                ),
-            ),
-            lambda run: run["words"] >= least_words,
-        )
-
-    def cut(lines: Column, runs: Column) -> Column:
+    def cut(words: Column, runs: Column) -> Column:
         """The stretches between the runs, joined."""
         starts = F.concat(F.array(F.lit(0)), F.transform(runs, lambda run: run["last"] + 1))
-        ends = F.concat(F.transform(runs, lambda run: run["first"]), F.array(F.size(lines)))
-        kept = F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(lines, start + 1, end - start), ""))
+        ends = F.concat(F.transform(runs, lambda run: run["first"]), F.array(F.size(words)))
+        kept = F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(words, start + 1, end - start), ""))
         return F.struct(
-            F.array_join(kept, "").alias("text"), _total(F.transform(runs, lambda run: run["words"])).alias("n_removed")
+            F.concat(F.when(runs[0]["first"] > 0, lead).otherwise(""), F.array_join(kept, "")).alias("text"),
+            F.aggregate(runs, F.lit(0), lambda total, run: total + run["last"] - run["first"] + 1).alias("n_removed"),
         )
 
-    # One-element arrays bind the lines and runs once per row.
-    outcome = F.transform(
-        F.array(_lines(F.col("text"))), lambda lines: F.transform(F.array(removed(lines)), lambda runs: cut(lines, runs))[0]
-    )[0]
+    # Each word with the white space after it; joined together they give the text again.
+    outcome = _bound(F.split(body, f"(?<=[{BLANKS}])(?=[^{BLANKS}])"), lambda words: _bound(
+        F.transform("_runs", lambda run: _trimmed_to_sentences(words, run, least_words)), lambda runs: cut(words, runs)))
     result = joined.withColumn("_outcome", F.when(F.col("_runs").isNotNull(), outcome))
     return result.select(
         *[

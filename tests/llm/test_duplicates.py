@@ -81,3 +81,34 @@ def test_later_passages_go(spark):
     for same in (1, 4, 5, 7, 8, 9, None):
         assert (got[same].text, got[same].n_removed) == (texts[same], 0), same
     assert repeated_lines.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def removed_words(rows, least):
+    """Per document, the words in windows of ``least`` words that stand earlier too."""
+    seen, removed = set(), {}
+    for doc, text in sorted(rows):
+        tokens, gone = text.split(), set()
+        for at in range(len(tokens) - least + 1):
+            window = tuple(tokens[at:at + least])
+            if window in seen:
+                gone.update(range(at, at + least))
+            seen.add(window)
+        removed[doc] = len(gone)
+    return removed
+
+
+def test_passages_without_capitals_or_full_stops(spark):
+    # Passages start and end anywhere, and earlier documents hold parts of them in other surroundings.
+    chance = random.Random(11)
+    pool, rows = words(chance, 600), []
+    for doc in range(80):
+        text = []
+        for _ in range(4):
+            start, length = chance.randrange(500), chance.choice([20, 49, 50, 51, 63, 90])
+            text += words(chance, chance.randint(1, 40)) + pool[start:start + length]
+        rows.append((doc, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(docs).collect()}
+    want = removed_words(rows, 50)
+    assert {doc: r.n_removed for doc, r in got.items()} == want and sum(want.values()) > 5000
+    assert all(len(got[doc].text.split()) == len(text.split()) - want[doc] for doc, text in rows)
