@@ -102,6 +102,7 @@ def _later(rows: DataFrame, names: list[str]) -> DataFrame:
     """The rows that are equal in ``names`` to a row at an earlier position."""
     place = F.struct(*KEY, "first")
     earliest = rows.groupBy(*names).agg(F.min(place).alias("source"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    earliest = save_step(earliest, "earliest-places")  # a join of two scans can split a common key over tasks
     return rows.join(earliest, names).filter(place != F.col("source")).drop("source")
 
 
@@ -109,14 +110,14 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Runs of words that stand at an earlier position too: ``runs`` of first and last word per document."""
     texts = distinct_documents(docs)
     every = save_step(spans(texts, least_words), "passage-spans")
-    common = every.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    common = save_step(every.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "common-keys")
     shared = save_step(every.join(common, "key", "left_semi"), "shared-spans")
     whole = _later(shared, ["key", "span"]).select(*KEY, "first", (F.col("last") + least_words - 1).alias("last"))
 
     # The earliest copy of each span whose anchor words also stand in other surroundings.
     place = F.struct(*KEY, "first", "last")
     variants = save_step(shared.groupBy("key", "span").agg(F.min(place).alias("place")), "span-variants")
-    contested = variants.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    contested = save_step(variants.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "contested-keys")
     opened = variants.join(contested, "key", "left_semi").select("place.*")
     opened = opened.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("opened"))
 

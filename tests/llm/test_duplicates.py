@@ -112,3 +112,14 @@ def test_passages_without_capitals_or_full_stops(spark):
     want = removed_words(rows, 50)
     assert {doc: r.n_removed for doc, r in got.items()} == want and sum(want.values()) > 5000
     assert all(len(got[doc].text.split()) == len(text.split()) - want[doc] for doc, text in rows)
+
+
+def test_copy_of_a_passage_whose_parts_stand_earlier(spark):
+    chance = random.Random(12)
+    lines = [" ".join(words(chance, 7)).capitalize() + ". " for _ in range(9)]
+    # Documents 0 to 8 hold one or three lines of the passage each, in other surroundings.
+    rows = [(i, " ".join(words(chance, 9)) + ". " + "".join(lines[i:i + 1 + i % 3]) + " ".join(words(chance, 9)).capitalize()) for i in range(9)]
+    rows += [(20, "".join(lines)), (21, "".join(lines)), (22, "Before. " + "".join(lines) + "After.")]
+    got = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {doc: r.n_removed for doc, r in got.items() if r.n_removed} == {21: 63, 22: 63}
+    assert got[22].text == "Before. After."
