@@ -79,7 +79,13 @@ class Best:
         rows, scores = rows[better], scores[better]
         if len(rows):
             scores = np.concatenate([self.scores[rows], scores], 1)
+            again = len(np.unique(ids)) < len(ids) or np.isin(ids, self.ids[rows]).any()
             ids = np.concatenate([self.ids[rows], np.broadcast_to(ids, (len(rows), len(ids)))], 1)
+            if again:  # an id takes one place, with its best score
+                order = np.lexsort((-scores, ids))
+                sorted_ids = np.take_along_axis(ids, order, 1)
+                at, place = np.nonzero(sorted_ids[:, 1:] == sorted_ids[:, :-1])
+                scores[at, order[at, place + 1]] = NONE
             order = np.lexsort((ids, -scores))[:, : self.scores.shape[1]]
             self.scores[rows] = np.take_along_axis(scores, order, 1)
             self.ids[rows] = np.take_along_axis(ids, order, 1)
@@ -112,7 +118,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     1, ``vec_id`` and ``score``; ties go to the smaller ``vec_id``, and a query with
     fewer candidates has fewer rows.  Rows with a null ``vec_id``, a null or an
     empty vector take no part, and vectors are only compared with queries of the
-    same length.  Repeated rows count once.  Empty tables give no rows.
+    same length.  Repeated rows count once, and a ``vec_id`` with several vectors counts
+    with its best score.  Empty tables give no rows.
     """
     usable = "vec_id is not null and size(vector) > 0"
     vectors, queries = (
@@ -135,7 +142,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
             found = found.union(save_step(_search_block(candidates, seed, k), "block-results"))
     ranked = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (
-        found.distinct().withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
+        found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        .withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
 
@@ -149,8 +157,7 @@ def _search_block(candidates: DataFrame, seed: Best, k: int) -> DataFrame:
 
         def flush() -> None:
             if ids:
-                distinct, at = np.unique(np.concatenate(ids), return_index=True)
-                best.search(Leaves(distinct, np.concatenate(vectors)[at]))
+                best.search(Leaves(np.concatenate(ids), np.concatenate(vectors)))
                 ids.clear()
                 vectors.clear()
 

@@ -67,6 +67,21 @@ def test_vector_search_equals_all_products(spark):
     assert vector_search.top_k(table.limit(0), table.limit(0), 5).count() == 0
 
 
+def test_copies_in_several_trees_take_one_place():
+    chance = np.random.default_rng(10)
+    ids, vectors = np.arange(1500), chance.integers(-9, 9, (1500, 6)).astype(float)
+    other = vectors.copy()
+    other[::7] = chance.integers(-9, 9, (len(other[::7]), 6))  # some ids have a second vector
+    queries = vectors[:40]
+    best = vector_search.Best(ids[:40], queries, 5)
+    for tree in (vectors, vectors, other):
+        best.search(vector_search.Leaves(ids, tree))
+    scores = np.maximum(queries @ vectors.T, queries @ other.T)
+    for query in range(40):
+        order = [i for i in np.lexsort((ids, -scores[query])) if i != query][:5]
+        assert best.ids[query].tolist() == order and best.scores[query].tolist() == scores[query, order].tolist()
+
+
 def test_licence_notices(spark):
     chance = random.Random(9)
     plain = [(i, "\n".join(" ".join("".join(chance.choices("abcdef", k=5)) for _ in range(9)) for _ in range(4))) for i in range(200)]
