@@ -161,3 +161,18 @@ def test_reply_places_across_blocks(spark, monkeypatch):
         return (at, 0) if to is None else (place(to)[0], place(to)[1] + 1)
 
     assert found == {at: (to, *place(at)) for at, to in answers.items()}
+
+
+def test_repeated_and_partial_quotes(spark, monkeypatch):
+    monkeypatch.setattr(quotations, "BLOCK", 4)
+    # Messages made up for this test.
+    rows = [
+        (1, "Thanks"), (2, "Shall we meet?\nI can do Monday.\n\nWho brings the\nslides?"), (3, "Thanks"),
+        (4, "> Thanks\nWelcome."),
+        (5, "> I can do Monday.\nMe too."),
+        (6, "> Shall we meet?\n> I can do Monday.\nYes.\n> Who brings the\n> slides?\nI do."),
+        (7, "> I do.\nGood."), (13, "> Thanks\nAgain."), (14, "Thanks"), (15, "> Thanks\nOnce more."),
+    ]
+    messages = spark.createDataFrame([("t", at, "user", text) for at, text in rows], "thread_id string, position long, role string, text string")
+    found = {row.position: row.parent for row in quotations.link_quotations(messages).collect()}
+    assert found == {1: None, 2: None, 3: None, 4: 3, 5: 2, 6: 2, 7: 6, 13: 3, 14: None, 15: 14}
