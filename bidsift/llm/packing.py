@@ -67,7 +67,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.marks = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges = self.tokenizer.model
         self.letters = LetterBytes()
 
@@ -84,7 +84,10 @@ class WordIds(dict):
 
 
 class WordEncoder:
-    """Encodes texts word by word with a lower-casing tokenizer that never joins words across a space."""
+    """Encodes texts word by word with a lower-casing tokenizer that never joins words across a space.
+
+    A text that holds one of the tokenizer's special marks is left to the tokenizer as a whole.
+    """
 
     def __init__(self, tokenizer_file: str):
         self.ids = WordIds(tokenizer_file)
@@ -92,8 +95,11 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         if len(self.ids) > CACHED_WORDS:
             self.ids.clear()
+        lowered = text.lower()
+        if any(mark in lowered for mark in self.ids.marks):
+            return array("I", self.ids.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if not UNUSUAL.search(text):
-            text = text.lower()
+            text = lowered
         return b"".join(map(self.ids.__getitem__, text.replace("\n", " ").split(" ")))
 
 

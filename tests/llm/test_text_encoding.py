@@ -7,12 +7,13 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from bidsift.llm import packing, piece_encoding
 
 ODD_TEXTS = [
     "", " ", "  a  b ", "\n\n x\t", "aaaaaaaaaaaaaaa", "日本語テキスト x", "éèê😀 zz 😀😀", "▁▁x", "x\u0000y", "</s><s>",
-    "don't we'll DON'T", "ΑΣ ΑΣ.", "İstanbul J̌ ÅK", "<|endoftext|> x", "-----====++++....", "word " * 5000,
+    "don't we'll DON'T", "ΑΣ ΑΣ.", "İstanbul J̌ ÅK", "<|endoftext|> x", "a<|endoftext|>B <|StartOfText|>", "-----====++++....", "word " * 5000,
 ]
 
 
@@ -30,8 +31,9 @@ def test_pieces_equal_the_library(texts):
 
 
 def test_words_equal_the_library(texts):
-    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    expected = encoder.ids.tokenizer.encode_batch(texts, add_special_tokens=False)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = packing.WordEncoder(tokenizer)
+    expected = Tokenizer.from_file(tokenizer).encode_batch(texts, add_special_tokens=False)
     assert [np.frombuffer(encoder.encode(text), "<u4").tolist() for text in texts] == [e.ids for e in expected]
 
 
