@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.llm import (
+    best_fit,
+    hard_negatives,
     licence_notices,
     near_duplicates,
     packing,
+    periodic_runs,
     piece_encoding,
     quality_rules,
     repeated_lines,
@@ -26,6 +29,7 @@ from bidsift.llm import (
 )
 
 END_ID = 2
+FIRST_ID = 0
 BASE_KINDS = ("assign", "access", "hex")
 
 
@@ -105,3 +109,32 @@ def licence_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every licence notice in the documents, by paragraph, with its family."""
     docs = _table(spark, tables_dir, "documents")
     return licence_notices.find_licences(docs, licence_notices.fit_model(docs))
+
+
+def whole_documents_packed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, cut only where longer than 2048 tokens, in as few sequences as best fit finds."""
+    return best_fit.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"), FIRST_ID)
+
+
+def hard_negatives_of(rows: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row of ``vec_id``, ``embedding``, ``label``, and for each of its positives."""
+    vectors = rows.select("vec_id", "label", vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return hard_negatives.mine(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The number of periodic runs in every text, the longest one, and digests of all runs and of the text without repeats."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs.find_runs(docs).withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.shorter")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(length * 1000 / period).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
