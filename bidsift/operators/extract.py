@@ -131,8 +131,8 @@ def _parse_result_batches(batches):
 def parse_result_pages(pages: DataFrame) -> DataFrame:
     """Parse each result page once into buyer tokens and tables (one row per page).
 
-    Pages normally arrive here already shuffled by url (one fetch per url), so
-    the parse runs over the shuffle's partitions as they are.
+    Pages are parsed where they are stored.  Where only the latest fetch of each
+    url counts, pass the result to ``sources.pages.latest_fetches``.
     """
     return pages.select("url", "fetched_at", "html").mapInArrow(_parse_result_batches, PARSED_RESULT_PAGES)
 

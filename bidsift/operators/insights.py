@@ -198,10 +198,10 @@ def insights_summary(cleaned: DataFrame) -> DataFrame:
 
 
 # --- the summary from mergeable partial aggregates ------------------------------------
-# Four partial aggregates, combined within each input batch, hold everything the
-# summary needs; they merge by sums, minimums and maximums.  The summary of raw
-# records computed this way equals insights_summary(clean_pipeline(records))
-# without the per-row join-back, and the streaming summary reuses it as is.
+# One partial aggregate, combined within each part of the input, holds everything the
+# summary needs, and parts merge by sums, minimums and maximums.  So runs and streams
+# aggregate only their new records.  The summary computed this way equals
+# insights_summary(clean_pipeline(records)) without joining bid facts back to the rows.
 
 def summary_inputs(records: DataFrame) -> DataFrame:
     """Raw records reduced to the cleaned columns the summary needs, one row per record."""
@@ -226,45 +226,23 @@ def summary_inputs(records: DataFrame) -> DataFrame:
     )
 
 
-def partials_of_inputs(rows: DataFrame) -> dict[str, DataFrame]:
-    """The four partial aggregates over ``summary_inputs`` rows."""
-    count = F.count(F.lit(1)).alias("rows")
-    return {
-        "per_category": rows.groupBy("bid_id", "item_category").agg(count),
-        "per_bid": rows.groupBy("bid_id").agg(
-            F.min("vendor_price").alias("min_price"),
-            F.max(_rank_is(flags.TOP_RANK)).alias("has_l1"),
-            F.min(F.when(_rank_is("L1"), F.col("vendor_price"))).alias("l1_price"),
-            F.min(F.when(_rank_is("L2"), F.col("vendor_price"))).alias("l2_price"),
-            F.min(F.struct("row_pos", "winner_name")).alias("first_winner"),
-            F.count_if(F.col("vendor_price").isNull()).alias("malformed"),
-        ),
-        "per_name": rows.groupBy("bid_id", "vendor_name").agg(count),
-        "per_winner_price": rows.groupBy("bid_id", "winner_price", "nonpositive").agg(count),
-    }
-
-
-def batch_partials(records: DataFrame) -> dict[str, DataFrame]:
-    """The four partial aggregates of one batch of raw records."""
-    return partials_of_inputs(summary_inputs(records))
-
-
-def summary_from_partials(
-    per_category: DataFrame, per_bid: DataFrame, per_name: DataFrame, per_winner_price: DataFrame
-) -> DataFrame:
-    """The ten-field insights summary from merged partial aggregates."""
-    bid_rows = per_category.groupBy("bid_id").agg(F.sum("rows").alias("bidders"))
-    n_bids = F.count(F.lit(1))
-    n_rows = F.coalesce(F.sum("bidders"), F.lit(0)).cast("bigint")
-    stats = bid_rows.agg(
-        n_bids.alias("total_bids"),
-        n_rows.alias("total_vendors"),
-        F.coalesce(F.bround(F.try_divide(n_rows, n_bids), 2), F.lit(0.0)).cast("double").alias("avg_bidders_per_bid"),
-        F.coalesce(
-            F.bround(F.try_divide(F.count_if(F.col("bidders") > 3) * F.lit(100.0), n_bids), 2), F.lit(0.0)
-        ).alias("bids_above_3_bidders_pct"),
+def summary_partials(records: DataFrame) -> DataFrame:
+    """Raw records, combined per bid, category, vendor name and winner price."""
+    return summary_inputs(records).groupBy("bid_id", "item_category", "vendor_name", "winner_price", "nonpositive").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("vendor_price").alias("min_price"),
+        F.max(_rank_is(flags.TOP_RANK)).alias("has_l1"),
+        F.min(F.when(_rank_is("L1"), F.col("vendor_price"))).alias("l1_price"),
+        F.min(F.when(_rank_is("L2"), F.col("vendor_price"))).alias("l2_price"),
+        F.min(F.struct("row_pos", "winner_name")).alias("first_winner"),
+        F.count_if(F.col("vendor_price").isNull()).alias("malformed"),
     )
-    bids = per_bid.groupBy("bid_id").agg(
+
+
+def summary_from_partials(partials: DataFrame) -> DataFrame:
+    """The ten-field insights summary from the ``summary_partials`` of all parts, put together."""
+    bids = partials.groupBy("bid_id").agg(
+        F.sum("rows").alias("bidders"),
         F.min("min_price").alias("min_price"),
         F.max("has_l1").alias("has_l1"),
         F.min("l1_price").alias("l1_price"),
@@ -272,8 +250,17 @@ def summary_from_partials(
         F.min("first_winner").alias("first_winner"),
         F.sum("malformed").alias("malformed"),
     )
-    gap = bids.where(F.col("l2_price") >= F.col("l1_price")).agg(
-        F.coalesce(F.bround(F.avg(F.col("l2_price") - F.col("l1_price")), 2), F.lit(0.0)).alias("avg_l1_l2_gap")
+    n_bids, n_rows = F.count(F.lit(1)), F.coalesce(F.sum("bidders"), F.lit(0)).cast("bigint")
+    gap = F.when(F.col("l2_price") >= F.col("l1_price"), F.col("l2_price") - F.col("l1_price"))
+    totals = bids.agg(
+        n_bids.alias("total_bids"),
+        n_rows.alias("total_vendors"),
+        F.coalesce(_round2(F.try_divide(n_rows, n_bids)), F.lit(0.0)).cast("double").alias("avg_bidders_per_bid"),
+        F.coalesce(
+            _round2(F.try_divide(F.count_if(F.col("bidders") > 3) * F.lit(100.0), n_bids)), F.lit(0.0)
+        ).alias("bids_above_3_bidders_pct"),
+        F.coalesce(_round2(F.avg(gap)), F.lit(0.0)).alias("avg_l1_l2_gap"),
+        F.coalesce(F.sum("malformed"), F.lit(0)).cast("bigint").alias("malformed_prices"),
     )
     wins = (
         bids.select(F.col("first_winner.winner_name").alias("name"))
@@ -285,20 +272,21 @@ def summary_from_partials(
         top_k(wins, [F.desc("wins"), F.asc("name")]), ["name", "wins"], "top_repeat_winners"
     )
     per_pair = (
-        per_category.where(F.col("item_category").isNotNull())
+        partials.where(F.col("item_category").isNotNull())
         .groupBy("bid_id", "item_category")
         .agg(F.sum("rows").alias("bidders"))
     )
     cats = per_pair.groupBy(F.col("item_category").alias("category")).agg(F.avg("bidders").alias("avg_bidders"))
     top_cats = top_k(cats, [F.desc("avg_bidders"), F.asc("category")]).select(
-        "position", "category", F.bround("avg_bidders", 2).alias("avg_bidders")
+        "position", "category", _round2(F.col("avg_bidders")).alias("avg_bidders")
     )
     categories = ranked_list(top_cats, ["category", "avg_bidders"], "most_competitive_categories")
-    names = per_name.groupBy("bid_id", "vendor_name").agg(F.sum("rows").alias("rows"))
+    names = partials.groupBy("bid_id", "vendor_name").agg(F.sum("rows").alias("rows"))
     duplicates = names.agg(
         F.coalesce(F.sum(F.when(F.col("rows") > 1, F.col("rows"))), F.lit(0)).cast("bigint").alias("duplicate_vendors")
     )
-    priced = per_winner_price.groupBy("bid_id", "winner_price", "nonpositive").agg(F.sum("rows").alias("rows"))
+    # Rows alike in what the anomaly rules look at are judged together.
+    priced = partials.groupBy("bid_id", "winner_price", "nonpositive").agg(F.sum("rows").alias("rows"))
     judged = priced.join(bids.select("bid_id", "min_price", "has_l1"), "bid_id")
     anomalous = (
         ~F.coalesce(F.col("has_l1"), F.lit(False))
@@ -308,14 +296,11 @@ def summary_from_partials(
     anomalies = judged.agg(
         F.coalesce(F.sum(F.when(anomalous, F.col("rows"))), F.lit(0)).cast("bigint").alias("anomalies_detected")
     )
-    malformed = bids.agg(F.coalesce(F.sum("malformed"), F.lit(0)).cast("bigint").alias("malformed_prices"))
     return (
-        stats.crossJoin(gap)
-        .crossJoin(winners)
+        totals.crossJoin(winners)
         .crossJoin(categories)
         .crossJoin(duplicates)
         .crossJoin(anomalies)
-        .crossJoin(malformed)
         .select(
             "total_bids",
             "total_vendors",
@@ -335,8 +320,6 @@ def summary_from_partials(
     )
 
 
-
-
 def insights_summary_of_records(records: DataFrame) -> DataFrame:
-    """The ten-field summary straight from raw records, through the partial aggregates."""
-    return summary_from_partials(**batch_partials(records))
+    """The ten-field summary straight from raw records, through the partial aggregate."""
+    return summary_from_partials(summary_partials(records))

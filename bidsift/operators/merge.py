@@ -1,8 +1,9 @@
 """Matching technical to financial evaluations, and assembling vendor records.
 
-Both evaluation tables of a page sit in the page's parsed row, so matching is
-done inside the row with array expressions: no shuffle, and a technical row
-can never fan out.  Exact matches compare lower-cased names; the financial
+Both evaluation tables of a page sit in the page's parsed row, so matching needs
+no shuffle, and a technical row can never fan out.  The names of each page are looked
+up in hashed indexes (``functions.names``), so a page with many thousand vendors takes
+time in proportion to them.  Exact matches compare lower-cased names; the financial
 row with the largest ``row_pos`` wins among equal names.  Partial matches try
 the page's distinct financial names in order of first appearance.
 """
@@ -14,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidsift.functions import text
+from bidsift.functions import names, text
 from bidsift.operators import extract, flags
 from bidsift.schemas import BUYER_FIELDS
 
@@ -35,64 +36,23 @@ _EVAL_FIELDS = [
 ]
 
 
-def _keyed_financial(fin: Column) -> Column:
-    return F.transform(
-        fin,
-        lambda f: F.struct(
-            F.lower(f["vendor_name"]).alias("key"),
-            f["vendor_price"].alias("vendor_price"),
-            f["vendor_rank"].alias("vendor_rank"),
-        ),
-    )
-
-
-def _last_with_key(fin_keyed: Column, key: Column) -> Column:
-    return F.try_element_at(F.filter(fin_keyed, lambda f: f["key"] == key), F.lit(-1))
-
-
-def _pair_each(arr: Column, ctx: Column, fn) -> Column:
-    """``fn(element, ctx)`` for every element; ``ctx`` is computed once per page."""
-    return F.zip_with(arr, F.array_repeat(ctx, F.size(arr)), fn)
-
-
-def _candidates(fin_keyed: Column) -> Column:
-    """Distinct financial names in first-appearance order, with their last row's values."""
-    keys = F.array_distinct(F.transform(fin_keyed, lambda f: f["key"]))
-    return _pair_each(keys, fin_keyed, lambda k, fk: _last_with_key(fk, k))
-
-
-def _partial_for(cands: Column, key: Column) -> Column:
-    hits = F.filter(cands, lambda c: c["key"].contains(key) | key.contains(c["key"]))
-    return F.get(hits, 0)
-
-
 def evaluation_arrays(
     parsed: DataFrame, parse_price: Callable[[Column], Column] = text.parse_extracted_price
 ) -> DataFrame:
     """Per page: technical rows with their exact and partial matches, and merged rows.
 
     Adds ``matched_tech`` (technical rows with ``exact`` and ``partial``
-    structs) and ``merged`` (the page's vendor rows in order).  Exact matching
-    scans the page's financial rows once per technical row; partial matching
-    runs only for rows without an exact match.  ``parse_price`` reads the price
-    cells, as in ``extract.financial_rows``.
+    structs) and ``merged`` (the page's vendor rows in order).  ``parse_price``
+    reads the price cells, as in ``extract.financial_rows``.
     """
     pages = extract.financial_rows(extract.technical_rows(parsed), parse_price)
-    pages = pages.withColumn("_fin_keyed", _keyed_financial(F.col("fin")))
-    pages = pages.withColumn("_cands", _candidates(F.col("_fin_keyed")))
-    with_exact = _pair_each(
-        F.col("tech"),
-        F.col("_fin_keyed"),
-        lambda t, fk: F.struct(t.alias("t"), _last_with_key(fk, F.lower(t["vendor_name"])).alias("exact")),
-    )
-    pages = pages.withColumn("_tech_exact", with_exact)
-    matched = _pair_each(
-        F.col("_tech_exact"),
-        F.col("_cands"),
-        lambda s, cands: F.struct(
-            s["t"].alias("t"),
-            s["exact"].alias("exact"),
-            F.when(s["exact"].isNull(), _partial_for(cands, F.lower(s["t"]["vendor_name"]))).alias("partial"),
+    lowered = [F.transform(side, lambda row: F.lower(row["vendor_name"])) for side in ("tech", "fin")]
+    pages = pages.withColumn("_places", names.matched_places(*lowered))
+    matched = F.zip_with(
+        "tech",
+        "_places",
+        lambda t, m: F.struct(
+            t.alias("t"), F.get("fin", m["exact"]).alias("exact"), F.get("fin", m["partial"]).alias("partial")
         ),
     )
     pages = pages.withColumn("matched_tech", matched)
@@ -133,7 +93,7 @@ def evaluation_arrays(
     ).otherwise(
         extract.with_page_context(F.col("fin"), F.size("fin").cast("int"), from_fin)
     )
-    return pages.withColumn("merged", merged).drop("_fin_keyed", "_cands", "_tech_exact")
+    return pages.withColumn("merged", merged).drop("_places")
 
 
 def _match_rows(pages: DataFrame, which: str, only_unmatched: bool) -> DataFrame:
@@ -174,46 +134,23 @@ def merge_evaluations(parsed: DataFrame) -> DataFrame:
 
 
 def result_page_rows(
-    parsed: DataFrame, parse_price: Callable[[Column], Column] = text.parse_extracted_price
+    parsed: DataFrame,
+    parse_price: Callable[[Column], Column] = text.parse_extracted_price,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Merged evaluations with the page's buyer fields, from one parse of each page."""
+    """Merged evaluations with the page's buyer fields, and its columns ``keep``, from one parse of each page."""
     pages = evaluation_arrays(parsed, parse_price)
     buyer = extract.buyer_columns(F.coalesce(F.col("buyer_tokens"), F.array().cast("array<string>")))
     return (
-        pages.select("url", *[buyer[f].alias(f) for f in BUYER_FIELDS], extract.explode_rows("merged"))
+        pages.select("url", *keep, *[buyer[f].alias(f) for f in BUYER_FIELDS], extract.explode_rows("merged"))
         .where(F.col("row_pos").isNotNull())
-        .select("url", *_EVAL_FIELDS, *BUYER_FIELDS)
+        .select("url", *keep, *_EVAL_FIELDS, *BUYER_FIELDS)
     )
 
 
 # --- records -----------------------------------------------------------------------
 
-_LISTING_COPY = ["bid_id", "item_category", "quantity", "bid_value", "award_date", "result_page_url"]
-
-
-def pair_listings_with_pages(listings: DataFrame, page_rows: DataFrame) -> DataFrame:
-    """Copy listing and buyer fields onto each vendor row of the listing's result page.
-
-    The page's ``buyer_name`` replaces the card's, even when ''.  Listings whose
-    page gave no vendor rows vanish.
-    """
-    cards = listings.select("page_num", "card_pos", *_LISTING_COPY)
-    rows = page_rows.withColumnRenamed("url", "result_page_url")
-    return cards.join(rows, "result_page_url", "inner")
-
-
-def first_listing_per_bid(records: DataFrame) -> DataFrame:
-    """Keep only the rows of each bid's first listing (smallest page_num, card_pos).
-
-    Listings without vendor rows never compete, since they have no rows here.
-    """
-    first = records.groupBy("bid_id").agg(
-        F.min(F.struct("page_num", "card_pos")).alias("_first")
-    )
-    keyed = records.join(first, "bid_id")
-    return keyed.where(
-        (F.col("page_num") == F.col("_first.page_num")) & (F.col("card_pos") == F.col("_first.card_pos"))
-    ).drop("_first")
+LISTING_COPY = ["bid_id", "item_category", "quantity", "bid_value", "award_date", "result_page_url"]
 
 
 ASSEMBLED_COLUMNS = [
@@ -254,7 +191,7 @@ def first_yielding_listings(listings: DataFrame, page_rows: DataFrame) -> DataFr
     yielding = page_rows.select(F.col("url").alias("result_page_url")).distinct()
     candidates = listings.join(yielding, "result_page_url", "left_semi")
     first = candidates.groupBy("bid_id").agg(
-        F.min(F.struct("page_num", "card_pos", *[c for c in _LISTING_COPY if c != "bid_id"])).alias("_f")
+        F.min(F.struct("page_num", "card_pos", *[c for c in LISTING_COPY if c != "bid_id"])).alias("_f")
     )
     return first.select("bid_id", "_f.*")
 

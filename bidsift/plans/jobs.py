@@ -16,16 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.functions import text
-from bidsift.operators import extract, insights, merge, selection
-from bidsift.plans.cleaning import clean_pipeline
-from bidsift.schemas import LISTING_PAGES, RAW_RECORD_COLUMNS, RAW_RECORDS, require_columns
+from bidsift.operators import extract, flags, insights, merge, selection
+from bidsift.plans.cleaning import clean_rows, flag_rows
+from bidsift.schemas import LISTING_PAGES, require_columns
 from bidsift.session import checkpoint_root
 from bidsift.sources import published, sinks, store
-from bidsift.sources.pages import latest_fetches
+from bidsift.sources.pages import latest_fetches, pages_of_urls
 
-
-# Commits a run makes.  Each one reads the stored pages once more, which costs far
-# less than parsing them, and saves the work of the bids in it.
+# Parts in which a run stores its new records.  Each one that is stored survives a stop.
 SLICES = 4
 
 
@@ -70,23 +68,34 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def summarize_records(spark: SparkSession, records: DataFrame, work: str) -> DataFrame:
-    """The ten-field summary of raw records, with its inputs and partials written once.
+    """The ten-field summary of raw records, whose partial aggregate is written once.
 
-    The cleaned summary inputs are written first (one pass of the row-level
-    rules), then the four small partial aggregates; the summary reads those, so
-    no branch repeats the row-level work.
+    One pass of the row-level rules and one grouped aggregate; every part of the
+    summary then reads that small result.
     """
-    inputs = materialize(spark, insights.summary_inputs(records), f"{work}/summary_inputs")
-    parts = {
-        name: materialize(spark, df, f"{work}/summary_partials/{name}")
-        for name, df in insights.partials_of_inputs(inputs).items()
-    }
-    return insights.summary_from_partials(**parts)
+    return insights.summary_from_partials(
+        materialize(spark, insights.summary_partials(records), f"{work}/summary_partials")
+    )
+
 
+def clean_records(spark: SparkSession, records: DataFrame, work: str) -> DataFrame:
+    """Cleaned and flagged records, written below ``work``.
+
+    The rows are cleaned and written first, so the flags, which need facts about whole
+    bids, do not run the row-level rules again.
+    """
+    rows = materialize(spark, clean_rows(records), f"{work}/cleaned_rows")
+    return materialize(spark, flag_rows(rows), f"{work}/cleaned")
 
-def parse_pages_once(spark: SparkSession, result_pages: DataFrame, work: str) -> DataFrame:
-    """Parse result pages into a written table of buyer tokens and tables."""
-    return materialize(spark, extract.parse_result_pages(result_pages), f"{work}/parsed_result_pages")
+
+def parse_pages_once(spark: SparkSession, fetches: DataFrame, work: str) -> DataFrame:
+    """Parse stored fetches into a written table of buyer tokens and tables, one row per url.
+
+    Pages are parsed where they are stored, and only the parsed rows are shuffled to
+    keep each url's latest fetch.
+    """
+    parsed = latest_fetches(extract.parse_result_pages(fetches))
+    return materialize(spark, parsed, f"{work}/parsed_result_pages")
 
 
 @dataclass
@@ -99,7 +108,7 @@ class ResultPageOutputs:
 def extract_result_pages(spark: SparkSession, result_pages: DataFrame, work: str) -> ResultPageOutputs:
     """Parse every result page once into buyer details and merged vendor evaluations.
 
-    ``result_pages`` must hold one fetch per url (``read_result_pages``).  Writes
+    ``result_pages`` holds the stored fetches, of which each url's latest counts.  Writes
     the buyer table and the merged evaluations table below ``work``; returns
     them and their join (one row per merged evaluation with its buyer fields).
     """
@@ -120,19 +129,12 @@ class RunOutputs:
     out: str
 
 
-def _records_of_bids(
-    spark: SparkSession,
-    bids: DataFrame,
-    result_pages: DataFrame,
-    parse_price: Callable[[Column], Column],
-    work: str,
+def _page_rows_of(
+    result_pages: DataFrame, urls: DataFrame, parse_price: Callable[[Column], Column] = text.parse_extracted_price
 ) -> DataFrame:
-    """Raw vendor records of the listed ``bids``, from the latest fetch of each of their pages."""
-    wanted = bids.select(F.col("result_page_url").alias("url")).where(F.col("url") != "").distinct()
-    latest = latest_fetches(result_pages.join(wanted, "url", "left_semi"))
-    parsed = extract.parse_result_pages(latest)
-    page_rows = materialize(spark, merge.result_page_rows(parsed, parse_price), f"{work}/page_rows")
-    return merge.assemble_records(bids, page_rows).select(*RAW_RECORD_COLUMNS)
+    """Vendor rows of the latest fetches of the pages with these ``urls``, in one pass over the stored pages."""
+    parsed = latest_fetches(extract.parse_result_pages(pages_of_urls(result_pages, urls)))
+    return merge.result_page_rows(parsed, parse_price)
 
 
 def process_bids_incremental(
@@ -153,44 +155,66 @@ def process_bids_incremental(
     ``result_pages`` holds the stored fetches (repeats allowed).  Listings are
     capped by ``max_bids`` before the resume filter.  With ``resume`` bids already
     in the store are skipped and the store is appended to; without it nothing is
-    skipped and the first new commit replaces the store's contents.
+    skipped and the new records replace the store's contents.
 
-    New records are committed in ``slices`` of whole bids, so a run that is
-    stopped keeps the slices it finished, and resuming does the rest.  In each
-    slice only the latest fetches of its bids' pages are parsed.
+    The pages of all new bids are read and parsed once.  Their vendor rows are written in
+    ``slices`` of whole bids, which are then stored one by one, so a run that is
+    stopped keeps the slices it finished, and resuming does the rest.
 
-    Cleaned rows cover the stored rows (when resuming) plus the new ones.  Outputs
-    go below ``out``: listings, failed bids, CSV, JSON and the summary; with no
-    records at all the last three are not written.  Once all are complete, the
-    run becomes the newest one at ``publish_at`` (see ``sources.published``).
+    Cleaned rows cover the stored rows (when resuming) plus the new ones.  The summary
+    is merged from the parts that this run and earlier ones stored.  Outputs go below
+    ``out`` under the names in ``sources.published``; with no records at all the last
+    three are not written.  With ``publish_at`` they are moved there once all are complete.
     ``parse_price`` reads the price cells of result pages;
     ``text.parse_cleaned_price`` also keeps forms such as 'Rs. 500'.
     """
     work = f"{out}/_work"
-    listings = ingest_listing_snapshots(listing_pages, f"{out}/listings_json", max_bids, base_url, work)
-    processed = store.read_processed_records(spark, store_path) if resume else store.empty_records(spark)
-    pending = selection.pending_bids(listings, processed) if resume else listings
-    pending = materialize(spark, pending, f"{work}/pending_listings")
+    earlier = [] if resume else [run.run_id for run in store.current_runs(spark, store_path).collect()]
+    listings = ingest_listing_snapshots(listing_pages, f"{out}/{published.LISTINGS}", max_bids, base_url, work)
+    pending = selection.pending_bids(listings, store.read_processed_records(spark, store_path)) if resume else listings
+    in_slice = F.pmod(F.xxhash64("bid_id"), F.lit(slices)).cast("int")
+    pending = materialize(spark, pending.withColumn("slice", in_slice), f"{work}/pending_listings")
     failed = selection.failed_bids(pending, result_pages)
-    sinks.write_failed_bids(failed, f"{out}/failed_bids_json")
+    sinks.write_failed_bids(failed, f"{out}/{published.FAILED_BIDS}")
 
-    commits = []
+    wanted = pending.where("result_page_url <> ''").select(F.col("result_page_url").alias("url"), "slice").distinct()
+    page_rows = _page_rows_of(result_pages, wanted, parse_price).join(wanted, "url")
+    page_rows.write.partitionBy("slice").parquet(f"{work}/page_rows")
+    page_rows = spark.read.schema(page_rows.schema).parquet(f"{work}/page_rows")
+    runs = []
     for part in range(slices):
-        bids = pending.where(F.pmod(F.xxhash64("bid_id"), F.lit(slices)) == part)
-        new = _records_of_bids(spark, bids, result_pages, parse_price, f"{work}/slice-{part}")
-        commits.append(store.append_processed_records(spark, new, store_path, replace=not resume and part == 0))
-    new_records = spark.read.schema(RAW_RECORDS).parquet(*commits)
-
-    records = store.read_processed_records(spark, store_path)
-    cleaned = clean_pipeline(records)
-    summary = insights.insights_summary(cleaned)
-    if records.limit(1).count() > 0:
-        cleaned_path = f"{work}/cleaned"
-        cleaned = materialize(spark, cleaned, cleaned_path)
-        sinks.export_csv(cleaned, f"{out}/final_dataset_csv")
-        sinks.export_json(cleaned, f"{out}/final_dataset_json")
-        summary = insights.insights_summary(cleaned)
-        sinks.write_summary(summary, f"{out}/insights_summary_json")
+        bids, rows = (df.where(F.col("slice") == part).drop("slice") for df in (pending, page_rows))
+        new = merge.assemble_records(bids, rows)
+        runs.append(store.append_processed_records(spark, new, store_path, replaces=earlier if part == 0 else ()))
+    new_records = store.read_processed_records(
+        spark, store_path, store.current_runs(spark, store_path).where(F.col("run_id").isin(runs))
+    )
+
+    cleaned = clean_records(spark, store.read_processed_records(spark, store_path), work)
+    summary = materialize(spark, store.stored_summary(spark, store_path), f"{work}/summary")
+    if not cleaned.isEmpty():
+        sinks.export_csv(cleaned, f"{out}/{published.DATASET_CSV}")
+        sinks.export_json(cleaned, f"{out}/{published.DATASET_JSON}")
+        sinks.write_summary(summary, f"{out}/{published.SUMMARY}")
     if publish_at:
-        published.publish_run(spark, publish_at, out)
+        published.publish(spark, publish_at, out)
     return RunOutputs(cleaned, summary, failed, new_records, store_path, out)
+
+
+def refresh_stored_bids(spark: SparkSession, fetches: DataFrame, store_path: str) -> str:
+    """Replace the stored records of bids whose result page was fetched again; returns the new run's id.
+
+    Each url counts by its latest fetch in ``fetches``.  A stored bid whose page, as named by
+    its first row, has vendor rows there gets one record per vendor row, with the page's
+    buyer and a winner chosen anew; its listing fields stay.  All its old records go.  Other
+    bids keep every row, so refreshing again changes nothing.
+    """
+    stored = store.read_processed_records(spark, store_path)
+    first = F.min(F.struct("row_pos", *[c for c in merge.LISTING_COPY if c != "bid_id"])).alias("_first")
+    bids = stored.groupBy("bid_id").agg(first).select("bid_id", "_first.*").drop("row_pos")
+    bids = bids.where("result_page_url <> ''")
+    rows = _page_rows_of(fetches, bids.select(F.col("result_page_url").alias("url")))
+    renewed = bids.join(rows.withColumnRenamed("url", "result_page_url"), "result_page_url")
+    work = f"{store_path}/_work/{store.new_run_id()}"
+    renewed = flags.attach_winner(materialize(spark, renewed, work))
+    return store.append_processed_records(spark, renewed, store_path, refreshes=True)

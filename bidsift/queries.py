@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from bidsift.functions import text as _t
 from bidsift.operators import cleaning, extract, flags, insights, merge, reports, selection
-from bidsift.plans import jobs
-from bidsift.plans.cleaning import clean_pipeline, clean_rows, flag_rows
+from bidsift.plans import cobidders, jobs
+from bidsift.plans.cleaning import clean_pipeline, clean_rows
 from bidsift.schemas import CLEANED_EXPORT, LISTING_FIELDS, RAW_RECORDS, require_columns
 from bidsift.sources import pages as page_sources
+from bidsift.session import checkpoint_root
 from bidsift.sources import published, sinks, store
 
 
@@ -47,7 +48,8 @@ def result_page_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return extract.parse_result_pages(result_pages(spark, tables_dir))
+    """Each url's latest fetch, parsed; the HTML itself is never shuffled."""
+    return page_sources.latest_fetches(extract.parse_result_pages(result_page_fetches(spark, tables_dir)))
 
 
 def _cards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,9 +65,7 @@ def _keyed(df: DataFrame, *cols: str) -> DataFrame:
 
 def clean_bid_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean and flag the stored records; the cleaned table is written and read back."""
-    out = jobs.new_run_folder(spark)
-    rows = jobs.materialize(spark, _pre_flags(spark, tables_dir), f"{out}/cleaned_rows")
-    return jobs.materialize(spark, flag_rows(rows), f"{out}/cleaned")
+    return jobs.clean_records(spark, records(spark, tables_dir), jobs.new_run_folder(spark))
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,6 +218,11 @@ def ministry_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ministry_competition(records(spark, tables_dir))
 
 
+def repeat_cobidders(spark: SparkSession, tables_dir: str, min_bids: int = 3) -> DataFrame:
+    """Pairs of vendors that keep meeting in the same bids, with the wins of each there."""
+    return cobidders.repeat_cobidders(records(spark, tables_dir), jobs.new_run_folder(spark), min_bids)
+
+
 def duplicate_vendor_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_vendor_groups(records(spark, tables_dir))
 
@@ -274,12 +279,13 @@ def pending_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failed pending bids, also written as JSON to a fresh run folder."""
+    """Failed pending bids, also written as JSON to a place that always holds the newest list."""
     out = jobs.new_run_folder(spark)
     pending = jobs.materialize(spark, pending_bids(spark, tables_dir), f"{out}/pending_listings")
     fetches = result_page_fetches(spark, tables_dir)
     failed = jobs.materialize(spark, selection.failed_bids(pending, fetches), f"{out}/failed_bids")
-    sinks.write_failed_bids(failed, f"{out}/failed_bids_json")
+    sinks.write_failed_bids(failed, f"{out}/{published.FAILED_BIDS}")
+    published.publish(spark, f"{checkpoint_root(spark)}/bidsift-outputs", out, (published.FAILED_BIDS,))
     return failed
 
 
@@ -319,8 +325,7 @@ def _pending_page_rows(spark: SparkSession, tables_dir: str):
     """
     out = jobs.new_run_folder(spark)
     pending = jobs.materialize(spark, pending_bids(spark, tables_dir), f"{out}/pending_listings")
-    parsed = extract.parse_result_pages(result_pages(spark, tables_dir))
-    return pending, jobs.materialize(spark, merge.result_page_rows(parsed), f"{out}/page_rows")
+    return pending, jobs.materialize(spark, merge.result_page_rows(_parsed(spark, tables_dir)), f"{out}/page_rows")
 
 
 def assemble_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,7 +362,7 @@ def bid_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     listings = jobs.materialize(spark, selection.select_listings(_cards(spark, tables_dir)), f"{out}/listings")
     stored = records(spark, tables_dir)
     pending = selection.pending_bids(listings, stored)
-    parsed = jobs.parse_pages_once(spark, result_pages(spark, tables_dir), out)
+    parsed = jobs.parse_pages_once(spark, result_page_fetches(spark, tables_dir), out)
     page_rows = jobs.materialize(spark, merge.result_page_rows(parsed), f"{out}/page_rows")
     assembled = merge.assemble_records(pending, page_rows)
     return reports.bid_run_outcomes(listings, stored, assembled, selection.failed_bids(pending, parsed))
@@ -384,22 +389,22 @@ def ingest_listing_snapshots(spark: SparkSession, tables_dir: str, max_bids: int
 
 def extract_result_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = jobs.new_run_folder(spark)
-    return jobs.extract_result_pages(spark, result_pages(spark, tables_dir), out).rows
+    return jobs.extract_result_pages(spark, result_page_fetches(spark, tables_dir), out).rows
 
 
 def read_processed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.read_processed_records(spark, _path(tables_dir, "bid_records"))
+    return store.read_record_table(spark, _path(tables_dir, "bid_records"))
 
 
 def _seeded_store(spark: SparkSession, tables_dir: str, out: str) -> str:
-    """A new store below ``out`` whose first commit points at the stored records."""
+    """A new store below ``out`` that begins with the stored records."""
     path = f"{out}/store"
-    store.commit_reference(spark, path, _path(tables_dir, "bid_records"))
+    store.append_processed_records(spark, records(spark, tables_dir), path)
     return path
 
 
 def compact_processed_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A store grown by appends, each with part of the stored bids, rewritten as one commit that keeps every row once."""
+    """A store grown by appends, each with part of the stored bids, rewritten as one run that keeps every row once."""
     path = f"{jobs.new_run_folder(spark)}/store"
     rows, appends = records(spark, tables_dir), 3
     for part in range(appends):
@@ -427,6 +432,15 @@ def process_bids_incremental(
     return run.cleaned
 
 
+def refresh_stored_bids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored records, cleaned, after those of bids with a new fetch in ``page_refetches`` were replaced."""
+    out = jobs.new_run_folder(spark)
+    path = _seeded_store(spark, tables_dir, out)
+    fetches = page_sources.read_result_page_fetches(spark, _path(tables_dir, "page_refetches"))
+    jobs.refresh_stored_bids(spark, fetches, path)
+    return jobs.clean_records(spark, store.read_processed_records(spark, path), f"{out}/_work")
+
+
 def publish_run_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records in each published output after a run that follows an earlier, smaller one at the same place.
 

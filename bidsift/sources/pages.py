@@ -21,16 +21,40 @@ def read_listing_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_fetches(pages: DataFrame) -> DataFrame:
-    """One row per url: the fetch with the latest ``fetched_at``.
+    """One row per url: the fetch with the latest ``fetched_at``, with all its other columns.
 
     Rows equal in url and fetched_at are copies of one fetch, so any of them
     will do.  ``max_by`` combines map-side, so repeated fetches of a popular
-    url shrink before the shuffle.
+    url shrink before the shuffle.  Parse pages first where that is possible:
+    then their HTML is never shuffled.
     """
-    return pages.groupBy("url").agg(
-        F.max("fetched_at").alias("fetched_at"),
-        F.max_by("html", "fetched_at").alias("html"),
+    rest = [c for c in pages.columns if c not in ("url", "fetched_at")]
+    latest = pages.groupBy("url").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max_by(F.struct(*rest), "fetched_at").alias("_page")
     )
+    return latest.select("url", "fetched_at", "_page.*")
+
+
+URL_PLACES = 1 << 27  # 16 MB of bits, so the marks can always be broadcast
+
+
+def pages_of_urls(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """The pages whose ``url`` is in ``urls``, and a few others, without moving any HTML.
+
+    Each url marks one bit by its hash, and pages whose bit is marked stay.  Pages of
+    other urls that share a bit stay too, so join the parsed rows with ``urls``.
+    """
+    place = F.pmod(F.xxhash64("url"), F.lit(URL_PLACES))
+    marks = (
+        urls.select(F.bitmap_bucket_number(place).alias("_bucket"), F.bitmap_bit_position(place).alias("_bit"))
+        .groupBy("_bucket")
+        .agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_marks", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0
+    near = pages.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "_bucket")
+    return near.where(marked).select(*pages.columns)
 
 
 def read_result_page_fetches(spark: SparkSession, path: str) -> DataFrame:

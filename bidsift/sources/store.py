@@ -1,170 +1,139 @@
 """The store of processed vendor records.
 
-Layout: a folder of commits, ``commit=<n>`` with increasing ``n``, each a
-Parquet table of raw records.  A run writes its records into a staging folder
-(ignored by readers, as its name starts with '_') and then renames it into
-place, so a run's records appear all at once or not at all: a bid is never
-stored partly, and a stopped run leaves nothing behind for the next run to
-skip wrongly.  A run that starts afresh marks its commit as a replacement;
-readers then ignore earlier commits, so nothing has to be deleted.
+Every run writes its records as a partition of one Parquet table,
+``records/run_id=<id>``, and its part of the insights summary as a partition of
+another.  Then it adds one row to the small table of finished runs.  Readers join
+with that table, so they see a run's rows all at once or not at all, and what a
+stopped run left behind is never read.
+
+A run can name earlier runs that it replaces, as a fresh run and a compaction do.
+Readers then ignore those runs, and only those, so runs that finish in the meantime
+lose nothing.  A run can also refresh bids: its rows then stand for all earlier rows
+of the bids it holds.  Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidsift.operators import insights
 from bidsift.schemas import RAW_RECORD_COLUMNS, RAW_RECORDS, require_columns
+from bidsift.sources.files import read_if_present
+
+RECORDS = "records"
+SUMMARY_PARTIALS = "summary_partials"
+FINISHED_RUNS = "finished_runs"
+
+# One row per finished run.  ``as_of`` orders runs that refresh the same bids.
+RUNS = "run_id string, as_of timestamp, replaces array<string>, refreshes boolean"
+
+
+def new_run_id() -> str:
+    return f"run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
-COMMIT_PREFIX = "commit="
-REPLACES_MARKER = "_REPLACES_EARLIER"
-STAGING = "_staging"
-CLAIMS = "_claims"
-SOURCE = "_SOURCE"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def _commits(spark: SparkSession, store: str) -> list[tuple[int, str]]:
-    fs, root = _fs(spark, store)
-    if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(COMMIT_PREFIX):
-            suffix = name[len(COMMIT_PREFIX):]
-            if suffix.isdigit():
-                found.append((int(suffix), status.getPath().toString()))
-    return sorted(found)
-
-
-def visible_commits(spark: SparkSession, store: str) -> list[str]:
-    """Commit folders readers see: from the last replacement on."""
-    commits = _commits(spark, store)
-    start = 0
-    for i, (_, path) in enumerate(commits):
-        fs, marker = _fs(spark, f"{path}/{REPLACES_MARKER}")
-        if fs.exists(marker):
-            start = i
-    return [_rows_of(spark, path) for _, path in commits[start:]]
-
-
-def _rows_of(spark: SparkSession, commit: str) -> str:
-    """Where a commit's rows are: in its own folder, or in the table its ``_SOURCE`` file names."""
-    fs, source = _fs(spark, f"{commit}/{SOURCE}")
-    if not fs.exists(source):
-        return commit
-    stream = fs.open(source)
-    try:
-        return stream.readUTF()
-    finally:
-        stream.close()
-
-
-def commit_reference(spark: SparkSession, store: str, folder: str) -> str:
-    """Commit the contents of an existing folder, such as a Parquet table, without copying them."""
-    staging = f"{store.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
-    fs, source = _fs(spark, f"{staging}/{SOURCE}")
-    stream = fs.create(source, False)
-    try:
-        stream.writeUTF(folder)
-    finally:
-        stream.close()
-    return _commit(spark, store, staging)
-
-
-def _commit(spark: SparkSession, store: str, staging: str) -> str:
-    """Rename ``staging`` to the next free commit number and return the new folder.
-
-    A number is taken by creating its claim file, which fails if the file exists,
-    so runs that overlap never share a number.
-    """
-    store = store.rstrip("/")
-    fs, src = _fs(spark, staging)
-    number = max([n for n, _ in _commits(spark, store)], default=-1) + 1
-    while not fs.createNewFile(_fs(spark, f"{store}/{CLAIMS}/{number:08d}")[1]):
-        number += 1
-    target = f"{store}/{COMMIT_PREFIX}{number:08d}"
-    if not fs.rename(src, _fs(spark, target)[1]):
-        raise RuntimeError(f"could not commit {staging} as {target}")
-    return target
-
-
-def _only_unfinished(spark: SparkSession, store: str) -> bool:
-    """Whether a store folder holds nothing but what stopped runs left before their first commit."""
-    fs, root = _fs(spark, store)
-    if not fs.getFileStatus(root).isDirectory():
-        return False
-    names = {status.getPath().getName() for status in fs.listStatus(root)}
-    return bool(names) and names <= {STAGING, CLAIMS}
+
+def current_runs(spark: SparkSession, store: str) -> DataFrame:
+    """The finished runs that no other finished run replaces."""
+    runs = read_if_present(spark, f"{store}/{FINISHED_RUNS}")
+    if runs is None:
+        return spark.createDataFrame([], RUNS)
+    replaced = runs.select(F.explode("replaces").alias("run_id"))
+    return runs.join(replaced, "run_id", "left_anti").select("run_id", "as_of", "replaces", "refreshes")
 
 
 def empty_records(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], RAW_RECORDS)
 
 
-def read_processed_records(spark: SparkSession, store: str) -> DataFrame:
-    """Stored raw records, repeats kept; a store that does not exist reads as empty.
+def read_record_table(spark: SparkSession, path: str) -> DataFrame:
+    """The raw records in a plain Parquet table, repeats kept; a missing table reads as empty.
 
-    A store that exists is read with its own schema and checked against the
-    declared one, so a damaged store is an error rather than an empty result.
-    A single Parquet file or plain Parquet folder is read as one commit.
+    A table that exists but lacks a column, or cannot be read, is an error.
     """
-    if not path_exists(spark, store):
-        return empty_records(spark)
-    commits = _commits(spark, store)
-    if commits:
-        paths = visible_commits(spark, store)
-        df = spark.read.parquet(*paths)
-    elif _only_unfinished(spark, store):
-        return empty_records(spark)
-    else:
-        df = spark.read.parquet(store)
-    return require_columns(df, RAW_RECORDS, "processed records")
+    table = read_if_present(spark, path)
+    return empty_records(spark) if table is None else require_columns(table, RAW_RECORDS, "processed records")
+
+
+def _rows_of_runs(spark: SparkSession, store: str, table: str, runs: DataFrame) -> DataFrame | None:
+    """The rows of ``runs`` in one of the store's tables, without those of bids refreshed later."""
+    rows = read_if_present(spark, f"{store}/{table}")
+    if rows is None:
+        return None
+    if runs.filter("refreshes").isEmpty():
+        return rows.join(runs.select("run_id"), "run_id", "left_semi").drop("run_id")
+    dated = rows.join(runs.select("run_id", "as_of", "refreshes"), "run_id")
+    order = F.struct("as_of", "run_id")
+    refreshed = dated.filter("refreshes").groupBy("bid_id").agg(F.max(order).alias("_refreshed"))
+    kept = dated.join(refreshed, "bid_id", "left").filter(F.col("_refreshed").isNull() | (order >= F.col("_refreshed")))
+    return kept.select(*[c for c in rows.columns if c != "run_id"])
+
+
+def read_processed_records(spark: SparkSession, store: str, runs: DataFrame | None = None) -> DataFrame:
+    """Stored raw records, repeats kept; a store that does not exist, or has no finished run, reads as empty.
+
+    ``runs`` limits the rows to those of some of the ``current_runs``.
+    """
+    rows = _rows_of_runs(spark, store, RECORDS, current_runs(spark, store) if runs is None else runs)
+    return empty_records(spark) if rows is None else require_columns(rows, RAW_RECORDS, "processed records")
+
+
+def stored_summary(spark: SparkSession, store: str) -> DataFrame:
+    """The ten-field summary of all stored records, merged from the parts that the runs stored."""
+    partials = _rows_of_runs(spark, store, SUMMARY_PARTIALS, current_runs(spark, store))
+    if partials is None:
+        partials = insights.summary_partials(empty_records(spark))
+    return insights.summary_from_partials(partials)
 
 
 def append_processed_records(
-    spark: SparkSession, records: DataFrame, store: str, replace: bool = False
+    spark: SparkSession,
+    records: DataFrame,
+    store: str,
+    replaces: Iterable[str] = (),
+    refreshes: bool = False,
+    as_of: datetime | None = None,
 ) -> str:
-    """Add ``records`` to the store as one atomic commit and return its folder.
+    """Store ``records`` as one run, all at once, and return its id.
 
-    With ``replace`` the commit hides all earlier ones (a run without resume).
-    Rows are written with the 22 raw columns; numeric prices become their text.
+    ``replaces`` names the runs whose rows these stand for.  With ``refreshes`` they
+    stand for all earlier rows of the bids they hold.  Rows are written with the 22 raw
+    columns; numeric prices become their text.
     """
     def stored(c: str):
         kind = RAW_RECORDS[c].dataType
         value = F.col(c) if c in records.columns else F.lit(None)
         return value.cast(kind).alias(c)
 
-    raw = records.select(*[stored(c) for c in RAW_RECORD_COLUMNS])
-    staging = f"{store.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}"
-    raw.write.mode("errorifexists").parquet(staging)
-    if replace:
-        fs, marker = _fs(spark, f"{staging}/{REPLACES_MARKER}")
-        fs.create(marker, False).close()
-    return _commit(spark, store, staging)
-
-
-def compact_processed_records(spark: SparkSession, store: str, files: int | None = None) -> str:
-    """Rewrite the store's visible rows as one replacing commit and return its folder.
-
-    Readers then scan one commit instead of many small ones.  Earlier commits
-    stay on disk, hidden by the replacement marker; nothing is deleted.
-    ``files`` sets the number of output files (default: the session's
-    shuffle partitions).
+    run_id, replaces = new_run_id(), list(replaces)
+    path = f"{store}/{RECORDS}/run_id={run_id}"
+    records.select(*[stored(c) for c in RAW_RECORD_COLUMNS]).write.parquet(path)
+    written = spark.read.schema(RAW_RECORDS).parquet(path)
+    insights.summary_partials(written).write.parquet(f"{store}/{SUMMARY_PARTIALS}/run_id={run_id}")
+    if replaces:
+        current = {row.run_id for row in current_runs(spark, store).select("run_id").collect()}
+        if not current.issuperset(replaces):
+            raise RuntimeError("another run replaced the same records in the meantime; run again")
+    row = (run_id, as_of or datetime.now(), replaces, refreshes)
+    finished = spark.createDataFrame([row], RUNS).drop("run_id").coalesce(1)
+    finished.write.parquet(f"{store}/{FINISHED_RUNS}/run_id={run_id}")
+    return run_id
+
+
+def compact_processed_records(spark: SparkSession, store: str) -> str | None:
+    """Rewrite the records of all current runs as one run, and return its id (None for an empty store).
+
+    Readers then scan few large files instead of many small ones.  The new run replaces
+    exactly the runs that were read, so runs that finish during the compaction stay.
     """
-    rows = read_processed_records(spark, store)
-    count = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return append_processed_records(spark, rows.repartition(count), store, replace=True)
+    runs = current_runs(spark, store).collect()
+    if not runs:
+        return None
+    rows = read_processed_records(spark, store, spark.createDataFrame(runs, RUNS))
+    return append_processed_records(
+        spark, rows, store, replaces=[run.run_id for run in runs], as_of=max(run.as_of for run in runs)
+    )

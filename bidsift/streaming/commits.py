@@ -7,7 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidsift.sources.store import _fs, path_exists
+from bidsift.sources.files import file_system as _fs
+from bidsift.sources.files import path_exists
 
 BATCH_PREFIX = "batch="
 STAGING = "_staging"

@@ -1,100 +1,22 @@
 """Streaming job: the insights summary kept current as vendor records are appended.
 
-A bid's rows may arrive over several micro-batches, so no batch can flag or
-count its rows on its own.  Each batch instead commits partial aggregates,
-already combined within the batch:
-
-* per (bid, item category): rows;
-* per bid: lowest price, whether any row is ranked L1, lowest L1 and L2
-  prices, the first row's cleaned winner name, rows without a usable price;
-* per (bid, cleaned vendor name): rows;
-* per (bid, cleaned winner price, has a non-positive price): rows.
-
-These merge by plain sums, minimums and maximums, so the summary computed
-from all committed batches equals the batch summary over the whole table,
-whatever the arrival order or batching.  The state grows with the number of
-bids and vendors, not with the rows.
+A bid's rows may arrive over several micro-batches, so no batch can flag or count its
+rows on its own.  Spark keeps the summary's partial aggregate of all rows so far in its
+state store, and every micro-batch brings it up to date with the new rows only.  The
+summary is then computed from that state and appended to a small table.  A restarted
+stream goes on from its checkpoint.  The result equals the batch summary over the whole
+table, whatever the arrival order or batching.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from bidsift.operators.insights import batch_partials, summary_from_partials
+from bidsift.operators import insights
 from bidsift.schemas import RAW_RECORDS
-from bidsift.streaming.commits import commit_batch, commit_compaction, committed_through, read_part, run_to_end
-
-S, L, D, B = T.StringType(), T.LongType(), T.DoubleType(), T.BooleanType()
-
-__all__ = ["batch_partials", "current_summary", "run_insights_stream", "summary_from_partials"]
-
-PER_CATEGORY = T.StructType([T.StructField("bid_id", S), T.StructField("item_category", S), T.StructField("rows", L)])
-PER_BID = T.StructType(
-    [
-        T.StructField("bid_id", S),
-        T.StructField("min_price", D),
-        T.StructField("has_l1", B),
-        T.StructField("l1_price", D),
-        T.StructField("l2_price", D),
-        T.StructField(
-            "first_winner",
-            T.StructType([T.StructField("row_pos", T.IntegerType()), T.StructField("winner_name", S)]),
-        ),
-        T.StructField("malformed", L),
-    ]
-)
-PER_NAME = T.StructType([T.StructField("bid_id", S), T.StructField("vendor_name", S), T.StructField("rows", L)])
-PER_WINNER_PRICE = T.StructType(
-    [
-        T.StructField("bid_id", S),
-        T.StructField("winner_price", D),
-        T.StructField("nonpositive", B),
-        T.StructField("rows", L),
-    ]
-)
-
-
-PARTS = {
-    "per_category": PER_CATEGORY,
-    "per_bid": PER_BID,
-    "per_name": PER_NAME,
-    "per_winner_price": PER_WINNER_PRICE,
-}
-
-
-# How each part merges: its key columns, then (value column, merge function) pairs.
-MERGES = {
-    "per_category": (["bid_id", "item_category"], [("rows", F.sum)]),
-    "per_bid": (
-        ["bid_id"],
-        [("min_price", F.min), ("has_l1", F.max), ("l1_price", F.min), ("l2_price", F.min),
-         ("first_winner", F.min), ("malformed", F.sum)],
-    ),
-    "per_name": (["bid_id", "vendor_name"], [("rows", F.sum)]),
-    "per_winner_price": (["bid_id", "winner_price", "nonpositive"], [("rows", F.sum)]),
-}
-
-
-def compact_summary_state(spark: SparkSession, table: str) -> str | None:
-    """Fold every committed batch's partials into one compaction, merged per key."""
-    covered = committed_through(spark, table)
-    if covered < 0:
-        return None
-    merged = {}
-    for name, schema in PARTS.items():
-        keys, values = MERGES[name]
-        part = read_part(spark, table, name, schema)
-        agg = part.groupBy(*keys).agg(*[fn(c).cast(schema[c].dataType).alias(c) for c, fn in values])
-        merged[name] = agg.select(*schema.fieldNames()).withColumn("batch_id", F.lit(covered).cast("long"))
-    return commit_compaction(spark, table, covered, merged)
-
-
-def current_summary(spark: SparkSession, table: str) -> DataFrame:
-    """The summary over every committed batch."""
-    parts = {name: read_part(spark, table, name, schema).drop("batch_id") for name, schema in PARTS.items()}
-    return summary_from_partials(**parts)
+from bidsift.sources.files import read_if_present
+from bidsift.sources.store import empty_records
 
 
 def record_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
@@ -102,16 +24,36 @@ def record_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet"
     return spark.readStream.schema(RAW_RECORDS).option("pathGlobFilter", file_glob).parquet(folder)
 
 
-def _batch_handler(table: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        commit_batch(batch.sparkSession, table, batch_id, batch_partials(batch))
-
-    return handle
+def current_summary(spark: SparkSession, table: str) -> DataFrame:
+    """The summary after the newest micro-batch; that of no records before the first one."""
+    summaries = read_if_present(spark, table)
+    if summaries is None:
+        return insights.insights_summary_of_records(empty_records(spark))
+    fields = [c for c in summaries.columns if c != "batch_id"]
+    return summaries.agg(F.max_by(F.struct(*fields), "batch_id").alias("newest")).select("newest.*")
 
 
 def run_insights_stream(
     spark: SparkSession, source_folder: str, table: str, checkpoint: str, file_glob: str = "*.parquet"
 ) -> DataFrame:
-    """Process all record files available now, then return the current summary."""
-    run_to_end(record_stream(spark, source_folder, file_glob), _batch_handler(table), checkpoint)
+    """Process all record files available now, then return the current summary.
+
+    A micro-batch that is repeated after a failure appends the same summary once more.
+    """
+
+    def summarize(partials: DataFrame, batch_id: int) -> None:
+        partials.persist()  # the summary reads it several times
+        summary = insights.summary_from_partials(partials)
+        summary.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+        partials.unpersist()
+
+    partials = insights.summary_partials(record_stream(spark, source_folder, file_glob))
+    query = (
+        partials.writeStream.outputMode("complete")
+        .foreachBatch(summarize)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
     return current_summary(spark, table)

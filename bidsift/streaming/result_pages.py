@@ -46,17 +46,11 @@ def result_page_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
 
 def _batch_handler(table: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        latest = latest_fetches(batch)
-        parsed = parse_result_pages(latest)
-        rows = merge.result_page_rows(parsed).join(
-            latest.select("url", "fetched_at"), "url"
-        )
+        parsed = latest_fetches(parse_result_pages(batch))
+        rows = merge.result_page_rows(parsed, keep=("fetched_at",))
+        fetches = batch.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
         commit_batch(
-            spark,
-            table,
-            batch_id,
-            {"fetches": latest.select("url", "fetched_at"), "rows": rows.select(*[f.name for f in ROWS.fields])},
+            batch.sparkSession, table, batch_id, {"fetches": fetches, "rows": rows.select(*[f.name for f in ROWS.fields])}
         )
 
     return handle

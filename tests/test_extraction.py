@@ -165,10 +165,8 @@ def test_first_listing_without_pairing_all(spark):
         " department string, organisation string, office string, state string",
     )
     got = merge.assemble_records(listings, rows).collect()
-    paired = merge.first_listing_per_bid(merge.pair_listings_with_pages(listings, rows))
-    want = sorted((r.bid_id, r.page_num, r.card_pos, r.row_pos) for r in paired.collect())
-    assert sorted((r.bid_id, r.page_num, r.card_pos, r.row_pos) for r in got) == want
-    assert want == [("B1", 1, 2, 1), ("B1", 1, 2, 2), ("B2", 2, 2, 1)]
+    found = sorted((r.bid_id, r.page_num, r.card_pos, r.row_pos) for r in got)
+    assert found == [("B1", 1, 2, 1), ("B1", 1, 2, 2), ("B2", 2, 2, 1)]
     b1 = [r for r in got if r.bid_id == "B1"]
     assert {r.winner_name for r in b1} == {"Acme"} and {r.buyer_name for r in b1} == {"Page Buyer"}
     b2 = [r for r in got if r.bid_id == "B2"]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from bidsift import queries
+from bidsift.operators import insights
 from bidsift.plans import jobs
 from bidsift.plans.cleaning import clean_pipeline
 from bidsift.schemas import CLEANED_EXPORT, RAW_RECORD_COLUMNS, RAW_RECORDS, SchemaMismatch
@@ -17,55 +19,62 @@ from compare import rows_of_spark
 
 
 def test_missing_store_reads_empty(spark, scratch):
-    df = store.read_processed_records(spark, os.path.join(scratch, "nothing-here"))
-    assert df.count() == 0 and df.columns == RAW_RECORD_COLUMNS
+    missing = os.path.join(scratch, "nothing-here")
+    for df in (store.read_processed_records(spark, missing), store.read_record_table(spark, missing)):
+        assert df.count() == 0 and df.columns == RAW_RECORD_COLUMNS
+    assert store.stored_summary(spark, missing).first().total_bids == 0
 
 
-def test_damaged_store_is_an_error(spark, scratch, data_root):
+def test_damaged_table_is_an_error(spark, scratch, data_root):
     path = os.path.join(scratch, "bad")
     queries.records(spark, os.path.join(data_root, "odd")).drop("vendor_rank").write.parquet(path)
     with pytest.raises(SchemaMismatch):
-        store.read_processed_records(spark, path)
+        store.read_record_table(spark, path)
 
 
-def test_commits_append_and_replace(spark, scratch, data_root):
+def test_runs_append_and_replace(spark, scratch, data_root):
     recs = queries.records(spark, os.path.join(data_root, "odd"))
     path = os.path.join(scratch, "store")
-    first = recs.where(F.col("row_pos") % 2 == 0)
-    second = recs.where(F.col("row_pos") % 2 == 1)
-    store.append_processed_records(spark, first, path)
-    store.append_processed_records(spark, second, path)
+    first, second = (recs.where(F.col("row_pos") % 2 == rest) for rest in (0, 1))
+    runs = [store.append_processed_records(spark, part, path) for part in (first, second)]
     assert rows_of_spark(store.read_processed_records(spark, path)) == rows_of_spark(recs)
-    store.append_processed_records(spark, second, path, replace=True)
+    whole = insights.insights_summary(clean_pipeline(recs))
+    assert rows_of_spark(store.stored_summary(spark, path)) == rows_of_spark(whole)
+    store.append_processed_records(spark, second, path, replaces=runs)
+    assert rows_of_spark(store.read_processed_records(spark, path)) == rows_of_spark(second)
+    with pytest.raises(RuntimeError):
+        store.append_processed_records(spark, first, path, replaces=runs)
     assert rows_of_spark(store.read_processed_records(spark, path)) == rows_of_spark(second)
 
 
-def test_stop_before_the_first_commit_reads_empty(spark, scratch, data_root):
+def test_unfinished_run_is_not_read(spark, scratch, data_root, monkeypatch):
+    recs = queries.records(spark, os.path.join(data_root, "odd")).limit(5)
     path = os.path.join(scratch, "stopped")
-    queries.records(spark, os.path.join(data_root, "odd")).limit(5).write.parquet(f"{path}/{store.STAGING}/half")
+    recs.write.parquet(f"{path}/{store.RECORDS}/run_id=run-stopped")
     assert store.read_processed_records(spark, path).count() == 0
-    store.append_processed_records(spark, queries.records(spark, os.path.join(data_root, "odd")).limit(5), path)
+    store.append_processed_records(spark, recs, path)
     assert store.read_processed_records(spark, path).count() == 5
 
 
-def test_overlapping_commits_keep_all_rows(spark, scratch, data_root, monkeypatch):
-    recs = queries.records(spark, os.path.join(data_root, "odd")).limit(10)
-    path = os.path.join(scratch, "overlap")
-    monkeypatch.setattr(store, "_commits", lambda spark, folder: [])  # neither run sees the other's commit
-    for _ in range(3):
-        store.append_processed_records(spark, recs, path)
-    monkeypatch.undo()
-    assert store.read_processed_records(spark, path).count() == 30
+def test_compaction_keeps_runs_that_finish_meanwhile(spark, scratch, data_root, monkeypatch):
+    recs = queries.records(spark, os.path.join(data_root, "odd"))
+    path = os.path.join(scratch, "many")
+    for part in (0, 1):
+        store.append_processed_records(spark, recs.where(F.col("row_pos") % 3 == part), path)
+    append = store.append_processed_records
 
+    def append_late(spark, rows, path, **how):
+        append(spark, recs.where(F.col("row_pos") % 3 == 2), path)
+        return append(spark, rows, path, **how)
 
-def test_store_started_from_a_table(spark, scratch, data_root):
-    table = os.path.join(data_root, "odd", "bid_records.parquet")
-    path = os.path.join(scratch, "started")
-    store.commit_reference(spark, path, table)
-    recs = queries.records(spark, os.path.join(data_root, "odd"))
+    monkeypatch.setattr(store, "append_processed_records", append_late)
+    store.compact_processed_records(spark, path)
+    monkeypatch.undo()
+    assert store.current_runs(spark, path).count() == 2
+    assert rows_of_spark(store.read_processed_records(spark, path)) == rows_of_spark(recs)
+    store.compact_processed_records(spark, path)
+    assert store.current_runs(spark, path).count() == 1
     assert rows_of_spark(store.read_processed_records(spark, path)) == rows_of_spark(recs)
-    store.append_processed_records(spark, recs.limit(7), path)
-    assert store.read_processed_records(spark, path).count() == recs.count() + 7
 
 
 def test_compacted_store_keeps_every_row(spark, data_root):
@@ -73,6 +82,65 @@ def test_compacted_store_keeps_every_row(spark, data_root):
     assert rows_of_spark(queries.compact_processed_store(spark, tables)) == rows_of_spark(queries.records(spark, tables))
 
 
+# Invented result pages.
+PAGE = """<div><h4>Buyer Details</h4><p>Name:</p><p>{buyer}</p><p>Ministry:</p></div>
+<table><tr><th>Seller Name</th><th>Status</th></tr>{technical}</table>
+<table><tr><th>Seller Name</th><th>Total Price</th><th>Rank</th></tr>{financial}</table>"""
+
+
+def _page(buyer, *offers):
+    return PAGE.format(
+        buyer=buyer,
+        technical="".join(f"<tr><td>{name}</td><td>Qualified</td></tr>" for name, _, _ in offers),
+        financial="".join(f"<tr><td>{name}</td><td>{price}</td><td>{rank}</td></tr>" for name, price, rank in offers),
+    )
+
+
+def test_refreshed_bids_are_replaced_as_a_whole(spark, scratch):
+    def record(bid, pos, url, vendor):
+        return {"bid_id": bid, "row_pos": pos, "result_page_url": url, "vendor_name": vendor, "quantity": f"{bid}-{pos}"}
+
+    rows = [record("B1", 2, "other", "Old B"), record("B1", 1, "u1", "Old A"), record("B1", 3, "u1", "Old C")]
+    rows += [record("B2", 1, "u2", "Kept"), record("B2", 1, "u2", "Kept"), record("B3", 1, "", "Kept too"), record("B4", 1, "u4", "Alone")]
+    path = os.path.join(scratch, "store")
+    store.append_processed_records(spark, spark.createDataFrame(rows, RAW_RECORDS), path)
+    fetches = spark.createDataFrame(
+        [
+            ("u1", datetime(2026, 1, 1), _page("First", ("Acme", "900", "L1"))),
+            ("u1", datetime(2026, 1, 3), _page("Newest", ("Acme", "900", "L2"), ("Bolt", "800.50", "L1"))),
+            ("u2", datetime(2026, 1, 2), "<p>withdrawn</p>"),
+            ("u9", datetime(2026, 1, 2), _page("Unknown", ("Nobody", "1", "L1"))),
+        ],
+        "url string, fetched_at timestamp_ntz, html string",
+    )
+    for _ in range(2):  # refreshing again changes nothing
+        jobs.refresh_stored_bids(spark, fetches, path)
+        found = store.read_processed_records(spark, path).collect()
+        assert sorted((r.bid_id, r.row_pos, r.vendor_name, r.vendor_price, r.winner_name, r.quantity) for r in found) == [
+            ("B1", 1, "Acme", "900.0", "Bolt", "B1-1"),
+            ("B1", 2, "Bolt", "800.5", "Bolt", "B1-1"),
+            ("B2", 1, "Kept", None, None, "B2-1"),
+            ("B2", 1, "Kept", None, None, "B2-1"),
+            ("B3", 1, "Kept too", None, None, "B3-1"),
+            ("B4", 1, "Alone", None, None, "B4-1"),
+        ]
+        assert {r.buyer_name for r in found if r.bid_id == "B1"} == {"Newest"}
+        summary = store.stored_summary(spark, path).first()
+        assert (summary.total_bids, summary.total_vendors) == (4, 6)
+    before = rows_of_spark(store.read_processed_records(spark, path))
+    store.compact_processed_records(spark, path)
+    assert rows_of_spark(store.read_processed_records(spark, path)) == before
+
+
+def test_pages_are_chosen_by_url_without_a_shuffle_of_html(spark):
+    urls = spark.range(50).selectExpr("concat('https://tenders.example.org/', id * 3) as url")
+    stored = spark.range(3000).selectExpr("concat('https://tenders.example.org/', id) as url", "'<p>' as html")
+    found = {row.url for row in pages.pages_of_urls(stored, urls).collect()}
+    wanted = {row.url for row in urls.collect()}
+    assert wanted <= found and len(found) < len(wanted) + 5
+    assert pages.pages_of_urls(stored, urls.limit(0)).count() == 0
+
+
 def _run(spark, tables, store_path, out, **kw):
     return jobs.process_bids_incremental(
         spark,
@@ -84,6 +152,10 @@ def _run(spark, tables, store_path, out, **kw):
     )
 
 
+def _published(place):
+    return {name for name in os.listdir(place) if not name.startswith("_")} if os.path.isdir(place) else set()
+
+
 def test_resumed_runs_equal_one_run(spark, scratch, data_root):
     tables = os.path.join(data_root, "sf0.001")
     seed = queries.records(spark, tables)
@@ -107,10 +179,10 @@ def test_stopped_run_keeps_finished_slices(spark, scratch, data_root, monkeypatc
     _run(spark, tables, whole, os.path.join(scratch, "run-whole"))
     append = store.append_processed_records
 
-    def stop_at_third(spark, records, path, replace=False):
-        if len(store.visible_commits(spark, path)) == 2:
+    def stop_at_third(spark, records, path, **how):
+        if store.current_runs(spark, path).count() == 2:
             raise KeyboardInterrupt
-        return append(spark, records, path, replace)
+        return append(spark, records, path, **how)
 
     monkeypatch.setattr(store, "append_processed_records", stop_at_third)
     with pytest.raises(KeyboardInterrupt):
@@ -119,10 +191,10 @@ def test_stopped_run_keeps_finished_slices(spark, scratch, data_root, monkeypatc
     kept = store.read_processed_records(spark, stopped).count()
     everything = store.read_processed_records(spark, whole)
     assert 0 < kept < everything.count()
-    assert published.newest_outputs(spark, place) == {}
+    assert _published(place) == set()
     _run(spark, tables, stopped, os.path.join(scratch, "run-resumed"), publish_at=place)
     assert rows_of_spark(store.read_processed_records(spark, stopped)) == rows_of_spark(everything)
-    assert set(published.newest_outputs(spark, place)) == set(published.OUTPUTS)
+    assert _published(place) == set(published.OUTPUTS)
 
 
 def test_published_outputs_are_those_of_the_newest_run(spark, data_root):
@@ -173,8 +245,6 @@ def test_csv_and_json_round_trip(spark, scratch, data_root):
 
 
 def test_summary_is_one_json_object(spark, scratch, data_root):
-    from bidsift.operators import insights
-
     summary = insights.insights_summary(clean_pipeline(queries.records(spark, os.path.join(data_root, "odd"))))
     path = os.path.join(scratch, "summary")
     sinks.write_summary(summary, path)
@@ -185,14 +255,3 @@ def test_summary_is_one_json_object(spark, scratch, data_root):
     assert list(obj["top_repeat_winners"]) == [w.name for w in row.top_repeat_winners]
     assert list(obj["most_competitive_categories"]) == [c.category for c in row.most_competitive_categories]
     assert obj["total_vendors"] == row.total_vendors
-
-
-def test_compaction_keeps_every_row(spark, scratch, data_root):
-    recs = queries.records(spark, os.path.join(data_root, "odd"))
-    path = os.path.join(scratch, "many")
-    for parity in (0, 1, 2):
-        store.append_processed_records(spark, recs.where(F.col("row_pos") % 3 == parity), path)
-    before = rows_of_spark(store.read_processed_records(spark, path))
-    store.compact_processed_records(spark, path, files=2)
-    assert len(store.visible_commits(spark, path)) == 1
-    assert rows_of_spark(store.read_processed_records(spark, path)) == before == rows_of_spark(recs)

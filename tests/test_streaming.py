@@ -70,20 +70,6 @@ def test_stream_result_pages_keeps_latest_fetch(spark, data_root, scratch):
 
 def test_compaction_keeps_stream_results(spark, data_root, scratch):
     tables = os.path.join(data_root, "odd")
-    records = q.records(spark, tables)
-    source = os.path.join(scratch, "incoming")
-    os.makedirs(source)
-    files = _land(records, scratch, "records", 3, ["bid_id", "row_pos"])
-    table, checkpoint = os.path.join(scratch, "state"), os.path.join(scratch, "checkpoint")
-    _publish(files[:2], source, "a")
-    before = rows_of_spark(stream_insights.run_insights_stream(spark, source, table, checkpoint))
-    stream_insights.compact_summary_state(spark, table)
-    assert rows_of_spark(stream_insights.current_summary(spark, table)) == before
-    _publish(files[2:], source, "b")
-    after = stream_insights.run_insights_stream(spark, source, table, checkpoint)
-    expected = insights.insights_summary(clean_pipeline(records))
-    assert rows_of_spark(after) == rows_of_spark(expected)
-
     pages = spark.read.parquet(os.path.join(tables, "result_pages.parquet"))
     page_source = os.path.join(scratch, "pages")
     os.makedirs(page_source)
