@@ -76,9 +76,6 @@ class PieceTable:
         Of equal merges the leftmost comes first.
         """
         key = (left, right)
-        known = self.apart.get(key)
-        if known is not None:
-            return known
         limit, answer = len(self.rank), True
         while True:
             crossing = self.rank.get(left + right)
@@ -99,17 +96,18 @@ class PieceTable:
         return answer
 
     def encode_word(self, word: str) -> list[int]:
-        last: list[str | None] = [None] * (len(word) + 1)
-        at = 0
+        last: list[str | None] = [None] * (len(word) + 1)  # None: the last character stands for itself
+        apart = self.apart
         for end, piece in self.automaton.iter(word):
             end += 1
-            while at < end - 1:  # a character no piece ends with stands for itself
-                at += 1
-                last[at] = last[at] or word[at - 1]
             if last[end] is None:
                 before = end - len(piece)
-                if before == 0 or self.stay_apart(last[before] or word[before - 1], piece):
-                    last[end] = piece
+                if before:
+                    token = last[before] or word[before - 1]
+                    known = apart.get((token, piece))
+                    if not (self.stay_apart(token, piece) if known is None else known):
+                        continue
+                last[end] = piece
         ids: list[int] = []
         end = len(word)
         while end:
@@ -122,21 +120,25 @@ class PieceTable:
 
 
 class PieceEncoder:
-    """Encodes whole texts, remembering the ids of the words seen."""
+    """Encodes whole texts, remembering the ids of the words seen.
+
+    A full memory is set aside, and words found there again are taken over into the new one.
+    """
 
     def __init__(self, model_file: str):
         self.table = PieceTable(model_file)
         self.known: dict[str, tuple[int, ...]] = {}
+        self.earlier: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text`` with the end id."""
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.earlier = {}, self.known
         model, known, ids = self.table.model, self.known, []
-        if len(known) > CACHED_WORDS:
-            known.clear()
         for word in WORDS.findall(model.normalize(text)):
             found = known.get(word)
             if found is None:
-                found = known[word] = tuple(self.table.encode_word(word))
+                found = known[word] = self.earlier.get(word) or tuple(self.table.encode_word(word))
             ids += found
         ids.append(model.eos_id())
         return ids
