@@ -31,7 +31,7 @@ CACHED_WORDS = 800_000
 PLACED_ROWS = 10_000  # rows handed to Spark at a time
 ID_BYTES = 4
 
-LATIN_WORD = re.compile("([a-zß-öø-ÿ]+)([.,!?;:]*)")
+LATIN_WORD = re.compile("([a-zß-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")  # letters, then signs but no apostrophe
 UNUSUAL = re.compile("[^\x00-įı-ɏ‐-‧€]")  # outside these, lower-casing may depend on neighbours
 
 PIECES = (
