@@ -98,8 +98,8 @@ def ministry_competition(records: DataFrame) -> DataFrame:
 def duplicate_vendor_groups(records: DataFrame) -> DataFrame:
     """Each (bid, cleaned vendor name) with two or more rows, its raw spellings and positions.
 
-    A null cleaned name forms its own group.  Spellings and positions are
-    deduplicated map-side before they are gathered.
+    A null cleaned name forms its own group.  Groups of one row are dropped by their
+    counts first, so arrays are only gathered for the repeated names.
     """
     named = records.select(
         "bid_id",
@@ -107,17 +107,14 @@ def duplicate_vendor_groups(records: DataFrame) -> DataFrame:
         F.col("vendor_name").alias("raw"),
         "row_pos",
     )
-    per_spelling = named.groupBy("bid_id", "clean", "raw", "row_pos").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    groups = per_spelling.groupBy("bid_id", "clean").agg(
-        F.sum("n").cast("bigint").alias("rows"),
+    repeated = named.groupBy("bid_id", "clean").agg(F.count(F.lit(1)).alias("n")).where("n > 1").alias("r")
+    same = [F.col(f"n.{key}").eqNullSafe(F.col(f"r.{key}")) for key in ("bid_id", "clean")]
+    groups = named.alias("n").join(repeated, same, "left_semi").groupBy("bid_id", "clean").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.array_sort(F.collect_set("raw")).alias("spellings"),
         F.array_sort(F.collect_set("row_pos")).alias("row_positions"),
     )
-    return groups.where(F.col("rows") >= 2).select(
-        "bid_id", F.col("clean").alias("vendor_name"), "rows", "spellings", "row_positions"
-    )
+    return groups.select("bid_id", F.col("clean").alias("vendor_name"), "rows", "spellings", "row_positions")
 
 
 def price_parse_differences(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bidsift.functions import text as _t
 from bidsift.operators import cleaning, extract, flags, insights, merge, reports, selection
 from bidsift.plans import cobidders, jobs
-from bidsift.plans.cleaning import clean_pipeline, clean_rows
+from bidsift.plans.cleaning import clean_pipeline, clean_rows, flag_rows
 from bidsift.schemas import CLEANED_EXPORT, LISTING_FIELDS, RAW_RECORDS, require_columns
 from bidsift.sources import pages as page_sources
 from bidsift.session import checkpoint_root
@@ -123,6 +123,19 @@ def _pre_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_rows(records(spark, tables_dir))
 
 
+FLAG_INPUTS = ("bid_id", "vendor_name", "vendor_rank", "vendor_price", "winner_price", "bid_value")
+
+
+def _flagged(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Flagged records with ``columns`` and those the flags need.
+
+    The cleaned rows are written first, so the flags, which need facts about whole bids,
+    do not run the row-level rules again.
+    """
+    rows = _pre_flags(spark, tables_dir).select(*FLAG_INPUTS, *columns)
+    return flag_rows(jobs.materialize(spark, rows, f"{jobs.new_run_folder(spark)}/cleaned_rows"))
+
+
 def flag_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _keyed(flags.flag_duplicates(_pre_flags(spark, tables_dir)), "vendor_name", "duplicate_vendor_flag")
 
@@ -151,7 +164,7 @@ def bid_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def l1_l2_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.l1_l2_gap(cleaned_records(spark, tables_dir))
+    return insights.l1_l2_gap(_pre_flags(spark, tables_dir))
 
 
 def repeat_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,11 +176,11 @@ def competitive_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.anomaly_summary(cleaned_records(spark, tables_dir))
+    return insights.anomaly_summary(_flagged(spark, tables_dir))
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return insights.cleaning_report(cleaned_records(spark, tables_dir))
+    return insights.cleaning_report(_flagged(spark, tables_dir))
 
 
 def insights_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +196,7 @@ def insights_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bid_level_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.bid_level_summary(cleaned_records(spark, tables_dir))
+    return reports.bid_level_summary(_flagged(spark, tables_dir, "item_category", "winner_name", "row_pos"))
 
 
 def category_competition_all(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,7 +208,7 @@ def winner_counts_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flagged_bids_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.flagged_bids_report(cleaned_records(spark, tables_dir))
+    return reports.flagged_bids_report(_flagged(spark, tables_dir))
 
 
 def vendor_participation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,7 +224,7 @@ def buyer_winner_concentration(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def anomaly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.anomaly_trends(cleaned_records(spark, tables_dir))
+    return reports.anomaly_trends(_flagged(spark, tables_dir, "award_date", "ministry"))
 
 
 def ministry_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,7 +518,7 @@ def export_cleaned_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export cleaned rows as CSV and read them back with the declared schema."""
     out = jobs.new_run_folder(spark)
     path = f"{out}/final_dataset_csv"
-    sinks.export_csv(cleaned_records(spark, tables_dir), path)
+    sinks.export_csv(clean_bid_records(spark, tables_dir), path)
     return (
         spark.read.schema(CLEANED_EXPORT)
         .option("header", True)
@@ -521,7 +534,7 @@ def export_cleaned_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export cleaned rows as JSON lines and read them back with the declared schema."""
     out = jobs.new_run_folder(spark)
     path = f"{out}/final_dataset_json"
-    sinks.export_json(cleaned_records(spark, tables_dir), path)
+    sinks.export_json(clean_bid_records(spark, tables_dir), path)
     return spark.read.schema(CLEANED_EXPORT).json(path)
 
 

@@ -42,10 +42,8 @@ def run_insights_stream(
     """
 
     def summarize(partials: DataFrame, batch_id: int) -> None:
-        partials.persist()  # the summary reads it several times
-        summary = insights.summary_from_partials(partials)
+        summary = insights.summary_from_partials(partials.checkpoint())  # it reads them several times
         summary.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
-        partials.unpersist()
 
     partials = insights.summary_partials(record_stream(spark, source_folder, file_glob))
     query = (

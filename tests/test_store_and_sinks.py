@@ -14,6 +14,7 @@ from bidsift.operators import insights
 from bidsift.plans import jobs
 from bidsift.plans.cleaning import clean_pipeline
 from bidsift.schemas import CLEANED_EXPORT, RAW_RECORD_COLUMNS, RAW_RECORDS, SchemaMismatch
+from bidsift.session import checkpoint_root
 from bidsift.sources import pages, published, sinks, store
 from compare import rows_of_spark
 
@@ -255,3 +256,52 @@ def test_summary_is_one_json_object(spark, scratch, data_root):
     assert list(obj["top_repeat_winners"]) == [w.name for w in row.top_repeat_winners]
     assert list(obj["most_competitive_categories"]) == [c.category for c in row.most_competitive_categories]
     assert obj["total_vendors"] == row.total_vendors
+
+
+CARD = """<div class="card"><p class="bid_no"><a href="{link}">{bid}</a></p>
+<div class="card-body"><div class="col-md-4"><div class="row"><a data-content="{items}">x</a></div><div class="row">Quantity: 4</div></div></div>
+<div class="col-md-3"><span class="end_date">01-02-2026 3:00 PM</span></div></div>"""
+
+
+def _listing_page(num, *cards):
+    return (f"page={num}", num, datetime(2026, 1, 1), "".join(CARD.format(bid=b, link=link, items=i) for b, link, i in cards))
+
+
+@pytest.fixture()
+def small_tables(spark, scratch):
+    """Invented listing pages with every kind of card a run tells apart."""
+    tables = os.path.join(scratch, "tables")
+    seen, lost, fetched = "/getBidResultView/1", "/getBidResultView/2", "/getBidResultView/3"
+    spark.createDataFrame(
+        [
+            _listing_page(2, ("B2", lost, "Steel & wire"), ("", fetched, "no number")),
+            _listing_page(1, ("B1", seen, "Pumps"), ("B4", "/elsewhere", "No result link"), ("B3", fetched, "Lamps")),
+        ],
+        "url string, page_num long, fetched_at timestamp_ntz, html string",
+    ).write.parquet(f"{tables}/listing_pages.parquet")
+    base = "https://tenders.example.org"
+    spark.createDataFrame(
+        [(base + fetched, datetime(2026, 1, 2), "<p>no tables</p>")], "url string, fetched_at timestamp_ntz, html string"
+    ).write.parquet(f"{tables}/result_pages.parquet")
+    stored = [{"bid_id": "B1", "row_pos": 1, "vendor_name": "Acme"}]
+    spark.createDataFrame(stored, RAW_RECORDS).write.parquet(f"{tables}/bid_records.parquet")
+    return tables
+
+
+def test_listings_pending_and_failed_bids(spark, small_tables):
+    base = "https://tenders.example.org/getBidResultView"
+    written = queries.write_listings_json(spark, small_tables).collect()
+    assert [(r.bid_id, r.item_category, r.result_page_url) for r in written] == [
+        ("B1", "Pumps", f"{base}/1"), ("B4", "No result link", ""), ("B3", "Lamps", f"{base}/3"), ("B2", "Steel & wire", f"{base}/2"),
+    ]
+    assert {(r.quantity, r.award_date, r.bid_value) for r in written} == {("4", "01-02-2026 3:00 PM", "")}
+    capped = queries.ingest_listing_snapshots(spark, small_tables, max_bids=2).collect()
+    assert sorted((r.page_num, r.card_pos, r.bid_id) for r in capped) == [(1, 1, "B1"), (1, 2, "B4")]
+    pending = queries.pending_bids(spark, small_tables).collect()
+    assert sorted((r.page_num, r.card_pos, r.bid_id) for r in pending) == [(1, 2, "B4"), (1, 3, "B3"), (2, 1, "B2")]
+    for _ in range(2):  # the second list replaces the first
+        failed = queries.failed_bids(spark, small_tables).collect()
+        assert sorted((r.page_num, r.card_pos, r.bid_id, r.url) for r in failed) == [(1, 2, "B4", ""), (2, 1, "B2", f"{base}/2")]
+    assert {r.bid_id: r.error for r in failed}["B4"] == "Missing result_page_url" and all(r.error for r in failed)
+    place = f"{checkpoint_root(spark)}/bidsift-outputs/failed_bids.json"
+    assert [(r.bid_id, r.url) for r in spark.read.json(place).collect()] == [("B4", ""), ("B2", f"{base}/2")]
