@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.functions import text as _t
-from bidsift.operators import cleaning, extract, flags, insights, merge, reports, selection
-from bidsift.plans import cobidders, jobs
+from bidsift.operators import awards, cleaning, extract, flags, insights, merge, reports, selection
+from bidsift.plans import cobidders, history, jobs
 from bidsift.plans.cleaning import clean_pipeline, clean_rows, flag_rows
 from bidsift.schemas import CLEANED_EXPORT, LISTING_FIELDS, RAW_RECORDS, require_columns
 from bidsift.sources import pages as page_sources
@@ -231,6 +231,18 @@ def ministry_competition(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.ministry_competition(records(spark, tables_dir))
 
 
+def passed_over_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers cheaper than their bid's winner, with the status and remarks that may say why they lost."""
+    columns = ("bid_id", "row_pos", "vendor_name", "vendor_rank", "vendor_price", "status_flag", "remarks", "winner_name", "winner_price")
+    rows = _pre_flags(spark, tables_dir).select(*columns)
+    return awards.passed_over_offers(jobs.materialize(spark, rows, f"{jobs.new_run_folder(spark)}/cleaned_rows"))
+
+
+def unit_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each award's price per unit against the usual one of the same item."""
+    return awards.unit_price_comparison(records(spark, tables_dir))
+
+
 def repeat_cobidders(spark: SparkSession, tables_dir: str, min_bids: int = 3) -> DataFrame:
     """Pairs of vendors that keep meeting in the same bids, with the wins of each there."""
     return cobidders.repeat_cobidders(records(spark, tables_dir), jobs.new_run_folder(spark), min_bids)
@@ -370,6 +382,12 @@ def result_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.result_revisions(extract.parse_result_pages(fetches), extract.parse_result_pages(refetches))
 
 
+def result_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every result page said and when, over its first fetches and later ones; written as a table."""
+    refetches = page_sources.read_result_page_fetches(spark, _path(tables_dir, "page_refetches"))
+    return history.build_result_history(spark, result_page_fetches(spark, tables_dir), refetches, jobs.new_run_folder(spark))
+
+
 def bid_run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = jobs.new_run_folder(spark)
     listings = jobs.materialize(spark, selection.select_listings(_cards(spark, tables_dir)), f"{out}/listings")
