@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from bidsift.functions import text as _t
 from bidsift.operators import awards, cleaning, extract, flags, insights, merge, reports, selection
-from bidsift.plans import cobidders, history, jobs
+from bidsift.plans import cobidders, crawl, history, jobs, relational
 from bidsift.plans.cleaning import clean_pipeline, clean_rows, flag_rows
 from bidsift.schemas import CLEANED_EXPORT, LISTING_FIELDS, RAW_RECORDS, require_columns
 from bidsift.sources import pages as page_sources
@@ -445,6 +445,22 @@ def compact_processed_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_processed_records(spark, path)
 
 
+def load_relational_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned records, loaded into linked vendor, buyer and offer tables and looked up again by key."""
+    place = f"{jobs.new_run_folder(spark)}/relational"
+    offers = relational.load_relational_tables(spark, clean_bid_records(spark, tables_dir), place)
+    return relational.offers_with_names(spark, place, offers)
+
+
+def fetch_queue(spark: SparkSession, tables_dir: str, workers: int = 8) -> DataFrame:
+    """The result pages that the next crawl has to fetch, dealt to its workers."""
+    refetches = page_sources.read_result_page_fetches(spark, _path(tables_dir, "page_refetches"))
+    return crawl.fetch_queue(
+        spark, pending_bids(spark, tables_dir), result_page_fetches(spark, tables_dir), refetches,
+        jobs.new_run_folder(spark), workers,
+    )
+
+
 def process_bids_incremental(
     spark: SparkSession, tables_dir: str, resume: bool = True, max_bids: int = 0
 ) -> DataFrame:
