@@ -1,31 +1,34 @@
 """Removal of passages that repeat across or within documents, exact to the word.
 
 A passage of ``least_words`` words goes if the same words stand at an earlier
-position.  To find them without listing every such window of a corpus, words whose
-hash falls in a fixed class are anchors.  They are the same in every copy of a
-passage, wherever it starts and whatever its line breaks.  Each window belongs to the
-first anchor that it holds together with the ``KEY_WORDS - 1`` words after it, and
-the windows of one anchor form a span.  The few windows without an anchor are spans
-of their own.
-
-Only spans whose anchor words occur more than once in the corpus are looked at
-further.  Of equal spans, all but the earliest are repeated as a whole.  Where the
-words around an anchor differ, the earliest copy of each span is taken apart into its
-windows, and these are compared one by one.  So every window is held against the
-earliest place that really has all of its words, and a passage in a third of all
-documents costs one comparison each.  The earliest copy always stays.
+position.  Passages start and end anywhere, whatever the line breaks, so a text is
+read as lines of ``LINE_WORDS`` words of which one starts at every word.  Winnowing
+selects, of the lines in each window of ``least_words`` words, the one with the least
+hash.  Copies of a passage thus always select the same lines, about one in eighteen,
+and these fingerprints are all that the corpus is joined on.
+
+A fingerprint that occurs more than once is a match, which is extended both ways as
+far as the windows that selected it reach.  If the extended stretches are equal, all
+but the earliest are repeated as a whole.  Where the words around a fingerprint
+differ, the earliest copy of each stretch is taken apart into its windows, and these
+are compared one by one.  So every window is held against the earliest place that
+really has all of its words, and a passage in a third of all documents costs one
+comparison each.  The earliest copy always stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidsift.llm.steps import save_step
 
 LEAST_WORDS = 50
-KEY_WORDS = 16  # words that tell the spans of one anchor from others
-ANCHORS = 9  # one word in so many is an anchor
+LINE_WORDS = 16
+LOOSE_WORDS = 2
+PLACE_BITS = 31  # an array has fewer elements than 2 to this power
 BLANKS = " \t\r\n"
 KEY = ["doc_id", "content"]
 
@@ -39,19 +42,34 @@ def _words(text: Column) -> Column:
     return F.split(F.btrim(text, F.lit(BLANKS)), f"[{BLANKS}]+")
 
 
-def _stretch(words: Column, first: Column, length: Column | int) -> Column:
+def _hashes(text: Column) -> Column:
+    """The hash of each word."""
+    return F.transform(_words(text), lambda word: F.xxhash64(word))
+
+
+def _stretch(hashes: Column, first: Column, length: Column | int) -> Column:
     """The hash of ``length`` words from index ``first``."""
-    return F.xxhash64(F.slice(words, first + 1, length))
+    return F.xxhash64(F.slice(hashes, first + 1, length))
 
 
-def _one_word(words: Column, first: Column, length: Column | int) -> Column:
-    """Whether the stretch is one word over and over."""
-    alike = F.get(words, first) == F.get(words, first + 1)
-    return F.when(alike, F.size(F.array_distinct(F.slice(words, first + 1, length))) == 1).otherwise(False)
+def _over(items: Column, width: int, join: Callable[..., Column], reached: int = 1) -> Column:
+    """For each place in ``items``, the ``width`` items from there on joined to one.
+
+    Each pass joins up to four neighbouring results of the pass before; these may
+    overlap.  At the last ``width - 1`` places the result covers fewer items.
+    """
+    if reached >= width:
+        return items
+    wider = min(4 * reached, width)
+    offsets = sorted({min(step * reached, wider - reached) for step in (1, 2, 3)})
+    joined = F.transform(items, lambda item, at: join(item, *[F.get(items, at + offset) for offset in offsets]))
+    return _bound(joined, lambda joined: _over(joined, width, join, wider))
 
 
-def _up_to(low: Column, high: Column) -> Column:
-    return F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+def _one_word(hashes: Column, first: Column, length: Column | int) -> Column:
+    """Whether the stretch is one word over and over."""
+    alike = F.get(hashes, first) == F.get(hashes, first + 1)
+    return F.when(alike, F.size(F.array_distinct(F.slice(hashes, first + 1, length))) == 1).otherwise(False)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -59,43 +77,47 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return rows.dropDuplicates(KEY)
 
 
-def spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """All windows of ``least_words`` words, grouped by anchor.
+def fingerprints(docs: DataFrame, least_words: int = LEAST_WORDS, single_words: bool = False) -> DataFrame:
+    """The lines that winnowing selects, each with the stretch of windows that selected it.
 
-    One row per span: ``key`` (hash of the anchor's words), ``span`` (hash of all its
-    words), and ``first`` and ``last``, the word indexes at which its windows start.
+    One row per line: ``key`` (its hash), ``span`` (the hash of all words of its
+    windows), and ``first`` and ``last``, the word indexes at which the windows start.
     """
-    key_words = min(KEY_WORDS, least_words)
-    reach = least_words - key_words  # an anchor may stand so far into a window
-
-    def row(words: Column, at: Column, first: Column, last: Column) -> Column:
-        span = _stretch(words, first, last - first + least_words)
-        key = F.when(at < 0, span).otherwise(_stretch(words, at, key_words))
-        return F.struct(key.alias("key"), span.alias("span"), first.alias("first"), last.alias("last"))
-
-    def grouped(words: Column) -> Column:
-        final = F.size(words) - least_words
-        anchors = F.filter(
-            F.sequence(F.lit(0), F.size(words) - 1), lambda at: F.pmod(F.xxhash64(F.get(words, at)), F.lit(ANCHORS)) == 0
-        )
+    line_words = min(LINE_WORDS, least_words)
+    reach = least_words - line_words  # a line may start so far into a window
+
+    def place(line: Column) -> Column:
+        return line.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+
+    def selected(lines: Column) -> Column:
+        """The line with the least hash in each window: 32 bits of the hash, then the place, so the first of equals."""
+        ranked = F.transform(lines, lambda line, at: F.shiftleft(line.bitwiseAND(F.lit((1 << 32) - 1)), PLACE_BITS) + at)
+        least = _bound(ranked, lambda ranked: _over(ranked, reach + 1, F.least))
+        return F.array_distinct(F.slice(least, F.lit(1), F.size(lines) - least_words + 1))
+
+    def extended(hashes: Column, lines: Column, least: Column) -> Column:
+        """The stretch of each selected line: from where it is the least in a window to where another one is."""
 
-        def between(before: Column, at: Column) -> Column:
-            """The span of the anchor ``at``, and the windows after ``before`` that do not reach it."""
-            first, last = F.greatest(before + 1, at - reach), F.least(at, final)
-            own = F.when((first <= last) & (at < F.size(words)), F.array(F.struct(at.alias("at"), first.alias("first"), last.alias("last"))))
-            alone = F.transform(
-                _up_to(before + 1, F.least(at - reach - 1, final)),
-                lambda start: F.struct(F.lit(-1).alias("at"), start.alias("first"), start.alias("last")),
-            )
-            own = F.coalesce(own, F.array().cast("array<struct<at:int,first:int,last:int>>"))
-            return F.when(at - before <= reach + 1, own).otherwise(F.concat(alone, own))
+        def start(line: Column, number: Column) -> Column:
+            before = F.get(least, number - 1)
+            return F.when(number == 0, 0).when(line < before, place(line) - reach).otherwise(place(before) + 1)
 
-        found = _bound(anchors, lambda places: F.flatten(F.zip_with(
-            F.concat(F.array(F.lit(-1)), places), F.concat(places, F.array(F.size(words))), between)))
-        kept = F.filter(found, lambda it: ~_one_word(words, it["first"], it["last"] - it["first"] + least_words))
-        return F.when(final >= 0, F.transform(kept, lambda it: row(words, it["at"], it["first"], it["last"])))
+        def row(line: Column, first: Column, following: Column) -> Column:
+            last = F.coalesce(following - 1, F.size(hashes) - least_words)
+            span = _stretch(hashes, first, last - first + least_words)
+            return F.struct(F.get(lines, place(line)).alias("key"), span.alias("span"), first.alias("first"), last.alias("last"))
 
-    return docs.select(*KEY, F.inline(_bound(_words(F.col("text")), grouped)))
+        return _bound(F.transform(least, start), lambda starts: F.transform(
+            least, lambda line, number: row(line, F.get(starts, number), F.get(starts, number + 1))))
+
+    def found(hashes: Column) -> Column:
+        rows = _bound(_over(hashes, line_words, F.xxhash64), lambda lines: _bound(
+            selected(lines), lambda least: extended(hashes, lines, least)))
+        if not single_words:
+            rows = F.filter(rows, lambda it: ~_one_word(hashes, it["first"], it["last"] - it["first"] + least_words))
+        return F.when(F.size(hashes) >= least_words, rows)
+
+    return docs.select(*KEY, F.inline(_bound(_hashes(F.col("text")), found)))
 
 
 def _later(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -106,27 +128,28 @@ def _later(rows: DataFrame, names: list[str]) -> DataFrame:
     return rows.join(earliest, names).filter(place != F.col("source")).drop("source")
 
 
-def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS, single_words: bool = False) -> DataFrame:
     """Runs of words that stand at an earlier position too: ``runs`` of first and last word per document."""
     texts = distinct_documents(docs)
-    every = save_step(spans(texts, least_words), "passage-spans")
-    common = save_step(every.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "common-keys")
-    shared = save_step(every.join(common, "key", "left_semi"), "shared-spans")
+    every = save_step(fingerprints(texts, least_words, single_words), "fingerprints")
+    common = save_step(every.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "common-fingerprints")
+    shared = save_step(every.join(common, "key", "left_semi"), "matches")
     whole = _later(shared, ["key", "span"]).select(*KEY, "first", (F.col("last") + least_words - 1).alias("last"))
 
-    # The earliest copy of each span whose anchor words also stand in other surroundings.
+    # The earliest copy of each stretch whose fingerprint also stands in other surroundings.
     place = F.struct(*KEY, "first", "last")
     variants = save_step(shared.groupBy("key", "span").agg(F.min(place).alias("place")), "span-variants")
     contested = save_step(variants.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key"), "contested-keys")
     opened = variants.join(contested, "key", "left_semi").select("place.*")
     opened = opened.groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("opened"))
 
-    def windows(words: Column) -> Column:
+    def windows(hashes: Column) -> Column:
         starts = F.flatten(F.transform("opened", lambda it: F.sequence(it["first"], it["last"])))
-        starts = F.filter(starts, lambda start: ~_one_word(words, start, least_words))
-        return F.transform(starts, lambda start: F.struct(_stretch(words, start, least_words).alias("window"), start.alias("first")))
+        if not single_words:
+            starts = F.filter(starts, lambda start: ~_one_word(hashes, start, least_words))
+        return F.transform(starts, lambda start: F.struct(_stretch(hashes, start, least_words).alias("window"), start.alias("first")))
 
-    single = texts.join(opened, KEY).select(*KEY, F.inline(_bound(_words(F.col("text")), windows)))
+    single = texts.join(opened, KEY).select(*KEY, F.inline(_bound(_hashes(F.col("text")), windows)))
     partly = _later(save_step(single, "passage-windows"), ["window"]).select(
         *KEY, "first", (F.col("first") + least_words - 1).alias("last")
     )
@@ -142,33 +165,40 @@ def repeated_runs(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     return islands.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
-def _trimmed_to_sentences(words: Column, run: Column, least_words: int) -> Column:
-    """``run`` without one or two words of a neighbouring sentence that happen to agree as well."""
+def _trimmed_to_sentences(words: Column, run: Column, least_words: int, loose_words: int) -> Column:
+    """``run`` without up to ``loose_words`` words, at either end, of a neighbouring sentence that happen to agree as well."""
 
     def ends(at: Column) -> Column:
         """Whether a sentence or line ends with the word at this index."""
         return (at < 0) | (at >= F.size(words) - 1) | F.get(words, at).rlike(r"[.!?]\s*$|\n")
 
+    def loose(spare: Column, ends_before: Callable[[int], Column]) -> Column:
+        """The least number of words after whose removal a sentence ends there; 0 if there is none."""
+        return F.coalesce(*[F.when((spare >= n) & ends_before(n), n) for n in range(loose_words + 1)], F.lit(0))
+
     first, last = run["first"], run["last"]
     spare = last - first + 1 - least_words
-    after = F.when(ends(last) | (spare < 1), 0).when(ends(last - 1), 1).when((spare > 1) & ends(last - 2), 2).otherwise(0)
-    spare = spare - after
-    before = F.when(ends(first - 1) | (spare < 1), 0).when(ends(first), 1).when((spare > 1) & ends(first + 1), 2).otherwise(0)
+    after = loose(spare, lambda n: ends(last - n))
+    before = loose(spare - after, lambda n: ends(first - 1 + n))
     return F.struct((first + before).alias("first"), (last - after).alias("last"))
 
 
-def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, least_words: int = LEAST_WORDS, single_words: bool = False, loose_words: int = LOOSE_WORDS
+) -> DataFrame:
     """Delete later copies of passages of at least ``least_words`` words from ``text``.
 
     Returns ``docs`` with all its columns, the shortened ``text`` and, added,
     ``n_removed``: the number of words deleted (a column of that name is replaced).
     A document that only repeats earlier ones ends up with an empty text.  "Earlier"
     is by ``doc_id``, then by position.  Words end at white space.  One word repeated
-    over and over is no passage.  Rows that share both ``doc_id`` and text are one
+    over and over is a passage only with ``single_words``.  Up to ``loose_words``
+    words at an end of a passage stay if they belong to a neighbouring sentence
+    that merely begins or ends alike; 0 removes every repeated word.  Rows that share both ``doc_id`` and text are one
     document and are treated alike; rows with a null ``doc_id`` or a null or empty
     text stay as they are and match nothing.  An empty table stays empty.
     """
-    runs = repeated_runs(docs, least_words).select(
+    runs = repeated_runs(docs, least_words, single_words).select(
         F.col("doc_id").alias("_run_id"), F.col("content").alias("_run_content"), F.col("runs").alias("_runs")
     )
     rows = docs.drop("n_removed").withColumn("_content", F.xxhash64("text"))
@@ -188,7 +218,7 @@ def drop_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
 
     # Each word with the white space after it; joined together they give the text again.
     outcome = _bound(F.split(body, f"(?<=[{BLANKS}])(?=[^{BLANKS}])"), lambda words: _bound(
-        F.transform("_runs", lambda run: _trimmed_to_sentences(words, run, least_words)), lambda runs: cut(words, runs)))
+        F.transform("_runs", lambda run: _trimmed_to_sentences(words, run, least_words, loose_words)), lambda runs: cut(words, runs)))
     result = joined.withColumn("_outcome", F.when(F.col("_runs").isNotNull(), outcome))
     return result.select(
         *[

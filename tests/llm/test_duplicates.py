@@ -123,3 +123,17 @@ def test_copy_of_a_passage_whose_parts_stand_earlier(spark):
     got = {r.doc_id: r for r in repeated_lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert {doc: r.n_removed for doc, r in got.items() if r.n_removed} == {21: 63, 22: 63}
     assert got[22].text == "Before. After."
+
+
+def test_one_word_over_and_over_and_loose_words(spark):
+    chance = random.Random(13)
+    passage = " ".join(words(chance, 60)) + "."
+    rows = [(1, "same " * 80), (2, "Own start. It " + passage), (3, "Other start. It " + passage)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def removed(**parameters):
+        return {r.doc_id: r.n_removed for r in repeated_lines.drop_repeated_lines(docs, **parameters).collect()}
+
+    assert removed() == {1: 0, 2: 0, 3: 61}  # "start." ends another sentence, so it stays
+    assert removed(loose_words=0) == {1: 0, 2: 0, 3: 62}
+    assert removed(single_words=True)[1] == 79
