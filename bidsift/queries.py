@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidsift.functions import text as _t
-from bidsift.operators import awards, cleaning, extract, flags, insights, merge, reports, selection
+from bidsift.operators import aliases, awards, cleaning, extract, flags, insights, merge, reports, selection
 from bidsift.plans import cobidders, crawl, history, jobs, relational
 from bidsift.plans.cleaning import clean_pipeline, clean_rows, flag_rows
 from bidsift.schemas import CLEANED_EXPORT, LISTING_FIELDS, RAW_RECORDS, require_columns
@@ -248,6 +248,11 @@ def repeat_cobidders(spark: SparkSession, tables_dir: str, min_bids: int = 3) ->
     return cobidders.repeat_cobidders(records(spark, tables_dir), jobs.new_run_folder(spark), min_bids)
 
 
+def vendor_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The names that mean one vendor, so that its bids and wins can be counted together."""
+    return aliases.vendor_aliases(records(spark, tables_dir))
+
+
 def duplicate_vendor_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_vendor_groups(records(spark, tables_dir))
 
@@ -787,6 +792,20 @@ SELECT vendor_name, count(DISTINCT bid_id)::BIGINT AS bids, count(*)::BIGINT AS
 FROM cleaned WHERE vendor_name IS NOT NULL GROUP BY vendor_name
 """
 
+VENDOR_ALIASES_SQL = f"""
+WITH entries AS (
+  SELECT {_t.sql_clean_name('vendor_name')} AS name, 1 AS offer FROM bid_records
+  UNION ALL SELECT {_t.sql_clean_name('winner_name')}, 0 FROM bid_records),
+names AS (SELECT name, sum(offer)::BIGINT AS offers FROM entries WHERE name IS NOT NULL GROUP BY name),
+plain AS (SELECT *, ' ' || trim(regexp_replace(regexp_replace(name, '\\([^)]*\\)', ' ', 'g'),
+    '[^\\p{{L}}\\p{{M}}\\p{{Nd}}]+', '  ', 'g')) || ' ' AS words FROM names),
+cores AS (SELECT name, offers, trim(regexp_replace(replace(replace(words, ' PRIVATE ', ' PVT '), ' LIMITED ', ' LTD '),
+    ' UNDER  PMA $', '')) AS core FROM plain)
+SELECT name, first_value(name) OVER (vendor ORDER BY offers DESC, name) AS vendor,
+  count(*) OVER vendor AS names, offers
+FROM cores WINDOW vendor AS (PARTITION BY core, CASE WHEN core = '' THEN name END)
+"""
+
 MINISTRY_COMPETITION_SQL = """
 SELECT ministry, count(DISTINCT bid_id)::BIGINT AS bids, count(*)::BIGINT AS rows,
   count(*)::DOUBLE / count(DISTINCT bid_id) AS avg_bidders
