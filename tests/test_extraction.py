@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bidsift.functions import html as html_tree
@@ -244,3 +245,17 @@ def test_pages_read_by_hand(spark):
     ]
     wider = extract.financial_evaluation(parsed.where("url = 'money'"), text.parse_cleaned_price)
     assert [r.vendor_price for r in wider.orderBy("row_pos").collect()] == [99.5, 500.0]
+
+
+def test_a_large_batch_is_parsed_a_few_pages_at_a_time():
+    """Memory must not grow with the number of pages that arrive together."""
+    page = "<div class='card'></div>"
+    listings = pa.record_batch({"page_num": list(range(1001)), "html": [page] * 1001})
+    parts = list(extract._listing_batches("https://example.org")(iter([listings])))
+    assert max(part.num_rows for part in parts) <= extract.PAGES_AT_ONCE
+    assert [n for part in parts for n in part.column("page_num").to_pylist()] == list(range(1001))
+    fetched = pa.array([0] * 1001, pa.timestamp("us"))
+    results = pa.record_batch({"url": [str(n) for n in range(1001)], "fetched_at": fetched, "html": [page] * 1001})
+    parts = list(extract._parse_result_batches(iter([results])))
+    assert max(part.num_rows for part in parts) <= extract.PAGES_AT_ONCE
+    assert [url for part in parts for url in part.column("url").to_pylist()] == [str(n) for n in range(1001)]
