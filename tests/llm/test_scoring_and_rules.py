@@ -91,6 +91,24 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id or 0, r.paragraph, r.family) for r in found) == [(0, 0, "all-rights-reserved"), (300, 1, "mit")]
 
 
+def test_licence_notices_in_wrapped_lines_and_by_version(spark):
+    # Notices as they stand in real files, in documents made up for this test.
+    chance = random.Random(9)
+    plain = [(i, "\n".join(" ".join("".join(chance.choices("abcdef", k=5)) for _ in range(9)) for _ in range(4))) for i in range(200)]
+    rows = [
+        (300, "Copyright Ann\n\nPermission is hereby granted, free of charge, to any person\nobtaining a copy of this software and associated\ndocumentation files"),
+        (301, "Use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+        (302, "This work is licensed under the GNU General Public License, version 2."),
+        (303, "Licensed under the Mozilla\nPublic License, version 2.0.\nMore text"),
+        (304, "Released under the\n\nMIT License."),
+        (305, "This work is licensed under the GNU General Public License, version 3."),
+    ]
+    docs = spark.createDataFrame(plain + rows, "doc_id long, text string")
+    found = licence_notices.find_licences(docs, licence_notices.fit_model(docs)).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [
+        (300, 2, "mit"), (301, 0, "bsd"), (302, 0, "gpl-2.0"), (303, 0, "mpl-2.0"), (305, 0, "gpl-3.0")]
+
+
 def test_quotations(spark):
     # Messages made up for this test.
     rows = [
