@@ -245,6 +245,22 @@ def test_csv_and_json_round_trip(spark, scratch, data_root):
     assert set(json.loads(line)) == set(CLEANED_EXPORT.fieldNames())
 
 
+def test_exports_are_spread_over_files_and_can_be_packed(spark, scratch, data_root, monkeypatch):
+    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 100)
+    cleaned = clean_pipeline(queries.records(spark, os.path.join(data_root, "sf0.001"))).drop("row_pos").coalesce(1)
+    rows, plain, packed = cleaned.count(), os.path.join(scratch, "plain"), os.path.join(scratch, "packed")
+    for path, compression in ((plain, "none"), (packed, "gzip")):
+        sinks.export_csv(cleaned, f"{path}/csv", compression)
+        sinks.export_json(cleaned, f"{path}/json", compression)
+        for kind in ("csv", "json"):
+            parts = [f for f in os.listdir(f"{path}/{kind}") if f.startswith("part-")]
+            assert len(parts) == -(-rows // 100) and all(f.endswith(".gz") == (compression == "gzip") for f in parts)
+    for kind in ("csv", "json"):
+        found = [spark.read.schema(CLEANED_EXPORT).options(header=True, multiLine=kind == "csv", escape='"').format(kind).load(f"{path}/{kind}")
+                 for path in (plain, packed)]
+        assert found[0].count() == rows and rows_of_spark(found[0]) == rows_of_spark(found[1])
+
+
 def test_summary_is_one_json_object(spark, scratch, data_root):
     summary = insights.insights_summary(clean_pipeline(queries.records(spark, os.path.join(data_root, "odd"))))
     path = os.path.join(scratch, "summary")
