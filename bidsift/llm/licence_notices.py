@@ -8,11 +8,13 @@ ordinary paragraphs of the corpus.  A probability counts
 only above a limit, set so that of the ordinary paragraphs held out from the
 training at most ``FALSE_ALARMS`` pass.  A prediction is then confirmed if the
 paragraph holds nearly all word pairs of one notice of that family, and all of its
-version numbers.
+version numbers.  Text that lacks too many word pairs of every notice to be confirmed is not scored.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -97,6 +99,19 @@ def paragraphs_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
 
 
+def _any_confirmable() -> str:
+    """A pattern that every lower-cased text matches in which a notice could be confirmed.
+
+    Of each notice it holds more word pairs than a confirmed text may lack, so such a text has one of them.
+    """
+    chosen = set()
+    for notice in (text for texts in NOTICES.values() for text in texts):
+        words = re.findall(r"[^\W_]+", notice.lower())
+        pairs = sorted(set(zip(words, words[1:])), key=lambda pair: (-len("".join(pair)), pair))
+        chosen.update(pairs[: int((1 - OVERLAP) * len(pairs) + 1e-9) + 1])
+    return r"(?<![\p{L}\p{N}])(?:" + "|".join(r"[^\p{L}\p{N}]+".join(pair) for pair in sorted(chosen)) + ")"
+
+
 def _with_continuations(docs: DataFrame) -> DataFrame:
     """Every line with text, alone (``rest`` is null) and, where one follows, with the ``rest`` of a wrapped notice.
 
@@ -179,10 +194,12 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
 
     Returns ``doc_id``, ``paragraph`` (the number of the line, from 0, where the notice
     starts), ``family``, ``probability`` and ``overlap`` (the share of the notice's word
-    pairs found).  Every line is scored.  Null and empty texts have none; repeated rows
+    pairs found).  Every line is scored in which a notice could be confirmed.  Null and empty texts have none; repeated rows
     give repeated findings; a null ``doc_id`` stays null; an empty table gives no rows.
     """
-    predicted = model.predict(_with_grams(_with_continuations(docs))).filter(F.col("family") != UNKNOWN)
+    confirmable = F.lower("text").rlike(_any_confirmable())
+    passages = _with_continuations(docs.filter(confirmable)).filter(confirmable)
+    predicted = model.predict(_with_grams(passages)).filter(F.col("family") != UNKNOWN)
     templates = notices(docs.sparkSession).groupBy("family").agg(F.collect_list("pairs").alias("templates"))
     # The templates are the constant notices above.
     confirmed = predicted.join(F.broadcast(templates), "family").withColumn("overlap", _overlap(F.col("pairs"))).filter(F.col("overlap") >= OVERLAP)
