@@ -6,6 +6,7 @@ All markup, names and prices here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import gc
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -195,6 +196,34 @@ def test_tree_follows_browser_closing_rules():
     assert html_tree.parse("<style>p{}</style><script>var t='<td>';</script><!-- c -->ok").text() == "ok"
 
 
+def _nodes(el):
+    return [c if isinstance(c, str) else (c.tag, c.attrs, c.classes, _nodes(c)) for c in el.children]
+
+
+def test_plain_markup_gives_the_tree_of_the_full_parser():
+    # Markup made up for the test.
+    plain = (
+        "<!DOCTYPE html><title>A &amp; B</title><script>var t = 1;</script>" + CARD + BARE_CARD
+        + "<table><tr><td>a<td>b<!-- note -->c<tr><td>1 &lt 2</table><p>one<br><p title='x > y' class='n m'>two"
+    )
+    full = html_tree._TreeBuilder()
+    full.feed(plain)
+    full.close()
+    assert _nodes(html_tree._parse_plain(plain)) == _nodes(full.root)
+    for other in ("a < b", "<p id=x>", "<br/>", "<title><b></title>", "<script>'<td>'</script>", "<!-- a -- b -->"):
+        assert html_tree._parse_plain(plain + other) is None
+
+
+def test_parsed_pages_are_freed_at_once():
+    gc.collect()
+    gc.disable()
+    try:
+        html_tree.listing_cards(CARD * 20, BASE)
+        assert gc.collect() < 20  # the page alone has hundreds of elements
+    finally:
+        gc.enable()
+
+
 def test_cap_keeps_the_first_listings(spark):
     pages = spark.createDataFrame(
         [(p, (CARD + BARE_CARD) * (1 + p % 3)) for p in [1, 2, 3, 5, 8, 5000, 21000]], "page_num long, html string"
