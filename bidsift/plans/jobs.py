@@ -63,7 +63,7 @@ def ingest_listing_snapshots(
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a Parquet table at a new ``path`` and return a scan of it (cuts lineage)."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression=store.COMPRESSION)
     return spark.read.parquet(path)
 
 
@@ -179,7 +179,7 @@ def process_bids_incremental(
 
     wanted = pending.where("result_page_url <> ''").select(F.col("result_page_url").alias("url"), "slice").distinct()
     page_rows = _page_rows_of(result_pages, wanted, parse_price).join(wanted, "url")
-    page_rows.write.partitionBy("slice").parquet(f"{work}/page_rows")
+    page_rows.write.partitionBy("slice").parquet(f"{work}/page_rows", compression=store.COMPRESSION)
     page_rows = spark.read.schema(page_rows.schema).parquet(f"{work}/page_rows")
     runs = []
     for part in range(slices):

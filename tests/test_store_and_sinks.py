@@ -48,6 +48,14 @@ def test_runs_append_and_replace(spark, scratch, data_root):
     assert rows_of_spark(store.read_processed_records(spark, path)) == rows_of_spark(second)
 
 
+def test_stored_records_are_well_packed(spark, scratch):
+    path = f"{scratch}/packed"
+    row = tuple(str(i) if f.dataType.typeName() == "string" else i for i, f in enumerate(RAW_RECORDS))
+    run = store.append_processed_records(spark, spark.createDataFrame([row], RAW_RECORDS), path)
+    files = [f for f in os.listdir(f"{path}/{store.RECORDS}/run_id={run}") if f.startswith("part-")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_unfinished_run_is_not_read(spark, scratch, data_root, monkeypatch):
     recs = queries.records(spark, os.path.join(data_root, "odd")).limit(5)
     path = os.path.join(scratch, "stopped")
