@@ -6,12 +6,13 @@ rows, so the facts are computed with grouped aggregates, which combine
 map-side before the shuffle, and joined back to the rows.  A window
 partitioned by bid would instead send a hot bid's rows to a single task.  The
 join-back is a shuffled join whose skewed partitions AQE splits at runtime, or
-a broadcast when AQE measures the fact side to be small.
+a broadcast when AQE measures the fact side to be small.  Tables that can be read
+several times use windows for all but their large bids (``attach_stored_bid_context``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Anomaly reasons, in the order they are joined.
@@ -24,6 +25,9 @@ PRICE_TOLERANCE = 0.01
 # The one rank that marks a winner; compared exactly.
 TOP_RANK = "L1"
 
+# Rows from which on a bid is too large to be gathered in one task.
+LARGE_BID = 10_000
+
 _ROWS = "_group_rows"
 _FLOOR = "_bid_min_price"
 _HAS_L1 = "_bid_has_l1"
@@ -75,6 +79,25 @@ def attach_bid_context(
     return _null_safe_join(df, per_name, ["bid_id", "vendor_name"], [_ROWS, *facts])
 
 
+def attach_stored_bid_context(df: DataFrame) -> DataFrame:
+    """``attach_bid_context`` with all facts, for a stored table, which is read several times.
+
+    Rows of a bid go to one task together and take its facts from windows there.  They
+    repeat most of their text, so they pack far better than rows dealt by bid and name, in
+    the shuffle and in what is written afterwards.  Bids of more than ``LARGE_BID`` rows are
+    few, and get their facts joined back.
+    """
+    large = df.groupBy("bid_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > LARGE_BID)
+    large = F.broadcast(large.select(F.col("bid_id").alias("_large")))
+    is_large = F.col("bid_id").eqNullSafe(F.col("_large"))
+    bid = Window.partitionBy("bid_id")
+    usual = df.join(large, is_large, "left_anti").repartition("bid_id").sortWithinPartitions("bid_id", "vendor_name")
+    usual = usual.withColumns(
+        {_FLOOR: F.min("vendor_price").over(bid), _HAS_L1: F.max(_is_top(F.col("vendor_rank"))).over(bid)}
+    ).withColumn(_ROWS, F.count(F.lit(1)).over(Window.partitionBy("bid_id", "vendor_name")))
+    return usual.unionByName(attach_bid_context(df.join(large, is_large, "left_semi")))
+
+
 def drop_bid_context(df: DataFrame) -> DataFrame:
     return df.drop(_ROWS, _FLOOR, _HAS_L1)
 

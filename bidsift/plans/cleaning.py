@@ -25,6 +25,11 @@ def clean_pipeline(records: DataFrame) -> DataFrame:
     return flag_rows(clean_rows(records))
 
 
+def flag_stored_rows(df: DataFrame) -> DataFrame:
+    """``flag_rows`` for a stored table with all columns that the flags look at; shuffles far less."""
+    return _with_flags(df, flags.attach_stored_bid_context(df))
+
+
 def flag_rows(df: DataFrame) -> DataFrame:
     """Flag duplicate vendors and anomalous bids in row-cleaned records.
 
@@ -42,6 +47,12 @@ def flag_rows(df: DataFrame) -> DataFrame:
         price_floor={"bid_id", "winner_price", "vendor_price"} <= cols,
         l1={"bid_id", "vendor_rank"} <= cols,
     )
+    return _with_flags(df, ctx)
+
+
+def _with_flags(df: DataFrame, ctx: DataFrame) -> DataFrame:
+    """The flags of ``df``, whose bid facts ``ctx`` carries."""
+    has_names = {"bid_id", "vendor_name"} <= set(df.columns)
     dup = F.coalesce(F.col("_group_rows") > 1, F.lit(False)) if has_names else F.lit(False)
     out = ctx.withColumn("duplicate_vendor_flag", dup).withColumns(flags.anomaly_columns(ctx))
     out = flags.drop_bid_context(out)
