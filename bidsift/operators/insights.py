@@ -239,6 +239,29 @@ def summary_partials(records: DataFrame) -> DataFrame:
     )
 
 
+def summary_rows(records: DataFrame) -> DataFrame:
+    """Raw records as ``summary_partials`` that are not combined yet, one row per record.
+
+    A bid seldom holds the same vendor twice, so combining would shuffle all records and
+    leave nearly as many.  Tables of partials are written in this form.
+    """
+    price = F.col("vendor_price")
+    return summary_inputs(records).select(
+        "bid_id",
+        "item_category",
+        "vendor_name",
+        "winner_price",
+        "nonpositive",
+        F.lit(1).cast("bigint").alias("rows"),
+        price.alias("min_price"),
+        _rank_is(flags.TOP_RANK).alias("has_l1"),
+        F.when(_rank_is("L1"), price).alias("l1_price"),
+        F.when(_rank_is("L2"), price).alias("l2_price"),
+        F.struct("row_pos", "winner_name").alias("first_winner"),
+        price.isNull().cast("bigint").alias("malformed"),
+    )
+
+
 def summary_from_partials(partials: DataFrame) -> DataFrame:
     """The ten-field insights summary from the ``summary_partials`` of all parts, put together."""
     bids = partials.groupBy("bid_id").agg(

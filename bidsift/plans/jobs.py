@@ -68,13 +68,13 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def summarize_records(spark: SparkSession, records: DataFrame, work: str) -> DataFrame:
-    """The ten-field summary of raw records, whose partial aggregate is written once.
+    """The ten-field summary of raw records, which are cleaned and written once.
 
-    One pass of the row-level rules and one grouped aggregate; every part of the
-    summary then reads that small result.
+    One pass of the row-level rules keeps only what the summary looks at; every part
+    of the summary then reads that small table.
     """
     return insights.summary_from_partials(
-        materialize(spark, insights.summary_partials(records), f"{work}/summary_partials")
+        materialize(spark, insights.summary_rows(records), f"{work}/summary_partials")
     )
 
 
