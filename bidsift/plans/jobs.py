@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bidsift.functions import text
 from bidsift.operators import extract, flags, insights, merge, selection
-from bidsift.plans.cleaning import clean_rows, flag_rows
+from bidsift.plans.cleaning import clean_rows, flag_stored_rows
 from bidsift.schemas import LISTING_PAGES, require_columns
 from bidsift.session import checkpoint_root
 from bidsift.sources import published, sinks, store
@@ -85,7 +85,7 @@ def clean_records(spark: SparkSession, records: DataFrame, work: str) -> DataFra
     bids, do not run the row-level rules again.
     """
     rows = materialize(spark, clean_rows(records), f"{work}/cleaned_rows")
-    return materialize(spark, flag_rows(rows), f"{work}/cleaned")
+    return materialize(spark, flag_stored_rows(rows), f"{work}/cleaned")
 
 
 def parse_pages_once(spark: SparkSession, fetches: DataFrame, work: str) -> DataFrame:

@@ -115,7 +115,7 @@ def append_processed_records(
     path = f"{store}/{RECORDS}/run_id={run_id}"
     records.select(*[stored(c) for c in RAW_RECORD_COLUMNS]).write.parquet(path, compression=COMPRESSION)
     written = spark.read.schema(RAW_RECORDS).parquet(path)
-    insights.summary_partials(written).write.parquet(
+    insights.summary_rows(written).write.parquet(
         f"{store}/{SUMMARY_PARTIALS}/run_id={run_id}", compression=COMPRESSION
     )
     if replaces:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidsift import queries
-from bidsift.operators import insights
+from bidsift.operators import flags, insights
 from bidsift.plans import jobs
 from bidsift.plans.cleaning import clean_pipeline
 from bidsift.schemas import CLEANED_EXPORT, RAW_RECORD_COLUMNS, RAW_RECORDS, SchemaMismatch
@@ -329,3 +329,40 @@ def test_listings_pending_and_failed_bids(spark, small_tables):
     assert {r.bid_id: r.error for r in failed}["B4"] == "Missing result_page_url" and all(r.error for r in failed)
     place = f"{checkpoint_root(spark)}/bidsift-outputs/failed_bids.json"
     assert [(r.bid_id, r.url) for r in spark.read.json(place).collect()] == [("B4", ""), ("B2", f"{base}/2")]
+
+
+def _offers(spark):
+    """Invented offers: bids of 1 to 12 rows, one without an id, with repeated and missing names, ranks and prices."""
+    rows = [
+        {
+            "bid_id": f"B{bid}" if bid else None, "row_pos": pos, "vendor_name": [f"V{pos}", "Acme", None][(bid + pos) % 3],
+            "vendor_rank": f"L{pos}" if bid % 4 else None, "vendor_price": str(100 * pos - 200 * (bid % 2)) if pos % 5 else "N/A",
+            "item_category": [None, "Pumps", "Lamps"][bid % 3], "winner_name": "Acme", "winner_price": str(150 * (bid % 3)),
+        }
+        for bid in range(13) for pos in range(1, bid + 2)
+    ]
+    return spark.createDataFrame(rows + rows[40:50], RAW_RECORDS).repartition(5)
+
+
+def test_rows_of_a_bid_are_stored_together_unless_it_is_large(spark, scratch, monkeypatch):
+    monkeypatch.setattr(flags, "LARGE_BID", 8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        cleaned = jobs.clean_records(spark, _offers(spark), scratch)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert rows_of_spark(cleaned) == rows_of_spark(clean_pipeline(_offers(spark)))
+    places = cleaned.select("bid_id", F.input_file_name().alias("file")).groupBy("bid_id")
+    places = places.agg(F.count("*").alias("rows"), F.countDistinct("file").alias("files")).collect()
+    assert all(bid.files == 1 for bid in places if bid.rows <= 8) and any(bid.files > 1 for bid in places)
+
+
+def test_stored_summary_parts_need_no_shuffle(spark, scratch):
+    rows = insights.summary_rows(_offers(spark).coalesce(1))
+    combined = insights.summary_partials(_offers(spark))
+    assert [(f.name, f.dataType) for f in rows.schema] == [(f.name, f.dataType) for f in combined.schema]
+    path = os.path.join(scratch, "store")
+    store.append_processed_records(spark, _offers(spark), path)
+    assert spark.read.parquet(f"{path}/{store.SUMMARY_PARTIALS}").count() == _offers(spark).count()
+    expected = rows_of_spark(insights.insights_summary(clean_pipeline(_offers(spark))))
+    assert rows_of_spark(store.stored_summary(spark, path)) == expected
