@@ -331,6 +331,14 @@ def test_listings_pending_and_failed_bids(spark, small_tables):
     assert [(r.bid_id, r.url) for r in spark.read.json(place).collect()] == [("B4", ""), ("B2", f"{base}/2")]
 
 
+def test_run_packs_its_listings(spark, scratch, small_tables):
+    out = os.path.join(scratch, "run")
+    _run(spark, small_tables, os.path.join(scratch, "store"), out)
+    parts = [f for f in os.listdir(f"{out}/{published.LISTINGS}") if f.startswith("part-")]
+    assert parts and all(f.endswith(".json.gz") for f in parts)
+    assert sorted(row.bid_id for row in spark.read.json(f"{out}/{published.LISTINGS}").collect()) == ["B1", "B2", "B3", "B4"]
+
+
 def _offers(spark):
     """Invented offers: bids of 1 to 12 rows, one without an id, with repeated and missing names, ranks and prices."""
     rows = [
