@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 import gc
 
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from bidsift.functions import html as html_tree
@@ -276,15 +275,30 @@ def test_pages_read_by_hand(spark):
     assert [r.vendor_price for r in wider.orderBy("row_pos").collect()] == [99.5, 500.0]
 
 
-def test_a_large_batch_is_parsed_a_few_pages_at_a_time():
+def test_a_large_batch_is_parsed_a_few_pages_at_a_time(spark, monkeypatch):
     """Memory must not grow with the number of pages that arrive together."""
     page = "<div class='card'></div>"
-    listings = pa.record_batch({"page_num": list(range(1001)), "html": [page] * 1001})
-    parts = list(extract._listing_batches("https://example.org")(iter([listings])))
-    assert max(part.num_rows for part in parts) <= extract.PAGES_AT_ONCE
-    assert [n for part in parts for n in part.column("page_num").to_pylist()] == list(range(1001))
-    fetched = pa.array([0] * 1001, pa.timestamp("us"))
-    results = pa.record_batch({"url": [str(n) for n in range(1001)], "fetched_at": fetched, "html": [page] * 1001})
-    parts = list(extract._parse_result_batches(iter([results])))
-    assert max(part.num_rows for part in parts) <= extract.PAGES_AT_ONCE
-    assert [url for part in parts for url in part.column("url").to_pylist()] == [str(n) for n in range(1001)]
+    pages = spark.range(0, 1001, 1, 1)
+    listings = pages.select(F.col("id").alias("page_num"), F.lit(page).alias("html"))
+    assert [row.page_num for row in extract.extract_listings(listings, BASE).collect()] == list(range(1001))
+    fetched = F.lit("2026-01-01").cast("timestamp_ntz").alias("fetched_at")
+    results = pages.select(F.col("id").cast("string").alias("url"), fetched, F.lit(page).alias("html"))
+    assert [row.url for row in extract.parse_result_pages(results).collect()] == [str(n) for n in range(1001)]
+
+    def memory() -> str:
+        """What the process that parses holds, in kB."""
+        with open("/proc/self/status") as status:
+            return next(line.split()[1] for line in status if line.startswith("VmRSS"))
+
+    monkeypatch.setattr(html_tree, "listing_cards", lambda page, base_url: [(1, memory(), *[""] * 6)])
+    monkeypatch.setattr(html_tree, "result_page", lambda page: ([memory()], []))
+    large = F.repeat(F.lit("x"), 60_000).alias("html")  # 60 MB in all, of which 50 pages are 3 MB
+
+    def held(n: int) -> list[int]:
+        few = spark.range(0, n, 1, 1)
+        cards = extract.extract_listings(few.select(F.col("id").alias("page_num"), large), BASE)
+        parsed = extract.parse_result_pages(few.select(F.lit("u").alias("url"), fetched, large))
+        return [max(int(row[0]) for row in rows.collect()) for rows in (cards.select("bid_id"), parsed.select(F.col("buyer_tokens")[0]))]
+
+    held(100)
+    assert all(most - least < 25_000 for least, most in zip(held(100), held(1001)))
