@@ -28,7 +28,7 @@ def test_statistics_read_only_needed_columns(spark, data_root):
 def test_one_python_stage_for_result_pages(spark, data_root):
     parsed = queries._parsed(spark, os.path.join(data_root, "odd"))
     plan = plan_of(merge.result_page_rows(parsed))
-    assert plan.count("MapInArrow") == 1
+    assert plan.count("BatchEvalPython") == 1 and "MapInArrow" not in plan
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" not in plan
 
 
